@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.datetimes import align_micros, micros
 from eventide.operators.scan import running_aggregate
+from eventide.session import materialize
 
 ON_TIME = "on_time"
 LATE_ALLOWED = "late_allowed"
@@ -93,7 +94,8 @@ def classify_by_window_close(
     """
     key = F.struct(*[F.col(c) for c in order])
     ts = micros(time_col)
-    rec = df.withColumn("_ws", align_micros(ts, size_us)).withColumn("_akey", key)
+    # Both the close table and the join read the records: compute them once.
+    rec = materialize(df.withColumn("_ws", align_micros(ts, size_us)).withColumn("_akey", key))
     # A record closes (for on-time use) every window whose start is at or
     # below these bounds, once it has arrived.
     close_on_time = align_micros(ts + F.lit(_MS - delay_us - size_us), size_us)

@@ -37,6 +37,21 @@ def _json_fields(text: Column, fields) -> Column:
     return F.from_json(text, _schema(fields))
 
 
+def compute_once(df: DataFrame, computed: list[str]) -> DataFrame:
+    """Keep later filters from re-inlining the costly ``computed`` columns of ``df``.
+
+    Catalyst pushes a filter such as ``error IS NULL`` below the projection
+    that computes ``error`` by substituting its definition, so a record's JSON
+    would be parsed again inside the filter, several times over. A one-row
+    generator over the computed columns is a boundary the optimizer does not
+    push such filters through, so every parse result is computed exactly
+    once. Other columns pass beside the generator, so unused ones are still
+    pruned from the scan.
+    """
+    passthrough = [c for c in df.columns if c not in computed]
+    return df.select(*passthrough, F.inline(F.array(F.struct(*[F.col(c) for c in computed]))))
+
+
 def parse_topic_records(records: DataFrame, time_pattern: str = TOPIC_TIME_PATTERN) -> DataFrame:
     """Parse each topic record's value into the five behaviour fields and ``event_ts``.
 
@@ -60,11 +75,14 @@ def parse_topic_records(records: DataFrame, time_pattern: str = TOPIC_TIME_PATTE
     )
     df = df.withColumn("error", error)
     cols = [F.col(f"_parsed.{f}").alias(f) for f in TOPIC_FIELDS]
-    return df.select(
-        *records.columns,
-        *cols,
-        F.when(F.col("error").isNull(), F.col("_ts_parsed")).alias("event_ts"),
-        "error",
+    return compute_once(
+        df.select(
+            *records.columns,
+            *cols,
+            F.when(F.col("error").isNull(), F.col("_ts_parsed")).alias("event_ts"),
+            "error",
+        ),
+        [*TOPIC_FIELDS, "event_ts", "error"],
     )
 
 
@@ -86,11 +104,14 @@ def parse_behavior_lines(lines: DataFrame, line_col: str = "line", time_pattern:
         .when(F.col("_ts_parsed").isNull(), F.lit("bad_time"))
     )
     df = df.withColumn("error", error)
-    return df.select(
-        *lines.columns,
-        *[F.col(f"_parsed.{f}").alias(f) for f in LINE_FIELDS],
-        F.when(F.col("error").isNull(), F.col("_ts_parsed")).alias("event_ts"),
-        "error",
+    return compute_once(
+        df.select(
+            *lines.columns,
+            *[F.col(f"_parsed.{f}").alias(f) for f in LINE_FIELDS],
+            F.when(F.col("error").isNull(), F.col("_ts_parsed")).alias("event_ts"),
+            "error",
+        ),
+        [*LINE_FIELDS, "event_ts", "error"],
     )
 
 

@@ -3,7 +3,7 @@
 An unpartitioned ``Window.orderBy`` moves every row into a single task. The
 scan here keeps the work spread out in two levels:
 
-1. ``repartitionByRange`` cuts the rows into ``n`` balanced, ordered buckets
+1. The narrow input is checkpointed once, then ``repartitionByRange`` cuts the rows into ``n`` balanced, ordered buckets
    (sampled on the full order key, so one hot value cannot swamp a bucket),
    each sorted inside its task by Spark's external sort.
 2. One Arrow pass per bucket computes the running value inside the bucket;
@@ -123,8 +123,11 @@ def running_aggregate(
     spark = df.sparkSession
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_exprs = [F.col(c).asc_nulls_first() for c in order]
+    # Range partitioning samples its input in a separate pass; computing the
+    # (narrow) input once keeps record parsing from running twice.
+    source = materialize(df)
     ranged = (
-        df.repartitionByRange(n, *order_exprs)
+        source.repartitionByRange(n, *order_exprs)
         .sortWithinPartitions(*order_exprs)
         .withColumn(_BUCKET, F.spark_partition_id())
     )

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from eventide.functions.datetimes import EVENT_TIME_PATTERN
 
-ONE_MILLISECOND = F.expr("INTERVAL 1 millisecond")
-
 
 def tumble(df: DataFrame, time_col: str, size: str, prefix: str = "window_") -> DataFrame:
     """Add ``window_start`` and ``window_end`` of the ``size`` tumbling window holding ``time_col``.
@@ -33,7 +31,7 @@ def tumble(df: DataFrame, time_col: str, size: str, prefix: str = "window_") ->
 
 def with_window_max(df: DataFrame, end_col: str = "window_end", out: str = "window_max_ts") -> DataFrame:
     """Add the window's last instant, its end minus 1 ms."""
-    return df.withColumn(out, F.col(end_col) - ONE_MILLISECOND)
+    return df.withColumn(out, F.timestamp_micros(F.unix_micros(end_col) - F.lit(1000)))
 
 
 def window_counts(

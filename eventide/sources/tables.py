@@ -26,7 +26,23 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    A Parquet row group is never split, so a table stored as a few large row
+    groups is read by a few tasks, and record parsing, the costly step of
+    every job here, would run on a few cores. Only then are rows dealt out
+    round-robin; a table already read by enough tasks is left alone, so on a
+    large input this adds nothing.
+    """
+    spark = df.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with the session pinned to UTC."""
+    """Read table ``name`` from ``base_dir`` with the session pinned to UTC, spread over enough tasks."""
     use_utc(spark)
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread(spark.read.parquet(table_path(base_dir, name)))
