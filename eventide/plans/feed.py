@@ -302,3 +302,164 @@ def delay_for_on_time_share(spark: SparkSession, base_dir: str, share_percent: i
         F.lit(records).cast("long").alias("records"),
         F.col("b.on_time").alias("on_time"),
     ).where(F.col("d_seconds").isNotNull())
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+# Every topic record with its text fields, event time and error, as parsed above.
+PARSED_FEED_SQL = r"""
+decoded AS (
+    SELECT topic, "partition", "offset", log_ts, timestamp_type, "key", "value",
+           try(decode("value")) AS txt
+    FROM behavior_feed
+),
+objects AS (
+    SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN json_type(txt) = 'OBJECT' ELSE false END AS is_obj
+    FROM decoded
+),
+fields AS (
+    SELECT *,
+           CASE WHEN is_obj THEN json_extract_string(txt, '$.user_id') END AS user_id,
+           CASE WHEN is_obj THEN json_extract_string(txt, '$.item_id') END AS item_id,
+           CASE WHEN is_obj THEN json_extract_string(txt, '$.category_id') END AS category_id,
+           CASE WHEN is_obj THEN json_extract_string(txt, '$.behavior') END AS behavior,
+           CASE WHEN is_obj THEN json_extract_string(txt, '$.ts') END AS ts
+    FROM objects
+),
+timed AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(ts, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+                THEN try_strptime(ts, '%Y-%m-%dT%H:%M:%SZ') END AS ts_parsed
+    FROM fields
+),
+feed AS (
+    SELECT *,
+           CASE WHEN "value" IS NULL THEN 'tombstone'
+                WHEN txt IS NULL THEN 'bad_encoding'
+                WHEN NOT is_obj THEN 'bad_json'
+                WHEN ts IS NULL THEN 'missing_time'
+                WHEN ts_parsed IS NULL THEN 'bad_time' END AS error
+    FROM timed
+),
+valid AS (
+    SELECT *, ts_parsed AS event_ts FROM feed WHERE error IS NULL
+)
+"""
+
+PARSE_USER_BEHAVIOR_JSON_SQL = "WITH " + PARSED_FEED_SQL + r"""
+SELECT "partition", "offset", user_id, item_id, category_id, behavior, ts,
+       CASE WHEN error IS NULL THEN ts_parsed END AS event_ts, error
+FROM feed
+"""
+
+FEED_BAD_RECORDS_SQL = "WITH " + PARSED_FEED_SQL + r"""
+SELECT "partition", "offset", log_ts, "value", error FROM feed WHERE error IS NOT NULL
+"""
+
+SOURCE_KAFKA_DECODE_SQL = r"""
+SELECT topic, "partition", "offset", log_ts, timestamp_type,
+       try(decode("key")) AS key_text, try(decode("value")) AS value_text,
+       ("key" IS NULL OR try(decode("key")) IS NOT NULL) AND ("value" IS NULL OR try(decode("value")) IS NOT NULL) AS decoded
+FROM behavior_feed
+"""
+
+FEED_OFFSET_RANGES_SQL = r"""
+SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
+       min(log_ts) AS min_log_ts, max(log_ts) AS max_log_ts,
+       count(*) = max("offset") - min("offset") + 1 AS gap_free
+FROM behavior_feed GROUP BY "partition"
+"""
+
+FEED_RETRY_DUPLICATES_SQL = r"""
+SELECT "partition", min("offset") AS first_offset, log_ts, count(*) AS copies, list_sort(list("offset")) AS offsets
+FROM behavior_feed
+GROUP BY "partition", "key", "value", log_ts
+HAVING count(*) >= 2
+"""
+
+FEED_FIELD_INVENTORY_SQL = "WITH " + PARSED_FEED_SQL + r"""
+, names AS (
+    SELECT unnest(list_distinct(json_keys(txt))) AS field
+    FROM feed WHERE error IS NULL OR error IN ('missing_time', 'bad_time')
+)
+SELECT field, count(*) AS records,
+       field IN ('user_id', 'item_id', 'category_id', 'behavior', 'ts') AS expected
+FROM names GROUP BY field
+"""
+
+PARSE_PATTERN_MILLIS_SQL = "WITH " + PARSED_FEED_SQL + r"""
+-- Asia/Shanghai is UTC+8 with no daylight saving over the data's dates.
+SELECT "partition", "offset", ts,
+       epoch_ms(ts_parsed) AS ms_utc,
+       epoch_ms(ts_parsed) - 8 * 3600 * 1000 AS ms_shanghai
+FROM feed WHERE error IS NULL OR error IN ('missing_time', 'bad_time')
+"""
+
+FORMAT_MILLIS_SQL = "WITH " + PARSED_FEED_SQL + r"""
+SELECT "partition", "offset", epoch_ms(event_ts) AS event_ms, strftime(event_ts, '%Y-%m-%d %H:%M:%S') AS event_text
+FROM valid
+"""
+
+REFORMAT_DATETIME_SQL = "WITH " + PARSED_FEED_SQL + r"""
+SELECT "partition", "offset", ts, strftime(ts_parsed, '%Y-%m-%d %H:%M:%S') AS ts_text
+FROM feed WHERE error IS NULL OR error IN ('missing_time', 'bad_time')
+"""
+
+USER_WINDOW_COUNTS_SQL = "WITH " + PARSED_FEED_SQL + r"""
+, w AS (SELECT user_id, time_bucket(INTERVAL 30 MINUTE, event_ts, TIMESTAMP '1970-01-01') AS ws FROM valid)
+SELECT user_id, strftime(ws, '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(ws + INTERVAL 30 MINUTE, '%Y-%m-%d %H:%M:%S') AS window_end, count(*) AS cnt
+FROM w GROUP BY user_id, ws
+"""
+
+SINK_TUPLE_TEXT_SQL = "WITH " + PARSED_FEED_SQL + r"""
+, w AS (SELECT user_id, time_bucket(INTERVAL 30 MINUTE, event_ts, TIMESTAMP '1970-01-01') AS ws FROM valid),
+c AS (SELECT user_id, ws, count(*) AS cnt FROM w GROUP BY user_id, ws)
+SELECT '(' || coalesce(user_id, 'null') || ',' || strftime(ws, '%Y-%m-%d %H:%M:%S') || ','
+       || strftime(ws + INTERVAL 30 MINUTE, '%Y-%m-%d %H:%M:%S') || ',' || cnt::VARCHAR || ')' AS line
+FROM c
+"""
+
+# Valid records in arrival order with the watermark each meets (10 s delay).
+FEED_WATERMARK_SQL = r"""
+marked AS (
+    SELECT *, max(event_ts) OVER (ORDER BY log_ts, "partition", "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 SECOND AS watermark,
+           time_bucket(INTERVAL 30 MINUTE, event_ts, TIMESTAMP '1970-01-01') AS ws
+    FROM valid
+),
+classed AS (
+    SELECT *, watermark IS NOT NULL AND watermark >= ws + INTERVAL 30 MINUTE - INTERVAL 1 MILLISECOND AS dropped
+    FROM marked
+)
+"""
+
+WATERMARK_PER_ROW_SQL = "WITH " + PARSED_FEED_SQL + ", " + FEED_WATERMARK_SQL + r"""
+SELECT "partition", "offset", log_ts, event_ts, watermark FROM classed
+"""
+
+FEED_LATE_RECORDS_SQL = "WITH " + PARSED_FEED_SQL + ", " + FEED_WATERMARK_SQL + r"""
+SELECT "partition", "offset", user_id, event_ts, watermark, ws AS window_start FROM classed WHERE dropped
+"""
+
+USER_BEHAVIOR_WINDOW_JOB_SQL = "WITH " + PARSED_FEED_SQL + ", " + FEED_WATERMARK_SQL + r"""
+SELECT user_id, strftime(ws, '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(ws + INTERVAL 30 MINUTE, '%Y-%m-%d %H:%M:%S') AS window_end, count(*) AS cnt
+FROM classed WHERE NOT dropped GROUP BY user_id, ws
+"""
+
+DELAY_FOR_ON_TIME_SHARE_SQL = "WITH " + PARSED_FEED_SQL + r"""
+, prev AS (
+    SELECT epoch_us(max(event_ts) OVER (ORDER BY log_ts, "partition", "offset"
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS p,
+           epoch_us(time_bucket(INTERVAL 30 MINUTE, event_ts, TIMESTAMP '1970-01-01')) + 1800000000 - 1000 AS last_us
+    FROM valid
+),
+need AS (
+    SELECT CASE WHEN p IS NULL OR p - last_us < 0 THEN 0 ELSE (p - last_us) // 1000000 + 1 END AS d FROM prev
+),
+hist AS (SELECT d, count(*) AS n FROM need GROUP BY d),
+cum AS (SELECT d, sum(n) OVER (ORDER BY d) AS on_time, sum(n) OVER () AS records FROM hist)
+SELECT d AS d_seconds, records::BIGINT AS records, on_time::BIGINT AS on_time
+FROM cum WHERE on_time * 100 >= records * 99 ORDER BY d LIMIT 1
+"""
