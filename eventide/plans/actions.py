@@ -253,3 +253,168 @@ def name_window_literal_job(spark: SparkSession, base_dir: str, out_dir: str | N
         os.path.join(out_dir, "lines")
     )
     return result
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+# Distinct captured lines with their fields, event time and error, as parsed above.
+PARSED_LINES_SQL = r"""
+lines AS (SELECT DISTINCT line_id, arrival_ts, line FROM action_lines),
+objects AS (
+    SELECT *, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_obj FROM lines
+),
+fields AS (
+    SELECT *,
+           CASE WHEN is_obj THEN json_extract_string(line, '$.name') END AS name,
+           CASE WHEN is_obj THEN json_extract_string(line, '$.behavior') END AS behavior,
+           CASE WHEN is_obj THEN json_extract_string(line, '$.time') END AS "time"
+    FROM objects
+),
+timed AS (
+    SELECT *,
+           CASE WHEN regexp_full_match("time", '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                THEN try_strptime("time", '%Y-%m-%d %H:%M:%S') END AS ts_parsed
+    FROM fields
+),
+parsed AS (
+    SELECT *,
+           CASE WHEN NOT is_obj THEN 'bad_json'
+                WHEN "time" IS NULL THEN 'missing_time'
+                WHEN ts_parsed IS NULL THEN 'bad_time' END AS error
+    FROM timed
+),
+valid AS (
+    SELECT line_id, arrival_ts, name, behavior, ts_parsed AS event_ts,
+           time_bucket(INTERVAL 1 MINUTE, ts_parsed, TIMESTAMP '1970-01-01') AS ws
+    FROM parsed WHERE error IS NULL
+)
+"""
+
+PARSE_BEHAVIOR_JSON_SQL = "WITH " + PARSED_LINES_SQL + r"""
+SELECT line_id, arrival_ts, name, behavior, "time", CASE WHEN error IS NULL THEN ts_parsed END AS event_ts, error
+FROM parsed
+"""
+
+BEHAVIOR_LINE_ERRORS_SQL = "WITH " + PARSED_LINES_SQL + r"""
+SELECT line_id, arrival_ts, line, error FROM parsed WHERE error IS NOT NULL
+"""
+
+PARSE_EVENT_TIME_SQL = "WITH " + PARSED_LINES_SQL + r"""
+SELECT line_id, "time", epoch_ms(ts_parsed) AS event_ms FROM parsed
+"""
+
+FORMAT_DEFAULT_DATETIME_SQL = "WITH " + PARSED_LINES_SQL + r"""
+SELECT line_id, event_ts, strftime(event_ts, '%a %b %d %H:%M:%S UTC %Y') AS event_text FROM valid
+"""
+
+TUMBLE_EVENT_TIME_SQL = "WITH " + PARSED_LINES_SQL + r"""
+SELECT line_id, event_ts, ws AS window_start, ws + INTERVAL 1 MINUTE AS window_end,
+       ws + INTERVAL 1 MINUTE - INTERVAL 1 MILLISECOND AS window_max_ts
+FROM valid
+"""
+
+KEYED_WINDOW_SUM_SQL = "WITH " + PARSED_LINES_SQL + r"""
+SELECT ws AS window_start, ws + INTERVAL 1 MINUTE AS window_end, name, count(*) AS cnt
+FROM valid GROUP BY name, ws
+"""
+
+GLOBAL_WINDOW_COUNT_SQL = "WITH " + PARSED_LINES_SQL + r"""
+SELECT ws AS window_start, ws + INTERVAL 1 MINUTE AS window_end, count(*) AS cnt FROM valid GROUP BY ws
+"""
+
+RUNNING_WINDOW_TOTAL_SQL = "WITH " + PARSED_LINES_SQL + r"""
+, counts AS (SELECT ws, name, count(*) AS cnt FROM valid GROUP BY name, ws)
+SELECT ws AS window_start, ws + INTERVAL 1 MINUTE AS window_end, name, cnt,
+       sum(cnt) OVER (ORDER BY ws + INTERVAL 1 MINUTE, name NULLS FIRST
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS running_total
+FROM counts
+"""
+
+# Valid lines in arrival order with the clamped time, the watermark (10 s
+# delay) and the class under 15 s and under no allowed lateness.
+LINE_WATERMARK_SQL = r"""
+marked AS (
+    SELECT *,
+           max(event_ts) OVER (ORDER BY arrival_ts, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS clamped_ts,
+           max(event_ts) OVER (ORDER BY arrival_ts, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 10 SECOND AS watermark
+    FROM valid
+),
+classed AS (
+    SELECT *,
+           CASE WHEN watermark IS NULL OR watermark < ws + INTERVAL 1 MINUTE - INTERVAL 1 MILLISECOND THEN 'on_time'
+                WHEN watermark < ws + INTERVAL 1 MINUTE - INTERVAL 1 MILLISECOND + INTERVAL 15 SECOND THEN 'late_allowed'
+                ELSE 'dropped' END AS class,
+           CASE WHEN watermark IS NULL OR watermark < ws + INTERVAL 1 MINUTE - INTERVAL 1 MILLISECOND THEN 'on_time'
+                ELSE 'dropped' END AS class_no_lateness
+    FROM marked
+)
+"""
+
+MONOTONIC_TIMESTAMPS_SQL = "WITH " + PARSED_LINES_SQL + ", " + LINE_WATERMARK_SQL + r"""
+SELECT line_id, arrival_ts, event_ts, clamped_ts, clamped_ts > event_ts AS moved FROM classed
+"""
+
+CLAMPED_WINDOW_COUNTS_SQL = "WITH " + PARSED_LINES_SQL + ", " + LINE_WATERMARK_SQL + r"""
+, c AS (SELECT name, time_bucket(INTERVAL 1 MINUTE, clamped_ts, TIMESTAMP '1970-01-01') AS cws FROM classed)
+SELECT cws AS window_start, cws + INTERVAL 1 MINUTE AS window_end, name, count(*) AS cnt FROM c GROUP BY name, cws
+"""
+
+LATENESS_CLASSES_SQL = "WITH " + PARSED_LINES_SQL + ", " + LINE_WATERMARK_SQL + r"""
+SELECT line_id, arrival_ts, event_ts, ws AS window_start, watermark, class FROM classed
+"""
+
+LATE_ROWS_SQL = "WITH " + PARSED_LINES_SQL + ", " + LINE_WATERMARK_SQL + r"""
+SELECT line_id, arrival_ts, name, behavior, event_ts, watermark, ws AS window_start
+FROM classed WHERE class_no_lateness = 'dropped'
+"""
+
+LATE_DROP_COUNTS_SQL = "WITH " + PARSED_LINES_SQL + ", " + LINE_WATERMARK_SQL + r"""
+SELECT ws AS window_start, ws + INTERVAL 1 MINUTE AS window_end, name, count(*) AS cnt
+FROM classed WHERE class_no_lateness = 'on_time' GROUP BY name, ws
+"""
+
+GLOBAL_MINUTE_COUNT_JOB_SQL = "WITH " + PARSED_LINES_SQL + ", " + LINE_WATERMARK_SQL + r"""
+SELECT ws AS window_start, ws + INTERVAL 1 MINUTE AS window_end, count(*) AS cnt
+FROM classed WHERE class_no_lateness = 'on_time' GROUP BY ws
+"""
+
+LATENESS_SUMMARY_PER_HOUR_SQL = "WITH " + PARSED_LINES_SQL + ", " + LINE_WATERMARK_SQL + r"""
+SELECT time_bucket(INTERVAL 1 HOUR, event_ts, TIMESTAMP '1970-01-01') AS hour_start,
+       count(*) FILTER (WHERE class = 'on_time') AS on_time,
+       count(*) FILTER (WHERE class = 'late_allowed') AS late_allowed,
+       count(*) FILTER (WHERE class = 'dropped') AS dropped
+FROM classed GROUP BY hour_start
+"""
+
+NAME_WINDOW_LATENESS_JOB_SQL = "WITH " + PARSED_LINES_SQL + ", " + LINE_WATERMARK_SQL + r"""
+SELECT ws AS window_start, ws + INTERVAL 1 MINUTE AS window_end, name, count(*) AS cnt
+FROM classed WHERE class <> 'dropped' GROUP BY name, ws
+"""
+
+NAME_WINDOW_COUNTS_UPSERT_SQL = NAME_WINDOW_LATENESS_JOB_SQL
+
+NAME_WINDOW_FIRINGS_SQL = "WITH " + PARSED_LINES_SQL + ", " + LINE_WATERMARK_SQL + r"""
+, on_counts AS (
+    SELECT name, ws, count(*) AS n_on FROM classed WHERE class = 'on_time' GROUP BY name, ws
+),
+late AS (
+    SELECT name, ws, row_number() OVER (PARTITION BY name, ws ORDER BY arrival_ts, line_id) AS i
+    FROM classed WHERE class = 'late_allowed'
+)
+SELECT name, ws AS window_start, ws + INTERVAL 1 MINUTE AS window_end, 1 AS firing, n_on AS cnt FROM on_counts
+UNION ALL
+SELECT l.name, l.ws, l.ws + INTERVAL 1 MINUTE,
+       (l.i + CASE WHEN o.n_on IS NULL THEN 0 ELSE 1 END)::INTEGER, coalesce(o.n_on, 0) + l.i
+FROM late l LEFT JOIN on_counts o ON l.name IS NOT DISTINCT FROM o.name AND l.ws = o.ws
+"""
+
+NAME_WINDOW_LITERAL_JOB_SQL = "WITH " + PARSED_LINES_SQL + ", " + LINE_WATERMARK_SQL + r"""
+, c AS (SELECT name, time_bucket(INTERVAL 1 MINUTE, clamped_ts, TIMESTAMP '1970-01-01') AS cws FROM classed),
+g AS (SELECT name, cws, count(*) AS n FROM c GROUP BY name, cws)
+SELECT strftime(cws, '%a %b %d %H:%M:%S UTC %Y') AS window_start,
+       strftime(cws + INTERVAL 1 MINUTE, '%a %b %d %H:%M:%S UTC %Y') AS window_end,
+       '(' || coalesce(name, 'null') || ')' AS "key",
+       sum(n) OVER (ORDER BY cws, name NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS cnt
+FROM g
+"""
