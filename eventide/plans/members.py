@@ -109,3 +109,100 @@ def activity_without_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activity lines whose member has no profile line in the same 2-minute window."""
     unmatched = window_unmatched(activity_rows(spark, base_dir), profile_rows(spark, base_dir), "member", "arrival_ts", PAIR_WINDOW)
     return unmatched.select("line_id", "member", "behavior", "window_start")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+# Distinct activity (left) and profile (right) lines split Java-style.
+SPLIT_MEMBER_LINES_SQL = r"""
+a_lines AS (SELECT DISTINCT line_id, arrival_ts, line FROM activity_lines),
+p_lines AS (SELECT DISTINCT line_id, arrival_ts, line FROM profile_lines),
+a_split AS (
+    SELECT *, CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]
+                   ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS f
+    FROM a_lines
+),
+p_split AS (
+    SELECT *, CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]
+                   ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS f
+    FROM p_lines
+),
+a_rows AS (
+    SELECT line_id, arrival_ts, f[1] AS member, f[2] AS behavior,
+           time_bucket(INTERVAL 2 MINUTE, arrival_ts::TIMESTAMP, TIMESTAMP '1970-01-01') AS ws2,
+           time_bucket(INTERVAL 1 DAY, arrival_ts::TIMESTAMP, TIMESTAMP '1970-01-01') AS wsd
+    FROM a_split WHERE len(f) >= 2
+),
+p_rows AS (
+    SELECT line_id, arrival_ts, f[1] AS member, f[2] AS name, f[4] AS city,
+           time_bucket(INTERVAL 2 MINUTE, arrival_ts::TIMESTAMP, TIMESTAMP '1970-01-01') AS ws2,
+           time_bucket(INTERVAL 1 DAY, arrival_ts::TIMESTAMP, TIMESTAMP '1970-01-01') AS wsd
+    FROM p_split WHERE len(f) >= 4
+)
+"""
+
+SPLIT_BEHAVIOR_PAIR_SQL = "WITH " + SPLIT_MEMBER_LINES_SQL + r"""
+SELECT line_id, arrival_ts,
+       CASE WHEN len(f) >= 2 THEN f[1] END AS member, CASE WHEN len(f) >= 2 THEN f[2] END AS behavior,
+       len(f)::INTEGER AS n_fields, len(f) < 2 AS short
+FROM a_split
+"""
+
+SPLIT_USER_INFO_SQL = "WITH " + SPLIT_MEMBER_LINES_SQL + r"""
+SELECT line_id, arrival_ts,
+       CASE WHEN len(f) >= 4 THEN f[1] END AS member, CASE WHEN len(f) >= 4 THEN f[2] END AS name,
+       CASE WHEN len(f) >= 4 THEN f[4] END AS city, len(f)::INTEGER AS n_fields, len(f) < 4 AS short
+FROM p_split
+"""
+
+COGROUP_LINE_ERRORS_SQL = "WITH " + SPLIT_MEMBER_LINES_SQL + r"""
+SELECT 'left' AS side, line_id, arrival_ts, line, len(f)::INTEGER AS n_fields FROM a_split WHERE len(f) < 2
+UNION ALL
+SELECT 'right', line_id, arrival_ts, line, len(f)::INTEGER FROM p_split WHERE len(f) < 4
+"""
+
+COGROUP_MATCHED_PAIRS_SQL = "WITH " + SPLIT_MEMBER_LINES_SQL + r"""
+SELECT a.member, a.ws2 AS window_start, a.line_id AS left_line_id, p.line_id AS right_line_id, a.behavior, p.name, p.city
+FROM a_rows a JOIN p_rows p ON a.member = p.member AND a.ws2 = p.ws2
+"""
+
+ACTIVITY_WITHOUT_PROFILE_SQL = "WITH " + SPLIT_MEMBER_LINES_SQL + r"""
+SELECT a.line_id, a.member, a.behavior, a.ws2 AS window_start
+FROM a_rows a WHERE NOT EXISTS (SELECT 1 FROM p_rows p WHERE p.member = a.member AND p.ws2 = a.ws2)
+"""
+
+COGROUP_GROUP_KINDS_SQL = "WITH " + SPLIT_MEMBER_LINES_SQL + r"""
+, g2 AS (
+    SELECT member, ws2 AS ws, sum(l) AS nl, sum(r) AS nr FROM (
+        SELECT member, ws2, 1 AS l, 0 AS r FROM a_rows UNION ALL SELECT member, ws2, 0, 1 FROM p_rows
+    ) GROUP BY member, ws2
+),
+gd AS (
+    SELECT member, wsd AS ws, sum(l) AS nl, sum(r) AS nr FROM (
+        SELECT member, wsd, 1 AS l, 0 AS r FROM a_rows UNION ALL SELECT member, wsd, 0, 1 FROM p_rows
+    ) GROUP BY member, wsd
+)
+SELECT '2 minutes' AS "window", count(*) FILTER (WHERE nl > 0 AND nr > 0) AS both,
+       count(*) FILTER (WHERE nr = 0) AS left_only, count(*) FILTER (WHERE nl = 0) AS right_only FROM g2
+UNION ALL
+SELECT '1 day', count(*) FILTER (WHERE nl > 0 AND nr > 0), count(*) FILTER (WHERE nr = 0),
+       count(*) FILTER (WHERE nl = 0) FROM gd
+"""
+
+ACTIVITY_PROFILE_COGROUP_JOB_SQL = "WITH " + SPLIT_MEMBER_LINES_SQL + r"""
+, keys AS (SELECT member, ws2 AS ws FROM a_rows UNION SELECT member, ws2 FROM p_rows),
+l AS (SELECT member, ws2 AS ws, list_sort(list(behavior)) AS lst FROM a_rows GROUP BY member, ws2),
+r AS (SELECT member, ws2 AS ws, list_sort(list({'name': name, 'city': city})) AS lst FROM p_rows GROUP BY member, ws2)
+SELECT k.member, k.ws AS window_start, k.ws + INTERVAL 2 MINUTE AS window_end,
+       coalesce(l.lst, []::VARCHAR[]) AS "left", coalesce(r.lst, []::STRUCT(name VARCHAR, city VARCHAR)[]) AS "right"
+FROM keys k LEFT JOIN l ON k.member = l.member AND k.ws = l.ws LEFT JOIN r ON k.member = r.member AND k.ws = r.ws
+"""
+
+WINDOW_COGROUP_DAILY_SQL = "WITH " + SPLIT_MEMBER_LINES_SQL + r"""
+, keys AS (SELECT member, wsd AS ws FROM a_rows UNION SELECT member, wsd FROM p_rows),
+l AS (SELECT member, wsd AS ws, list_sort(list(behavior)) AS lst FROM a_rows GROUP BY member, wsd),
+r AS (SELECT member, wsd AS ws, list_sort(list({'name': name, 'city': city})) AS lst FROM p_rows GROUP BY member, wsd)
+SELECT k.member, k.ws AS window_start, k.ws + INTERVAL 1 DAY AS window_end,
+       coalesce(l.lst, []::VARCHAR[]) AS "left", coalesce(r.lst, []::STRUCT(name VARCHAR, city VARCHAR)[]) AS "right"
+FROM keys k LEFT JOIN l ON k.member = l.member AND k.ws = l.ws LEFT JOIN r ON k.member = r.member AND k.ws = r.ws
+"""

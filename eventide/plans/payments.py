@@ -52,3 +52,19 @@ def card_payment_latest_by_id(spark: SparkSession, base_dir: str, table_dir: str
     table_dir = table_dir or new_work_dir(spark, "pay_card_latest")
     merge_latest(load_payments(spark, base_dir).select(*PAY_CARD_COLUMNS), table_dir, ["id"], "modify_time")
     return read_latest(spark, table_dir).select(*PAY_CARD_COLUMNS)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+CARD_PAYMENT_SINK_JOB_SQL = r"""
+SELECT id, line_name, bus_no, card_no, card_kind, discount_amount, txn_amount, txn_price, txn_date, txn_type,
+       txn_kind, run_date, create_time, modify_time, org_name, parent_org_name
+FROM card_payments
+"""
+
+CARD_PAYMENT_LATEST_BY_ID_SQL = r"""
+SELECT DISTINCT id, line_name, bus_no, card_no, card_kind, discount_amount, txn_amount, txn_price, txn_date, txn_type,
+       txn_kind, run_date, create_time, modify_time, org_name, parent_org_name
+FROM card_payments
+QUALIFY modify_time = max(modify_time) OVER (PARTITION BY id)
+"""

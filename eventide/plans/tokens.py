@@ -85,3 +85,48 @@ def token_window_total_job(spark: SparkSession, base_dir: str, out_dir: str | No
         os.path.join(out_dir, "lines")
     )
     return result
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+# Distinct token lines with their Java-style comma tokens.
+SPLIT_TOKEN_LINES_SQL = r"""
+lines AS (SELECT DISTINCT line_id, arrival_ts, line FROM token_lines),
+split AS (
+    SELECT line_id, arrival_ts,
+           CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]
+                ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS tokens
+    FROM lines
+)
+"""
+
+TOKENIZE_COMMAS_SQL = "WITH " + SPLIT_TOKEN_LINES_SQL + r"""
+SELECT line_id, arrival_ts, (pos - 1)::INTEGER AS position, tokens[pos] AS token, 1::BIGINT AS weight
+FROM (SELECT *, unnest(generate_series(1, len(tokens))) AS pos FROM split)
+"""
+
+TOKEN_COUNT_PER_LINE_SQL = "WITH " + SPLIT_TOKEN_LINES_SQL + r"""
+SELECT line_id, arrival_ts, len(tokens)::BIGINT AS n_tokens FROM split
+"""
+
+TUMBLE_PROCESSING_TIME_SQL = r"""
+WITH lines AS (SELECT DISTINCT line_id, arrival_ts FROM token_lines)
+SELECT line_id, arrival_ts,
+       time_bucket(INTERVAL 3 MINUTE, arrival_ts::TIMESTAMP, TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL 3 MINUTE, arrival_ts::TIMESTAMP, TIMESTAMP '1970-01-01') + INTERVAL 3 MINUTE AS window_end
+FROM lines
+"""
+
+TOKEN_WINDOW_TOTAL_SQL = "WITH " + SPLIT_TOKEN_LINES_SQL + r"""
+, w AS (SELECT time_bucket(INTERVAL 3 MINUTE, arrival_ts::TIMESTAMP, TIMESTAMP '1970-01-01') AS ws, len(tokens) AS n FROM split)
+SELECT ws AS window_start, ws + INTERVAL 3 MINUTE AS window_end, sum(n)::BIGINT AS total
+FROM w GROUP BY ws HAVING sum(n) > 0
+"""
+
+TOKEN_WINDOW_TOTAL_JOB_SQL = "WITH " + SPLIT_TOKEN_LINES_SQL + r"""
+, w AS (SELECT time_bucket(INTERVAL 3 MINUTE, arrival_ts::TIMESTAMP, TIMESTAMP '1970-01-01') AS ws, len(tokens) AS n FROM split)
+SELECT '窗口开始时间：' || strftime(ws, '%Y-%m-%d %H:%M:%S') AS start_label,
+       '窗口结束时间：' || strftime(ws + INTERVAL 3 MINUTE, '%Y-%m-%d %H:%M:%S') AS end_label,
+       sum(n)::BIGINT AS total
+FROM w GROUP BY ws HAVING sum(n) > 0
+"""

@@ -38,6 +38,8 @@ def _plain(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, np.datetime64):
         return _plain(pd.Timestamp(v))
     if isinstance(v, (bytes, bytearray, memoryview)):
