@@ -83,8 +83,7 @@ def test_both_classifications_agree_on_real_tables(spark, data_root):
         base = f"{data_root}/{sf}"
         by_scan = actions.lateness_classes(spark, base).select("line_id", "class")
         by_close = actions.classed_lines(spark, base, actions.LATENESS_US).select("line_id", "class")
-        assert by_scan.exceptAll(by_close).count() == 0
-        assert by_close.exceptAll(by_scan).count() == 0
+        assert sorted(tuple(r) for r in by_scan.collect()) == sorted(tuple(r) for r in by_close.collect())
 
 
 def test_scan_is_independent_of_bucket_count(spark, data_root):
@@ -93,9 +92,9 @@ def test_scan_is_independent_of_bucket_count(spark, data_root):
         running_aggregate(lines, ORDER, "event_ts", "max", before="b", through="t", num_buckets=n)
         for n in (1, 5, 16)
     ]
-    assert outs[0].exceptAll(outs[1]).count() == 0
-    assert outs[1].exceptAll(outs[2]).count() == 0
-    assert outs[2].count() == lines.count()
+    collected = [sorted(tuple(r) for r in o.collect()) for o in outs]
+    assert collected[0] == collected[1] == collected[2]
+    assert len(collected[0]) == lines.count()
 
 
 def test_running_sum_matches_window_sum(spark):
