@@ -86,16 +86,20 @@ def classify_by_window_close(
     delay_us: int,
     lateness_us: int = 0,
     out: str = "class",
+    checkpoint_input: bool = True,
 ) -> DataFrame:
     """Add ``window_start``, ``window_end`` and the lateness class of every record, without ordering rows.
 
     Exact for a unique arrival key; rows sharing a whole key are treated as
-    copies that arrive together.
+    copies that arrive together. The records are read twice (for the close
+    table and for the join), so they are checkpointed first unless the
+    caller passes an input that is already materialized.
     """
     key = F.struct(*[F.col(c) for c in order])
     ts = micros(time_col)
-    # Both the close table and the join read the records: compute them once.
-    rec = materialize(df.withColumn("_ws", align_micros(ts, size_us)).withColumn("_akey", key))
+    rec = df.withColumn("_ws", align_micros(ts, size_us)).withColumn("_akey", key)
+    if checkpoint_input:
+        rec = materialize(rec)
     # A record closes (for on-time use) every window whose start is at or
     # below these bounds, once it has arrived.
     close_on_time = align_micros(ts + F.lit(_MS - delay_us - size_us), size_us)

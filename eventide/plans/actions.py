@@ -19,7 +19,7 @@ from eventide.operators import lateness as L
 from eventide.operators.parsing import distinct_lines, errors_only, parse_behavior_lines, valid_only
 from eventide.operators.scan import running_aggregate
 from eventide.operators.windows import tuple_text, window_counts, with_window_max
-from eventide.session import new_work_dir
+from eventide.session import materialize, new_work_dir
 from eventide.sinks.tables import merge_latest, read_latest
 from eventide.sources.tables import ACTION_LINES, read_table
 
@@ -48,10 +48,26 @@ def valid_lines_with_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_only(parse_behavior_lines(load_actions(spark, base_dir)))
 
 
-def _quarantine(spark: SparkSession, base_dir: str, path: str) -> None:
-    errors_only(parsed_lines(spark, base_dir)).select("line_id", "arrival_ts", "line", "error").write.mode(
-        "overwrite"
-    ).parquet(path)
+def _quarantine(spark: SparkSession, base_dir: str, path: str, parsed: DataFrame | None = None) -> None:
+    parsed = parsed if parsed is not None else parsed_lines(spark, base_dir)
+    errors_only(parsed).select("line_id", "arrival_ts", "line", "error").write.mode("overwrite").parquet(path)
+
+
+def parsed_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct parsed lines, checkpointed once for jobs that both quarantine and count.
+
+    The raw line is kept only for invalid lines, so the checkpoint stays narrow.
+    """
+    parsed = parsed_lines(spark, base_dir).select(
+        "line_id",
+        "arrival_ts",
+        "name",
+        "behavior",
+        "event_ts",
+        "error",
+        F.when(F.col("error").isNotNull(), F.col("line")).alias("line"),
+    )
+    return materialize(parsed)
 
 
 # --- parsing ---------------------------------------------------------------
@@ -155,10 +171,17 @@ def late_rows(spark: SparkSession, base_dir: str, side_dir: str | None = None) -
     return spark.read.parquet(side_dir)
 
 
-def classed_lines(spark: SparkSession, base_dir: str, lateness_us: int) -> DataFrame:
-    """Distinct valid lines with window bounds and class, found without ordering rows."""
-    valid = valid_lines(spark, base_dir).select("line_id", "arrival_ts", "name", "behavior", "event_ts")
-    return L.classify_by_window_close(valid, ARRIVAL_ORDER, "event_ts", NAME_WINDOW_US, DELAY_US, lateness_us)
+def classed_lines(spark: SparkSession, base_dir: str, lateness_us: int, parsed: DataFrame | None = None) -> DataFrame:
+    """Distinct valid lines with window bounds and class, found without ordering rows.
+
+    ``parsed`` may be the output of ``parsed_once``, which is then not
+    checkpointed again.
+    """
+    source = parsed if parsed is not None else parsed_lines(spark, base_dir)
+    valid = valid_only(source).select("line_id", "arrival_ts", "name", "behavior", "event_ts")
+    return L.classify_by_window_close(
+        valid, ARRIVAL_ORDER, "event_ts", NAME_WINDOW_US, DELAY_US, lateness_us, checkpoint_input=parsed is None
+    )
 
 
 def late_drop_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,8 +219,9 @@ def name_window_lateness_job(spark: SparkSession, base_dir: str, out_dir: str |
     Returns the last firing of each window.
     """
     out_dir = out_dir or new_work_dir(spark, "name-window-lateness")
-    _quarantine(spark, base_dir, os.path.join(out_dir, "quarantine"))
-    classed = classed_lines(spark, base_dir, LATENESS_US)
+    parsed = parsed_once(spark, base_dir)
+    _quarantine(spark, base_dir, os.path.join(out_dir, "quarantine"), parsed)
+    classed = classed_lines(spark, base_dir, LATENESS_US, parsed)
     firings = L.window_firings(classed, ["name"], ARRIVAL_ORDER)
     firings.select(tuple_text("window_start", "window_end", "name", "firing", "cnt")).write.mode("overwrite").text(
         os.path.join(out_dir, "firings")
@@ -219,8 +243,9 @@ def name_window_counts_upsert(spark: SparkSession, base_dir: str, table_dir: str
 def global_minute_count_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """One count per 1-minute window over all names; late lines dropped; rows printed as text."""
     out_dir = out_dir or new_work_dir(spark, "global-minute-count")
-    _quarantine(spark, base_dir, os.path.join(out_dir, "quarantine"))
-    counts = L.kept_counts(classed_lines(spark, base_dir, 0), [])
+    parsed = parsed_once(spark, base_dir)
+    _quarantine(spark, base_dir, os.path.join(out_dir, "quarantine"), parsed)
+    counts = L.kept_counts(classed_lines(spark, base_dir, 0, parsed), [])
     counts.write.mode("overwrite").parquet(os.path.join(out_dir, "windows"))
     result = spark.read.parquet(os.path.join(out_dir, "windows"))
     result.select(tuple_text("window_start", "window_end", "cnt")).write.mode("overwrite").text(

@@ -24,7 +24,7 @@ from eventide.operators import lateness as L
 from eventide.operators.scan import running_aggregate
 from eventide.operators.parsing import TOPIC_FIELDS, errors_only, parse_topic_records, valid_only
 from eventide.operators.windows import format_bounds, tuple_text, window_counts
-from eventide.session import new_work_dir
+from eventide.session import materialize, new_work_dir
 from eventide.sources.tables import BEHAVIOR_FEED, read_table
 from eventide.sources.topic import decode_records, offset_ranges
 
@@ -245,27 +245,45 @@ def feed_late_records(spark: SparkSession, base_dir: str, side_dir: str | None =
     return spark.read.parquet(side_dir)
 
 
-def kept_user_window_counts(valid: DataFrame, delay_us: int = WATERMARK_DELAY_US) -> DataFrame:
+def kept_user_window_counts(valid: DataFrame, delay_us: int = WATERMARK_DELAY_US, checkpoint_input: bool = True) -> DataFrame:
     """Per-user 30-minute counts of records that were not late (no allowed lateness)."""
-    classed = L.classify_by_window_close(valid, ARRIVAL_ORDER, "event_ts", USER_WINDOW_US, delay_us, 0)
+    classed = L.classify_by_window_close(
+        valid, ARRIVAL_ORDER, "event_ts", USER_WINDOW_US, delay_us, 0, checkpoint_input=checkpoint_input
+    )
     counts = L.kept_counts(classed, ["user_id"])
     return format_bounds(counts).select("user_id", "window_start", "window_end", "cnt")
 
 
+def parsed_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed topic records, checkpointed once for jobs that both quarantine and count.
+
+    Raw values are kept only for invalid records, so the checkpoint stays
+    narrow.
+    """
+    parsed = parsed_feed(spark, base_dir).select(
+        *ARRIVAL_ORDER,
+        "user_id",
+        "event_ts",
+        "error",
+        F.when(F.col("error").isNotNull(), F.col("value")).alias("value"),
+    )
+    return materialize(parsed)
+
+
 def user_behavior_window_batch(
     spark: SparkSession, base_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The flagship as one batch: topic to per-user 30-minute counts, late records dropped.
 
     Invalid records go to ``<out>/quarantine``; results are printed as tuple
-    lines into ``<out>/lines`` and returned as rows.
+    lines into ``<out>/lines`` and returned as rows. Records are parsed once.
     """
     out_dir = out_dir or new_work_dir(spark, "user-behavior-window")
-    parsed = parsed_feed(spark, base_dir)
+    parsed = parsed_once(spark, base_dir)
     errors_only(parsed).select("partition", "offset", "log_ts", "value", "error").write.mode("overwrite").parquet(
         os.path.join(out_dir, "quarantine")
     )
-    counts = kept_user_window_counts(valid_only(parsed))
+    counts = kept_user_window_counts(valid_only(parsed), checkpoint_input=False)
     counts.write.mode("overwrite").parquet(os.path.join(out_dir, "windows"))
     result = spark.read.parquet(os.path.join(out_dir, "windows"))
     result.select(tuple_text("user_id", "window_start", "window_end", "cnt")).write.mode("overwrite").text(
