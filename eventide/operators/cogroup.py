@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.datetimes import window_start_micros
+
 
 def _tagged(left: DataFrame, right: DataFrame, key: str, time_col: str, size: str, left_value, right_value) -> DataFrame:
     lv = F.struct(*[F.col(c) for c in left_value]) if len(left_value) > 1 else F.col(left_value[0])
@@ -58,16 +60,33 @@ def window_cogroup(
     )
 
 
-def cogroup_kinds(left: DataFrame, right: DataFrame, key: str, time_col: str, size: str) -> DataFrame:
-    """Counts of co-groups with rows on both sides, the left only and the right only.
+def cogroup_kinds(left: DataFrame, right: DataFrame, key: str, time_col: str, sizes: dict[str, int]) -> DataFrame:
+    """Per window size: counts of co-groups with rows on both sides, the left only and the right only.
 
-    Built from per-group row counts, which aggregate partially before the
-    shuffle, so a hot key costs nothing extra.
+    ``sizes`` maps a label to a window size in microseconds. Each row is
+    expanded into its window of every size, so all sizes come from one pass
+    over the inputs. Built from per-group row counts, which aggregate
+    partially before the shuffle, so a hot key costs nothing extra.
     """
-    l_rows = left.select(F.col(key).alias("_key"), F.window(time_col, size).alias("_w"), F.lit(1).alias("_l"), F.lit(0).alias("_r"))
-    r_rows = right.select(F.col(key).alias("_key"), F.window(time_col, size).alias("_w"), F.lit(0).alias("_l"), F.lit(1).alias("_r"))
-    groups = l_rows.unionByName(r_rows).groupBy("_key", "_w").agg(F.sum("_l").alias("nl"), F.sum("_r").alias("nr"))
-    return groups.agg(
+
+    def expanded(df: DataFrame, is_left: int) -> DataFrame:
+        windows = F.array(
+            *[F.struct(F.lit(label).alias("size"), window_start_micros(time_col, us).alias("w")) for label, us in sizes.items()]
+        )
+        return df.select(
+            F.col(key).alias("_key"),
+            F.explode(windows).alias("_sw"),
+            F.lit(is_left).alias("_l"),
+            F.lit(1 - is_left).alias("_r"),
+        ).select("_key", F.col("_sw.size").alias("window"), F.col("_sw.w").alias("_w"), "_l", "_r")
+
+    groups = (
+        expanded(left, 1)
+        .unionByName(expanded(right, 0))
+        .groupBy("window", "_key", "_w")
+        .agg(F.sum("_l").alias("nl"), F.sum("_r").alias("nr"))
+    )
+    return groups.groupBy("window").agg(
         F.count(F.when((F.col("nl") > 0) & (F.col("nr") > 0), 1)).alias("both"),
         F.count(F.when(F.col("nr") == 0, 1)).alias("left_only"),
         F.count(F.when(F.col("nl") == 0, 1)).alias("right_only"),

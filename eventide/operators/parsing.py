@@ -37,6 +37,20 @@ def _json_fields(text: Column, fields) -> Column:
     return F.from_json(text, _schema(fields))
 
 
+def _object_check(text: Column, fields: Column, names) -> Column:
+    """True when ``text`` is one JSON object, parsing it a second time only when needed.
+
+    When the field reader found any wanted field the text was an object, so
+    only records without any of the fields (few) pay for the full check.
+    """
+    any_field = None
+    for f in names:
+        present = fields[f].isNotNull()
+        any_field = present if any_field is None else any_field | present
+    closed = F.coalesce(text.rlike("\\}\\s*\\z"), F.lit(False))
+    return F.when(text.isNull(), F.lit(False)).when(any_field & closed, F.lit(True)).otherwise(is_json_object(text))
+
+
 def compute_once(df: DataFrame, computed: list[str]) -> DataFrame:
     """Keep later filters from re-inlining the costly ``computed`` columns of ``df``.
 
@@ -63,8 +77,10 @@ def parse_topic_records(records: DataFrame, time_pattern: str = TOPIC_TIME_PATTE
     error. A missing ``user_id`` leaves a record valid. Input columns are kept.
     """
     text = decode_utf8("value")
-    df = records.withColumn("_text", text).withColumn("_obj", is_json_object(F.col("_text")))
-    df = df.withColumn("_parsed", F.when(F.col("_obj"), _json_fields(F.col("_text"), TOPIC_FIELDS)))
+    df = records.withColumn("_text", text)
+    df = df.withColumn("_fields", _json_fields(F.col("_text"), TOPIC_FIELDS))
+    df = df.withColumn("_obj", _object_check(F.col("_text"), F.col("_fields"), TOPIC_FIELDS))
+    df = df.withColumn("_parsed", F.when(F.col("_obj"), F.col("_fields")))
     df = df.withColumn("_ts_parsed", parse_time(F.col("_parsed.ts"), time_pattern))
     error = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
@@ -95,8 +111,9 @@ def parse_behavior_lines(lines: DataFrame, line_col: str = "line", time_pattern:
     missing or null name leaves a line valid. Input columns are kept.
     """
     text = F.col(line_col)
-    df = lines.withColumn("_obj", is_json_object(text))
-    df = df.withColumn("_parsed", F.when(F.col("_obj"), _json_fields(text, LINE_FIELDS)))
+    df = lines.withColumn("_fields", _json_fields(text, LINE_FIELDS))
+    df = df.withColumn("_obj", _object_check(text, F.col("_fields"), LINE_FIELDS))
+    df = df.withColumn("_parsed", F.when(F.col("_obj"), F.col("_fields")))
     df = df.withColumn("_ts_parsed", parse_time(F.col("_parsed.time"), time_pattern))
     error = (
         F.when(~F.col("_obj"), F.lit("bad_json"))

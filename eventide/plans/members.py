@@ -84,11 +84,8 @@ def window_cogroup_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def cogroup_group_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many co-groups have both sides, the left only or the right only, at 2 minutes and 1 day."""
     left, right = activity_rows(spark, base_dir), profile_rows(spark, base_dir)
-    parts = [
-        cogroup_kinds(left, right, "member", "arrival_ts", size).select(F.lit(size).alias("window"), "*")
-        for size in (PAIR_WINDOW, DAY_WINDOW)
-    ]
-    return parts[0].unionByName(parts[1])
+    sizes = {PAIR_WINDOW: 2 * 60 * 1_000_000, DAY_WINDOW: 24 * 3600 * 1_000_000}
+    return cogroup_kinds(left, right, "member", "arrival_ts", sizes)
 
 
 def cogroup_matched_pairs(spark: SparkSession, base_dir: str) -> DataFrame:

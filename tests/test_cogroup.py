@@ -38,8 +38,8 @@ def test_two_minute_cogroup(spark):
         ("u3", _t(0, 0)): ([], [("Cy", "Oslo")]),
         ("u3", _t(2, 0)): (["click"], []),
     }
-    kinds = cogroup_kinds(left, right, "member", "arrival_ts", "2 minutes").first()
-    assert (kinds.both, kinds.left_only, kinds.right_only) == (1, 2, 1)
+    kinds = {r.window: (r.both, r.left_only, r.right_only) for r in cogroup_kinds(left, right, "member", "arrival_ts", {"2 minutes": 120_000_000, "1 day": 86_400_000_000}).collect()}
+    assert kinds == {"2 minutes": (1, 2, 1), "1 day": (2, 1, 0)}
 
 
 def test_pairs_and_unmatched(spark):
