@@ -7,7 +7,7 @@ strict ``try_to_timestamp``), so it is vectorised and code-generated.
 
 Captured line tables may hold the same line twice (identical rows under one
 ``line_id``); ``distinct_lines`` keeps one. Map-side partial aggregation
-removes most copies before the shuffle by ``line_id``.
+removes most copies before the shuffle.
 """
 
 from __future__ import annotations
@@ -28,9 +28,16 @@ def _schema(fields) -> str:
     return ", ".join(f"`{f}` string" for f in fields)
 
 
-def distinct_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per ``key``; rows sharing a key are copies of one captured line."""
-    return lines.dropDuplicates([key])
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per captured line, for tables whose repeated rows are exact copies.
+
+    Rows sharing a line id are identical in every column, so a whole-row
+    ``distinct`` is a dedup by line id that Spark runs as a hash aggregate
+    with a map-side partial step (a hot group of copies costs one row per
+    task). Applied to the raw table, its shuffle also spreads the rows over
+    all tasks before they are parsed.
+    """
+    return lines.distinct()
 
 
 def _json_fields(text: Column, fields) -> Column:

@@ -35,8 +35,8 @@ def load_actions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parsed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One parsed row per distinct line id."""
-    return distinct_lines(parse_behavior_lines(load_actions(spark, base_dir)))
+    """One parsed row per distinct line id; copies are dropped before parsing."""
+    return parse_behavior_lines(distinct_lines(read_table(spark, base_dir, ACTION_LINES, spread_rows=False)))
 
 
 def valid_lines(spark: SparkSession, base_dir: str) -> DataFrame:

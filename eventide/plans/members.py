@@ -23,11 +23,11 @@ DAY_WINDOW = "1 day"
 
 
 def split_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return split_behavior_pair(distinct_lines(read_table(spark, base_dir, ACTIVITY_LINES)))
+    return split_behavior_pair(distinct_lines(read_table(spark, base_dir, ACTIVITY_LINES, spread_rows=False)))
 
 
 def split_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return split_user_info(distinct_lines(read_table(spark, base_dir, PROFILE_LINES)))
+    return split_user_info(distinct_lines(read_table(spark, base_dir, PROFILE_LINES, spread_rows=False)))
 
 
 def activity_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def record_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     sees a handful of rows.
     """
     feed = parse_topic_records(read_table(spark, base_dir, BEHAVIOR_FEED))
-    actions = distinct_lines(parse_behavior_lines(read_table(spark, base_dir, ACTION_LINES)))
+    actions = parse_behavior_lines(distinct_lines(read_table(spark, base_dir, ACTION_LINES, spread_rows=False)))
     activity = split_activity(spark, base_dir)
     profiles = split_profiles(spark, base_dir)
     short = F.when(F.col("short"), F.lit("short"))

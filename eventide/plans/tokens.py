@@ -23,7 +23,7 @@ TOKEN_WINDOW = "3 minutes"
 
 
 def distinct_token_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_lines(read_table(spark, base_dir, TOKEN_LINES))
+    return distinct_lines(read_table(spark, base_dir, TOKEN_LINES, spread_rows=False))
 
 
 def tokenize_commas(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,7 +42,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with the session pinned to UTC, spread over enough tasks."""
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read table ``name`` from ``base_dir`` with the session pinned to UTC.
+
+    With ``spread_rows`` the scan is spread over enough tasks (see
+    ``spread``); jobs that shuffle the raw rows first anyway pass False.
+    """
     use_utc(spark)
-    return spread(spark.read.parquet(table_path(base_dir, name)))
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread(df) if spread_rows else df

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators import lateness as L
-from eventide.operators.parsing import errors_only, parse_behavior_lines, parse_topic_records, valid_only
+from eventide.operators.parsing import distinct_lines, errors_only, parse_behavior_lines, parse_topic_records, valid_only
 from eventide.operators.windows import tuple_text
 from eventide.sinks.tables import merge_latest, read_latest
 from eventide.streaming import state
@@ -196,7 +196,7 @@ class NameWindowJob(_Job):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_behavior_lines(batch).dropDuplicates(["line_id"])
+        parsed = parse_behavior_lines(distinct_lines(batch))
         state.write_batch(
             errors_only(parsed).select("line_id", "arrival_ts", "line", "error"), self.path("quarantine"), batch_id
         )
