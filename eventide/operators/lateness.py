@@ -100,6 +100,30 @@ def classify_by_window_close(
     rec = df.withColumn("_ws", align_micros(ts, size_us)).withColumn("_akey", key)
     if checkpoint_input:
         rec = materialize(rec)
+    closes = _close_table(rec, time_col, size_us, delay_us, lateness_us)
+    joined = rec.join(closes, rec["_ws"] == closes["k"], "left").drop("k")
+    f1, f2, me = F.col("_first_on_time_close"), F.col("_first_late_close"), F.col("_akey")
+    cls = (
+        F.when(f1.isNull() | (f1 >= me), F.lit(ON_TIME))
+        .when(f2.isNull() | (f2 >= me), F.lit(LATE_ALLOWED))
+        .otherwise(F.lit(DROPPED))
+    )
+    return joined.select(
+        *df.columns,
+        F.timestamp_micros(F.col("_ws")).alias("window_start"),
+        F.timestamp_micros(F.col("_ws") + F.lit(size_us)).alias("window_end"),
+        cls.alias(out),
+    )
+
+
+def _close_table(rec: DataFrame, time_col: str, size_us: int, delay_us: int, lateness_us: int) -> DataFrame:
+    """Per window start ``k`` present in ``rec``: earliest arrival key of a record that closes it.
+
+    ``_first_on_time_close`` ends on-time arrival, ``_first_late_close``
+    ends allowed lateness. ``rec`` carries ``_ws`` (window start, us) and
+    ``_akey`` (arrival key).
+    """
+    ts = micros(time_col)
     # A record closes (for on-time use) every window whose start is at or
     # below these bounds, once it has arrived.
     close_on_time = align_micros(ts + F.lit(_MS - delay_us - size_us), size_us)
@@ -115,26 +139,31 @@ def classify_by_window_close(
     ).select("c.tag", "c.k", "c.akey")
     per_k = tagged.groupBy("tag", "k").agg(F.min("akey").alias("first_key"))
     # Suffix minimum over window starts, latest first: the earliest arrival
-    # of any record that closes window k.
+    # of any record that closes window k. One row per window start, so the
+    # table grows with the time span, not with the data.
     suffix = Window.orderBy(F.col("k").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    closes = per_k.select(
+    return per_k.select(
         "tag",
         "k",
         F.min(F.when(F.col("tag") == 1, F.col("first_key"))).over(suffix).alias("_first_on_time_close"),
         F.min(F.when(F.col("tag") == 2, F.col("first_key"))).over(suffix).alias("_first_late_close"),
     ).where(F.col("tag") == 0).drop("tag")
-    joined = rec.join(closes, rec["_ws"] == closes["k"], "left").drop("k")
-    f1, f2, me = F.col("_first_on_time_close"), F.col("_first_late_close"), F.col("_akey")
-    cls = (
-        F.when(f1.isNull() | (f1 >= me), F.lit(ON_TIME))
-        .when(f2.isNull() | (f2 >= me), F.lit(LATE_ALLOWED))
-        .otherwise(F.lit(DROPPED))
-    )
-    return joined.select(
-        *df.columns,
-        F.timestamp_micros(F.col("_ws")).alias("window_start"),
-        F.timestamp_micros(F.col("_ws") + F.lit(size_us)).alias("window_end"),
-        cls.alias(out),
+
+
+def window_close_arrivals(df: DataFrame, order: list[str], time_col: str, size_us: int, delay_us: int) -> DataFrame:
+    """Per window holding records: the arrival key of the record after which the window closes.
+
+    The window closes when the watermark taken after a record reaches its
+    end minus 1 ms; ``closed_by`` is that record's arrival key (a struct of
+    ``order``), null when it never closes before the input ends.
+    """
+    key = F.struct(*[F.col(c) for c in order])
+    rec = materialize(df.withColumn("_ws", align_micros(micros(time_col), size_us)).withColumn("_akey", key))
+    closes = _close_table(rec, time_col, size_us, delay_us, 0)
+    return closes.select(
+        F.timestamp_micros(F.col("k")).alias("window_start"),
+        F.timestamp_micros(F.col("k") + F.lit(size_us)).alias("window_end"),
+        F.col("_first_on_time_close").alias("closed_by"),
     )
 
 

@@ -292,6 +292,45 @@ def user_behavior_window_batch(
     return result
 
 
+def lateness_by_partition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monitoring: per topic partition and hour of log time, valid records and those the flagship drops.
+
+    A partition whose share of dropped records stands out points at a
+    producer that sends late; the flagship's rule applies (30-minute
+    windows, 10 s delay, no lateness).
+    """
+    valid = valid_feed(spark, base_dir).select(*ARRIVAL_ORDER, "event_ts")
+    classed = L.classify_by_window_close(valid, ARRIVAL_ORDER, "event_ts", USER_WINDOW_US, WATERMARK_DELAY_US, 0)
+    return (
+        classed.groupBy("partition", F.window("log_ts", "1 hour").start.alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count(F.when(F.col("class") == L.DROPPED, 1)).alias("dropped"),
+        )
+        .withColumn("dropped_share", F.col("dropped") / F.col("records"))
+    )
+
+
+def window_close_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monitoring: per 30-minute window, how long after its end the flagship emits it.
+
+    A window is emitted after the first record whose arrival lifts the
+    watermark (10 s delay) to its end; ``latency_s`` is that record's log
+    time minus the window end, in seconds, and ``closed_by_partition`` and
+    ``closed_by_offset`` name the record. Windows still open when the input
+    ends have null values.
+    """
+    valid = valid_feed(spark, base_dir).select(*ARRIVAL_ORDER, "event_ts")
+    closes = L.window_close_arrivals(valid, ARRIVAL_ORDER, "event_ts", USER_WINDOW_US, WATERMARK_DELAY_US)
+    return closes.select(
+        "window_start",
+        "window_end",
+        F.col("closed_by.partition").alias("closed_by_partition"),
+        F.col("closed_by.offset").alias("closed_by_offset"),
+        ((F.unix_micros(F.col("closed_by.log_ts")) - F.unix_micros("window_end")) / F.lit(1_000_000.0)).alias("latency_s"),
+    )
+
+
 def delay_for_on_time_share(spark: SparkSession, base_dir: str, share_percent: int = 99) -> DataFrame:
     """Smallest whole-second watermark delay keeping ``share_percent``% of valid records on time.
 
@@ -466,6 +505,28 @@ SELECT user_id, strftime(ws, '%Y-%m-%d %H:%M:%S') AS window_start,
 FROM classed WHERE NOT dropped GROUP BY user_id, ws
 """
 
+LATENESS_BY_PARTITION_SQL = "WITH " + PARSED_FEED_SQL + ", " + FEED_WATERMARK_SQL + r"""
+SELECT "partition", time_bucket(INTERVAL 1 HOUR, log_ts::TIMESTAMP, TIMESTAMP '1970-01-01') AS hour_start,
+       count(*) AS records, count(*) FILTER (WHERE dropped) AS dropped,
+       count(*) FILTER (WHERE dropped) / count(*) AS dropped_share
+FROM classed GROUP BY "partition", hour_start
+"""
+
+WINDOW_CLOSE_LATENCY_SQL = "WITH " + PARSED_FEED_SQL + r"""
+, windows AS (SELECT DISTINCT time_bucket(INTERVAL 30 MINUTE, event_ts, TIMESTAMP '1970-01-01') AS ws FROM valid),
+closers AS (
+    SELECT w.ws, arg_min(struct_pack(p := v."partition", o := v."offset", l := v.log_ts),
+                         struct_pack(a := v.log_ts, b := v."partition", c := v."offset")) AS first
+    FROM windows w JOIN valid v
+      ON v.event_ts >= w.ws + INTERVAL 30 MINUTE - INTERVAL 1 MILLISECOND + INTERVAL 10 SECOND
+    GROUP BY w.ws
+)
+SELECT w.ws AS window_start, w.ws + INTERVAL 30 MINUTE AS window_end,
+       c.first.p AS closed_by_partition, c.first.o AS closed_by_offset,
+       (epoch_us(c.first.l) - epoch_us(w.ws + INTERVAL 30 MINUTE)) / 1000000.0 AS latency_s
+FROM windows w LEFT JOIN closers c ON w.ws = c.ws
+"""
+
 DELAY_FOR_ON_TIME_SHARE_SQL = "WITH " + PARSED_FEED_SQL + r"""
 , prev AS (
     SELECT epoch_us(max(event_ts) OVER (ORDER BY log_ts, "partition", "offset"
