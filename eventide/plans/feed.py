@@ -36,8 +36,9 @@ WATERMARK_DELAY_US = L.seconds(10)
 PARSED_COLUMNS = ["partition", "offset", *TOPIC_FIELDS, "event_ts", "error"]
 
 
-def load_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, BEHAVIOR_FEED)
+def load_feed(spark: SparkSession, base_dir: str, spread_rows: bool = True) -> DataFrame:
+    """The topic dump; ``spread_rows`` spreads a few large row groups before costly parsing."""
+    return read_table(spark, base_dir, BEHAVIOR_FEED, spread_rows=spread_rows)
 
 
 def parsed_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,12 +104,29 @@ def feed_field_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Producer retries: records with identical partition, key, value and log time.
 
-    Grouping keys are compared as bytes, null equal to null. A group of
-    copies is a handful of rows, so collecting its offsets is bounded by the
-    number of retries of one record, not by the data.
+    Keys and values are compared as bytes, null equal to null. Values can
+    be kilobytes, so the first pass shuffles only a 64-bit fingerprint of
+    key and value with partition, log time and offset, and keeps groups of
+    two or more. Only those candidate records (a few percent) are then
+    shuffled with their bytes and grouped exactly, so a fingerprint
+    collision can never merge different records. A group of copies is a
+    handful of rows, bounded by the retries of one record.
     """
-    feed = load_feed(spark, base_dir)
-    groups = feed.groupBy("partition", "key", "value", "log_ts").agg(
+    feed = load_feed(spark, base_dir, spread_rows=False)
+    fingerprint = F.xxhash64(
+        F.coalesce(F.col("key"), F.lit(b"")).cast("binary"), F.col("key").isNull(),
+        F.coalesce(F.col("value"), F.lit(b"")).cast("binary"), F.col("value").isNull(),
+    )
+    marked = feed.select("partition", "offset", "log_ts", fingerprint.alias("_fp"))
+    candidates = (
+        marked.groupBy("partition", "log_ts", "_fp")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .drop("_n")
+    )
+    suspects = marked.join(candidates, ["partition", "log_ts", "_fp"], "left_semi").select("partition", "offset")
+    rows = feed.join(suspects, ["partition", "offset"], "left_semi")
+    groups = rows.groupBy("partition", "key", "value", "log_ts").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("offset").alias("first_offset"),
         F.sort_array(F.collect_list("offset")).alias("offsets"),
@@ -118,7 +136,7 @@ def feed_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_offset_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-partition offsets, counts and log times, with a gap check."""
-    return offset_ranges(load_feed(spark, base_dir))
+    return offset_ranges(load_feed(spark, base_dir, spread_rows=False))
 
 
 # --- time conversions ----------------------------------------------------
