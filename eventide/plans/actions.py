@@ -50,7 +50,7 @@ def valid_lines_with_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _quarantine(spark: SparkSession, base_dir: str, path: str, parsed: DataFrame | None = None) -> None:
     parsed = parsed if parsed is not None else parsed_lines(spark, base_dir)
-    errors_only(parsed).select("line_id", "arrival_ts", "line", "error").write.mode("overwrite").parquet(path)
+    errors_only(parsed).select("line_id", "arrival_ts", "line", "error").write.mode("errorifexists").parquet(path)
 
 
 def parsed_once(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def late_rows(spark: SparkSession, base_dir: str, side_dir: str | None = None) -
         "line_id", "arrival_ts", "name", "behavior", "event_ts", "watermark", "window_start"
     )
     side_dir = side_dir or new_work_dir(spark, "late-lines")
-    dropped.write.mode("overwrite").parquet(side_dir)
+    dropped.write.mode("errorifexists").parquet(side_dir)
     return spark.read.parquet(side_dir)
 
 
@@ -223,7 +223,7 @@ def name_window_lateness_job(spark: SparkSession, base_dir: str, out_dir: str |
     _quarantine(spark, base_dir, os.path.join(out_dir, "quarantine"), parsed)
     classed = classed_lines(spark, base_dir, LATENESS_US, parsed)
     firings = L.window_firings(classed, ["name"], ARRIVAL_ORDER)
-    firings.select(tuple_text("window_start", "window_end", "name", "firing", "cnt")).write.mode("overwrite").text(
+    firings.select(tuple_text("window_start", "window_end", "name", "firing", "cnt")).write.mode("errorifexists").text(
         os.path.join(out_dir, "firings")
     )
     return L.kept_counts(classed, ["name"]).select("window_start", "window_end", "name", "cnt")
@@ -246,9 +246,9 @@ def global_minute_count_job(spark: SparkSession, base_dir: str, out_dir: str | N
     parsed = parsed_once(spark, base_dir)
     _quarantine(spark, base_dir, os.path.join(out_dir, "quarantine"), parsed)
     counts = L.kept_counts(classed_lines(spark, base_dir, 0, parsed), [])
-    counts.write.mode("overwrite").parquet(os.path.join(out_dir, "windows"))
+    counts.write.mode("errorifexists").parquet(os.path.join(out_dir, "windows"))
     result = spark.read.parquet(os.path.join(out_dir, "windows"))
-    result.select(tuple_text("window_start", "window_end", "cnt")).write.mode("overwrite").text(
+    result.select(tuple_text("window_start", "window_end", "cnt")).write.mode("errorifexists").text(
         os.path.join(out_dir, "lines")
     )
     return result
@@ -272,9 +272,9 @@ def name_window_literal_job(spark: SparkSession, base_dir: str, out_dir: str | N
         F.concat(F.lit("("), F.coalesce(F.col("name"), F.lit("null")), F.lit(")")).alias("key"),
         F.col("running_total").alias("cnt"),
     )
-    literal.write.mode("overwrite").parquet(os.path.join(out_dir, "rows"))
+    literal.write.mode("errorifexists").parquet(os.path.join(out_dir, "rows"))
     result = spark.read.parquet(os.path.join(out_dir, "rows"))
-    result.select(tuple_text("window_start", "window_end", "key", "cnt")).write.mode("overwrite").text(
+    result.select(tuple_text("window_start", "window_end", "key", "cnt")).write.mode("errorifexists").text(
         os.path.join(out_dir, "lines")
     )
     return result

@@ -62,7 +62,7 @@ def source_kafka_decode(spark: SparkSession, base_dir: str, offsets_dir: str | N
     """
     records = load_feed(spark, base_dir)
     offsets_dir = offsets_dir or new_work_dir(spark, "consumed-offsets")
-    offset_ranges(records).write.mode("overwrite").parquet(offsets_dir)
+    offset_ranges(records).write.mode("errorifexists").parquet(offsets_dir)
     return decode_records(records)
 
 
@@ -78,7 +78,7 @@ def feed_bad_records(spark: SparkSession, base_dir: str, quarantine_dir: str | N
     """
     bad = errors_only(parsed_feed(spark, base_dir)).select("partition", "offset", "log_ts", "value", "error")
     quarantine_dir = quarantine_dir or new_work_dir(spark, "feed-quarantine")
-    bad.write.mode("overwrite").parquet(quarantine_dir)
+    bad.write.mode("errorifexists").parquet(quarantine_dir)
     return spark.read.parquet(quarantine_dir)
 
 
@@ -192,7 +192,7 @@ def sink_tuple_text(spark: SparkSession, base_dir: str, out_dir: str | None = No
         tuple_text("user_id", "window_start", "window_end", "cnt").alias("line")
     )
     out_dir = out_dir or new_work_dir(spark, "tuple-text")
-    lines.write.mode("overwrite").text(out_dir)
+    lines.write.mode("errorifexists").text(out_dir)
     return spark.read.text(out_dir).withColumnRenamed("value", "line")
 
 
@@ -259,7 +259,7 @@ def feed_late_records(spark: SparkSession, base_dir: str, side_dir: str | None =
         "partition", "offset", "user_id", "event_ts", "watermark", "window_start"
     )
     side_dir = side_dir or new_work_dir(spark, "feed-late")
-    dropped.write.mode("overwrite").parquet(side_dir)
+    dropped.write.mode("errorifexists").parquet(side_dir)
     return spark.read.parquet(side_dir)
 
 
@@ -298,13 +298,13 @@ def user_behavior_window_batch(
     """
     out_dir = out_dir or new_work_dir(spark, "user-behavior-window")
     parsed = parsed_once(spark, base_dir)
-    errors_only(parsed).select("partition", "offset", "log_ts", "value", "error").write.mode("overwrite").parquet(
+    errors_only(parsed).select("partition", "offset", "log_ts", "value", "error").write.mode("errorifexists").parquet(
         os.path.join(out_dir, "quarantine")
     )
     counts = kept_user_window_counts(valid_only(parsed), checkpoint_input=False)
-    counts.write.mode("overwrite").parquet(os.path.join(out_dir, "windows"))
+    counts.write.mode("errorifexists").parquet(os.path.join(out_dir, "windows"))
     result = spark.read.parquet(os.path.join(out_dir, "windows"))
-    result.select(tuple_text("user_id", "window_start", "window_end", "cnt")).write.mode("overwrite").text(
+    result.select(tuple_text("user_id", "window_start", "window_end", "cnt")).write.mode("errorifexists").text(
         os.path.join(out_dir, "lines")
     )
     return result

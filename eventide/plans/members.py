@@ -58,7 +58,7 @@ def short_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def cogroup_line_errors(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Activity and profile lines too short for their fields, by side; written as their own table."""
     quarantine_dir = quarantine_dir or new_work_dir(spark, "cogroup-quarantine")
-    short_lines(spark, base_dir).write.mode("overwrite").parquet(quarantine_dir)
+    short_lines(spark, base_dir).write.mode("errorifexists").parquet(quarantine_dir)
     return spark.read.parquet(quarantine_dir)
 
 
@@ -72,7 +72,7 @@ def activity_profile_cogroup_job(spark: SparkSession, base_dir: str, out_dir: st
     Short lines are quarantined by side into ``<out>/quarantine`` first.
     """
     out_dir = out_dir or new_work_dir(spark, "activity-profile-cogroup")
-    short_lines(spark, base_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    short_lines(spark, base_dir).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
     return cogroup_of(activity_rows(spark, base_dir), profile_rows(spark, base_dir), PAIR_WINDOW)
 
 

@@ -79,9 +79,9 @@ def token_window_total_job(spark: SparkSession, base_dir: str, out_dir: str | No
     """Token totals per 3-minute window with the start and end labels, printed as text lines."""
     out_dir = out_dir or new_work_dir(spark, "token-window-total")
     labelled = label_windows(token_window_total(spark, base_dir))
-    labelled.write.mode("overwrite").parquet(os.path.join(out_dir, "windows"))
+    labelled.write.mode("errorifexists").parquet(os.path.join(out_dir, "windows"))
     result = spark.read.parquet(os.path.join(out_dir, "windows"))
-    result.select(tuple_text("start_label", "end_label", "total")).write.mode("overwrite").text(
+    result.select(tuple_text("start_label", "end_label", "total")).write.mode("errorifexists").text(
         os.path.join(out_dir, "lines")
     )
     return result

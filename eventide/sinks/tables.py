@@ -1,7 +1,7 @@
 """Writing results into tables: append by column name, and merge keeping the latest version.
 
-File tables are folders of Parquet snapshots. A merge never rewrites the
-snapshot it reads; it writes the next one, and readers take the newest
+File tables are folders of Parquet snapshots. A merge never rewrites or
+deletes a snapshot; it writes the next one, and readers take the newest
 complete snapshot. That keeps a failed or repeated merge harmless: merging
 the same input twice yields the same table.
 
@@ -25,14 +25,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _snapshots(spark: SparkSession, table_dir: str) -> list[int]:
+def _snapshots(spark: SparkSession, table_dir: str, complete_only: bool = True) -> list[int]:
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         m = _SNAPSHOT.match(status.getPath().getName())
-        if m and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if m and (done or not complete_only):
             found.append(int(m.group(1)))
     return sorted(found)
 
@@ -73,8 +74,10 @@ def merge_latest(updates: DataFrame, table_dir: str, keys: list[str], version: s
     merged = combined.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row")).select(
         *[F.col(f"_row.{c}").alias(c) for c in cols]
     )
-    path = snapshot_path(table_dir, (snaps[-1] + 1) if snaps else 1)
-    merged.write.mode("overwrite").parquet(path)
+    # An interrupted merge may have left an incomplete snapshot; never reuse its number.
+    taken = _snapshots(spark, table_dir, complete_only=False)
+    path = snapshot_path(table_dir, (taken[-1] + 1) if taken else 1)
+    merged.write.mode("errorifexists").parquet(path)
     return path
 
 

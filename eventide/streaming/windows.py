@@ -141,16 +141,16 @@ class UserWindowJob(_Job):
         )
         state.write_batch(text, self.path("windows"), batch_id)
         text.select(tuple_text("user_id", "window_start", "window_end", "cnt").alias("value")).write.mode(
-            "overwrite"
-        ).text(state.batch_path(self.path("lines"), batch_id))
+            "errorifexists"
+        ).text(state.new_attempt_path(self.path("lines"), batch_id))
 
     def finish(self, spark: SparkSession) -> None:
         """End of input: write every window still open."""
-        ids = state.committed_batches(spark, self.path("state/windows"))
-        if not ids:
+        batches = state.committed_batches(spark, self.path("state/windows"))
+        if not batches:
             return
-        last = ids[-1]
-        open_wins = spark.read.schema(self.window_schema).parquet(state.batch_path(self.path("state/windows"), last))
+        last = max(batches)
+        open_wins = spark.read.schema(self.window_schema).parquet(batches[last])
         self._emit(open_wins, last + 1)
         self.save_state(spark, last + 1, None, spark.createDataFrame([], self.window_schema))
 
@@ -235,10 +235,10 @@ class NameWindowJob(_Job):
 
     def finish(self, spark: SparkSession) -> None:
         """End of input: fire every window that has not fired yet."""
-        ids = state.committed_batches(spark, self.path("state/windows"))
-        if not ids:
+        batches = state.committed_batches(spark, self.path("state/windows"))
+        if not batches:
             return
-        wins = spark.read.schema(self.window_schema).parquet(state.batch_path(self.path("state/windows"), ids[-1]))
+        wins = spark.read.schema(self.window_schema).parquet(batches[max(batches)])
         pending = wins.where(~F.col("fired")).select("window_start", "window_end", "name", "cnt")
         merge_latest(pending, self.target, ["name", "window_start"], "cnt")
 
