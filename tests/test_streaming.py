@@ -51,3 +51,19 @@ def test_line_stream_keeps_text_exactly(spark, work_dir):
     out = os.path.join(work_dir, "out")
     run_to_parquet(stream_lines(spark, src), out, os.path.join(work_dir, "ck"))
     assert sorted(r.value for r in spark.read.parquet(out).collect()) == sorted(lines)
+
+
+def test_replayed_batch_changes_nothing(spark, work_dir):
+    """Spark replays an uncommitted micro-batch with the same id; the job must not count it twice."""
+    lines = behavior_lines(spark)
+    ordered = sorted(lines.collect(), key=lambda r: (r.arrival_ts, r.line_id))
+    first = spark.createDataFrame(ordered[:5], lines.schema)
+    second = spark.createDataFrame(ordered[5:], lines.schema)
+    job = NameWindowJob(os.path.join(work_dir, "out"))
+    job(first, 0)
+    job(first, 0)
+    job(second, 1)
+    job(second, 1)
+    job.finish(spark)
+    got = {(r.window_start, r.name): r.cnt for r in job.results(spark).collect()}
+    assert got == {(at(w), name): v[2] for (w, name), v in EXPECTED_WINDOWS.items()}
