@@ -76,13 +76,27 @@ class CogroupJob:
         return latest.select("r.member", "r.window_start", "r.window_end", "r.left", "r.right")
 
 
-def run_cogroup(stream: DataFrame, job: CogroupJob, checkpoint: str, timeout_s: float = 900) -> None:
-    """Run the co-group over everything available now, resuming from ``checkpoint``."""
-    query = (
+def run_cogroup(
+    stream: DataFrame, job: CogroupJob, checkpoint: str, timeout_s: float = 900, state_partitions: int | None = None
+) -> None:
+    """Run the co-group over everything available now, resuming from ``checkpoint``.
+
+    Each stateful operator keeps one state store per shuffle partition, fixed
+    when the query first starts; ``state_partitions`` sets that number for a
+    new query (a restarted one keeps the count in its checkpoint).
+    """
+    spark = stream.sparkSession
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(job)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     await_query(query, timeout_s)
