@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from eventide.operators import lateness as L
 from eventide.operators.parsing import distinct_lines, errors_only, parse_behavior_lines, parse_topic_records, valid_only
+from eventide.operators.scan import running_aggregate
 from eventide.operators.windows import tuple_text
 from eventide.sinks.tables import merge_latest, read_latest
 from eventide.streaming import state
@@ -90,7 +91,12 @@ class _Job:
 
 
 class UserWindowJob(_Job):
-    """Topic records to per-user window counts; each window is written once, when it closes."""
+    """Topic records to per-user window counts; each window is written once, when it closes.
+
+    Invalid records go to ``quarantine``, records dropped as late to
+    ``late`` (a side output), closed windows to ``windows`` and, as tuple
+    text, to ``lines``.
+    """
 
     ORDER = ["log_ts", "partition", "offset"]
 
@@ -116,6 +122,11 @@ class UserWindowJob(_Job):
         valid = valid_only(parsed).select(*self.ORDER, "user_id", "event_ts")
         max_us, open_wins = self.carried(spark, batch_id)
         classed = classify_with_carry(valid, self.ORDER, "event_ts", self.size_us, self.delay_us, 0, max_us)
+        state.write_batch(
+            classed.where(F.col("class") == L.DROPPED).select(*self.ORDER, "user_id", "event_ts", "window_start"),
+            self.path("late"),
+            batch_id,
+        )
         kept = (
             classed.where(F.col("class") != L.DROPPED)
             .groupBy("user_id", "window_start", "window_end")
@@ -246,6 +257,47 @@ class NameWindowJob(_Job):
         return read_latest(spark, self.target).select("window_start", "window_end", "name", "cnt")
 
 
+# --- clamped event time: the highest event time seen so far ----------------------
+
+
+class MonotonicStampJob:
+    """Stamps every valid behaviour line with the highest event time seen so far.
+
+    Inside a micro-batch the running maximum comes from the two-level
+    ordered scan; the maximum of earlier batches is carried in batch-versioned
+    state, so a restart continues the same sequence.
+    """
+
+    ORDER = ["arrival_ts", "line_id"]
+
+    def __init__(self, out_dir: str):
+        self.out_dir = out_dir
+
+    def path(self, name: str) -> str:
+        return os.path.join(self.out_dir, name)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        meta = state.latest_before(spark, self.path("state/meta"), batch_id)
+        carry = spark.read.parquet(meta).first()["max_event_us"] if meta else None
+        valid = valid_only(parse_behavior_lines(batch)).select(*self.ORDER, "event_ts")
+        stamped = running_aggregate(valid, self.ORDER, "event_ts", "max", through="_local", distinct_order=True)
+        clamped = F.col("_local") if carry is None else F.greatest(F.col("_local"), F.timestamp_micros(F.lit(carry)))
+        out = stamped.withColumn("clamped_ts", clamped).drop("_local").withColumn(
+            "moved", F.col("clamped_ts") > F.col("event_ts")
+        )
+        state.write_batch(out, self.path("stamps"), batch_id)
+        batch_max = valid.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+        new_max = batch_max if carry is None else (carry if batch_max is None else max(carry, batch_max))
+        state.write_batch(spark.createDataFrame([(new_max,)], _META_SCHEMA), self.path("state/meta"), batch_id)
+
+    def results(self, spark: SparkSession) -> DataFrame:
+        schema = "line_id long, arrival_ts timestamp, event_ts timestamp, clamped_ts timestamp, moved boolean"
+        return state.read_all(spark, self.path("stamps"), schema).select(
+            "line_id", "arrival_ts", "event_ts", "clamped_ts", "moved"
+        )
+
+
 def run_batches(stream: DataFrame, handler, checkpoint: str, timeout_s: float = 900) -> None:
     """Run ``handler`` over every micro-batch available now, resuming from ``checkpoint``."""
     query = (

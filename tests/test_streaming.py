@@ -67,3 +67,19 @@ def test_replayed_batch_changes_nothing(spark, work_dir):
     job.finish(spark)
     got = {(r.window_start, r.name): r.cnt for r in job.results(spark).collect()}
     assert got == {(at(w), name): v[2] for (w, name), v in EXPECTED_WINDOWS.items()}
+
+
+def test_clamped_time_stream_equals_batch(spark, work_dir):
+    from eventide.streaming.windows import MonotonicStampJob
+
+    lines = behavior_lines(spark)
+    ordered = sorted(lines.collect(), key=lambda r: (r.arrival_ts, r.line_id))
+    job = MonotonicStampJob(os.path.join(work_dir, "out"))
+    for i, start in enumerate(range(0, 10, 3)):
+        job(spark.createDataFrame(ordered[start:start + 3], lines.schema), i)
+    got = {r.line_id: (r.clamped_ts, r.moved) for r in job.results(spark).collect()}
+    running = None
+    for r in ordered:
+        ev = dt.datetime.strptime(r.line[-21:-2], "%Y-%m-%d %H:%M:%S")
+        running = ev if running is None else max(running, ev)
+        assert got[r.line_id] == (running, running > ev)
