@@ -108,6 +108,7 @@ def running_aggregate(
     through: str | None = None,
     distinct_order: bool = False,
     num_buckets: int | None = None,
+    checkpoint_input: bool = True,
 ) -> DataFrame:
     """Add running ``how`` (``max`` or ``sum``) of ``value`` in the order of ``order``.
 
@@ -117,6 +118,8 @@ def running_aggregate(
     point. With ``distinct_order`` rows that share the whole order key are
     copies of one record and only one is kept. ``num_buckets`` defaults to
     the input's partition count, capped by ``spark.sql.shuffle.partitions``.
+    Pass ``checkpoint_input=False`` for an input that is already
+    materialized.
     """
     if how not in ("max", "sum"):
         raise ValueError("how must be 'max' or 'sum'")
@@ -124,7 +127,7 @@ def running_aggregate(
     order_exprs = [F.col(c).asc_nulls_first() for c in order]
     # Range partitioning samples its input in a separate pass; computing the
     # (narrow) input once keeps record parsing from running twice.
-    source = materialize(df)
+    source = materialize(df) if checkpoint_input else df
     # As many buckets as the input has partitions (Spark sized those from the
     # data volume), at most the shuffle partition count.
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

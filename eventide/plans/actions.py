@@ -263,8 +263,11 @@ def name_window_literal_job(spark: SparkSession, base_dir: str, out_dir: str | N
     2026`` and the key as ``(name)``.
     """
     out_dir = out_dir or new_work_dir(spark, "name-window-literal")
-    _quarantine(spark, base_dir, os.path.join(out_dir, "quarantine"))
-    counts = window_counts(_clamped_lines(spark, base_dir), "clamped_ts", NAME_WINDOW, keys=["name"])
+    parsed = parsed_once(spark, base_dir)
+    _quarantine(spark, base_dir, os.path.join(out_dir, "quarantine"), parsed)
+    valid = valid_only(parsed).select("line_id", "arrival_ts", "name", "event_ts")
+    clamped = running_aggregate(valid, ARRIVAL_ORDER, "event_ts", "max", through="clamped_ts", checkpoint_input=False)
+    counts = window_counts(clamped, "clamped_ts", NAME_WINDOW, keys=["name"])
     running = running_window_total_of(counts)
     literal = running.select(
         format_default("window_start").alias("window_start"),
