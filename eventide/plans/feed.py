@@ -62,7 +62,7 @@ def source_kafka_decode(spark: SparkSession, base_dir: str, offsets_dir: str | N
     ``offsets_dir`` (a fresh folder by default) so a reader can check the read
     was complete.
     """
-    records = load_feed(spark, base_dir)
+    records = load_feed(spark, base_dir, spread_rows=False)
     offsets_dir = offsets_dir or new_work_dir(spark, "consumed-offsets")
     offset_ranges(records).write.mode("errorifexists").parquet(offsets_dir)
     return decode_records(records)
