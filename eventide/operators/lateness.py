@@ -100,7 +100,7 @@ def classify_by_window_close(
     rec = df.withColumn("_ws", align_micros(ts, size_us)).withColumn("_akey", key)
     if checkpoint_input:
         rec = materialize(rec)
-    closes = _close_table(rec, time_col, size_us, delay_us, lateness_us)
+    closes = _close_table(rec, time_col, size_us, delay_us, lateness_us, order)
     joined = rec.join(closes, rec["_ws"] == closes["k"], "left").drop("k")
     f1, f2, me = F.col("_first_on_time_close"), F.col("_first_late_close"), F.col("_akey")
     cls = (
@@ -116,31 +116,53 @@ def classify_by_window_close(
     )
 
 
-def _close_table(rec: DataFrame, time_col: str, size_us: int, delay_us: int, lateness_us: int) -> DataFrame:
+def _lexicographic_min(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Per group, the smallest ``order`` tuple, using only hash aggregates.
+
+    ``min`` over a struct is a sort-based aggregate that sorts every row.
+    Here the first order column is reduced with a hash aggregate (a
+    fixed-width minimum per group); the next stage only keeps rows tied on
+    the columns reduced so far, which are few, and so on.
+    """
+    candidates = rows.select(*group, *order)
+    found = None
+    for i, col in enumerate(order):
+        mins = candidates.groupBy(*group).agg(F.min(col).alias(col))
+        if found is not None:
+            mins = mins.join(found, group)
+        found = mins
+        if i < len(order) - 1:
+            candidates = candidates.join(found.select(*group, *order[: i + 1]), [*group, *order[: i + 1]], "left_semi")
+    return found
+
+
+def _close_table(
+    rec: DataFrame, time_col: str, size_us: int, delay_us: int, lateness_us: int, order: list[str]
+) -> DataFrame:
     """Per window start ``k`` present in ``rec``: earliest arrival key of a record that closes it.
 
     ``_first_on_time_close`` ends on-time arrival, ``_first_late_close``
     ends allowed lateness. ``rec`` carries ``_ws`` (window start, us) and
-    ``_akey`` (arrival key).
+    the ``order`` columns of the arrival key.
     """
     ts = micros(time_col)
     # A record closes (for on-time use) every window whose start is at or
     # below these bounds, once it has arrived.
     close_on_time = align_micros(ts + F.lit(_MS - delay_us - size_us), size_us)
     close_late = align_micros(ts + F.lit(_MS - delay_us - lateness_us - size_us), size_us)
-    tagged = rec.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("tag"), F.col("_ws").alias("k"), F.col("_akey").alias("akey")),
-                F.struct(F.lit(1).alias("tag"), close_on_time.alias("k"), F.col("_akey").alias("akey")),
-                F.struct(F.lit(2).alias("tag"), close_late.alias("k"), F.col("_akey").alias("akey")),
-            )
-        ).alias("c")
-    ).select("c.tag", "c.k", "c.akey")
-    per_k = tagged.groupBy("tag", "k").agg(F.min("akey").alias("first_key"))
+    bounds = F.array(
+        F.struct(F.lit(1).alias("tag"), close_on_time.alias("k")),
+        F.struct(F.lit(2).alias("tag"), close_late.alias("k")),
+    )
+    tagged = rec.select(*order, F.explode(bounds).alias("c")).select("c.tag", "c.k", *order)
+    firsts = _lexicographic_min(tagged, ["tag", "k"], order).select(
+        "tag", "k", F.struct(*[F.col(c) for c in order]).alias("first_key")
+    )
+    windows = rec.select(F.lit(0).alias("tag"), F.col("_ws").alias("k")).distinct()
+    per_k = windows.withColumn("first_key", F.lit(None).cast(firsts.schema["first_key"].dataType)).unionByName(firsts)
     # Suffix minimum over window starts, latest first: the earliest arrival
-    # of any record that closes window k. One row per window start, so the
-    # table grows with the time span, not with the data.
+    # of any record that closes window k. One row per window start and tag,
+    # so the table grows with the time span, not with the data.
     suffix = Window.orderBy(F.col("k").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return per_k.select(
         "tag",
@@ -159,7 +181,7 @@ def window_close_arrivals(df: DataFrame, order: list[str], time_col: str, size_u
     """
     key = F.struct(*[F.col(c) for c in order])
     rec = materialize(df.withColumn("_ws", align_micros(micros(time_col), size_us)).withColumn("_akey", key))
-    closes = _close_table(rec, time_col, size_us, delay_us, 0)
+    closes = _close_table(rec, time_col, size_us, delay_us, 0, order)
     return closes.select(
         F.timestamp_micros(F.col("k")).alias("window_start"),
         F.timestamp_micros(F.col("k") + F.lit(size_us)).alias("window_end"),
