@@ -255,7 +255,7 @@ def global_minute_count_job(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 def name_window_literal_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The per-name output as the original program prints it.
+    """The per-name report in its literal printed form.
 
     Times are clamped to the running maximum, so nothing is late; groups are
     emitted in order of window end, then name, and ``cnt`` is one running

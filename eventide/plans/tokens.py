@@ -67,7 +67,7 @@ def token_window_total(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_windows(totals: DataFrame) -> DataFrame:
-    """Window bounds as the original program's start and end labels."""
+    """Window bounds behind the start and end labels the token report prints."""
     return totals.select(
         F.concat(F.lit(WINDOW_START_LABEL), F.date_format("window_start", EVENT_TIME_PATTERN)).alias("start_label"),
         F.concat(F.lit(WINDOW_END_LABEL), F.date_format("window_end", EVENT_TIME_PATTERN)).alias("end_label"),
