@@ -1,0 +1 @@
+"""Reading the raw tables and the behaviour topic."""
