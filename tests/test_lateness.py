@@ -110,3 +110,30 @@ def test_running_sum_matches_window_sum(spark):
             seen = True
         assert r.b == before
         assert r.t == (total if seen else None)
+
+
+def test_topic_records_flagship_and_all_records(spark):
+    """Made-up topic records in one partition, in offset order."""
+    from eventide.operators.parsing import parse_topic_records
+    from eventide.plans import feed
+
+    t = [("1", "01:00:00"), ("1", "01:29:59"), (2, "01:30:00"), ("2", "01:29:55"), ("1", "01:30:10"), ("1", "01:10:00")]
+    rows = []
+    for offset, (user, hhmmss) in enumerate(t):
+        uid = f'"{user}"' if isinstance(user, str) else str(user)
+        value = f'{{"user_id":{uid},"item_id":"10","category_id":"100","behavior":"pv","ts":"2017-11-26T{hhmmss}Z"}}'
+        log_ts = dt.datetime(2017, 11, 26, 2, 0, 0) + dt.timedelta(seconds=offset)
+        rows.append(("user_behavior", 0, offset, log_ts, 0, b"k", value.encode()))
+    records = spark.createDataFrame(
+        rows, "topic string, partition int, offset long, log_ts timestamp, timestamp_type int, key binary, value binary"
+    )
+    valid = valid_only(parse_topic_records(records))
+    kept = {(r.user_id, r.window_start): r.cnt for r in feed.kept_user_window_counts(valid).collect()}
+    assert kept == {
+        ("1", "2017-11-26 01:00:00"): 2,
+        ("2", "2017-11-26 01:00:00"): 1,
+        ("1", "2017-11-26 01:30:00"): 1,
+        ("2", "2017-11-26 01:30:00"): 1,
+    }
+    every = {(r.user_id, r.window_start): r.cnt for r in feed.user_window_counts_of(valid).collect()}
+    assert every[("1", "2017-11-26 01:00:00")] == 3
