@@ -3,14 +3,15 @@
 An unpartitioned ``Window.orderBy`` moves every row into a single task. The
 scan here keeps the work spread out in two levels:
 
-1. The narrow input is checkpointed once, then ``repartitionByRange`` cuts the rows into ``n`` balanced, ordered buckets
-   (sampled on the full order key, so one hot value cannot swamp a bucket),
-   each sorted inside its task by Spark's external sort.
+1. The narrow input is checkpointed once; ``repartitionByRange`` then cuts
+   it into ``n`` balanced, ordered buckets (sampled on the full order key,
+   so one hot value cannot swamp a bucket), each sorted inside its task by
+   Spark's external sort.
 2. One Arrow pass per bucket computes the running value inside the bucket;
    the result is checkpointed so bucket ids stay fixed.
-3. The per-bucket totals (``n`` rows, a size set by the caller, not by the
-   data) are scanned in order to give each bucket its carry-in, which is
-   broadcast back and folded into every row.
+3. The per-bucket totals (``n`` rows, never more than
+   ``spark.sql.shuffle.partitions``) are scanned in order to give each
+   bucket its carry-in, which is broadcast back and folded into every row.
 
 Max and sum are supported; both are exact.
 """
