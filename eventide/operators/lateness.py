@@ -125,15 +125,14 @@ def _lexicographic_min(rows: DataFrame, group: list[str], order: list[str]) -> D
     the columns reduced so far, which are few, and so on.
     """
     candidates = rows.select(*group, *order)
-    found = None
-    for i, col in enumerate(order):
-        mins = candidates.groupBy(*group).agg(F.min(col).alias(col))
-        if found is not None:
-            mins = mins.join(found, group)
-        found = mins
+    mins = None
+    for i in range(len(order)):
+        # Candidates are tied on order[:i], so the minimum of every part so
+        # far is the tuple minimum of its prefix.
+        mins = candidates.groupBy(*group).agg(*[F.min(c).alias(c) for c in order[: i + 1]])
         if i < len(order) - 1:
-            candidates = candidates.join(found.select(*group, *order[: i + 1]), [*group, *order[: i + 1]], "left_semi")
-    return found
+            candidates = candidates.join(mins, [*group, *order[: i + 1]], "left_semi")
+    return mins
 
 
 def _close_table(
