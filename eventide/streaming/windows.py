@@ -137,7 +137,8 @@ class UserWindowJob(_Job):
             .groupBy("user_id", "window_start", "window_end")
             .agg(F.sum("cnt").cast("long").alias("cnt"))
         )
-        batch_max = valid.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+        # The classified rows are checkpointed; the batch is not parsed again.
+        batch_max = classed.agg(F.max(F.unix_micros("event_ts"))).first()[0]
         new_max = batch_max if max_us is None else (max_us if batch_max is None else max(max_us, batch_max))
         done = self.closed(new_max)
         self._emit(merged.where(done), batch_id)
@@ -231,7 +232,7 @@ class NameWindowJob(_Job):
                 F.max("has_late").alias("has_late"),
             )
         )
-        batch_max = valid.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+        batch_max = classed.agg(F.max(F.unix_micros("event_ts"))).first()[0]
         new_max = batch_max if max_us is None else (max_us if batch_max is None else max(max_us, batch_max))
         passed = self.closed(new_max)
         fires = (passed & ~F.col("fired_before")) | F.col("has_late")
@@ -287,7 +288,7 @@ class MonotonicStampJob:
             "moved", F.col("clamped_ts") > F.col("event_ts")
         )
         state.write_batch(out, self.path("stamps"), batch_id)
-        batch_max = valid.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+        batch_max = stamped.agg(F.max(F.unix_micros("event_ts"))).first()[0]
         new_max = batch_max if carry is None else (carry if batch_max is None else max(carry, batch_max))
         state.write_batch(spark.createDataFrame([(new_max,)], _META_SCHEMA), self.path("state/meta"), batch_id)
 

@@ -49,3 +49,12 @@ def test_jobs_refuse_to_replace_existing_output(spark, data_root, work_dir):
         raised = True
     assert raised
     assert spark.read.parquet(target).count() == before
+
+
+def test_command_line_lists_every_plan_job():
+    from eventide.__main__ import jobs
+
+    names = jobs()
+    for expected in ("user_behavior_window_batch", "name_window_lateness_job", "token_window_total_job", "udf_sink"):
+        assert expected in names
+    assert all(not n.startswith("_") for n in names)
