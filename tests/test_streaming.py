@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from eventide.operators import lateness as L
 from eventide.operators.parsing import parse_behavior_lines, valid_only
