@@ -18,8 +18,8 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 21
 _PIECE = 1 << 20  # bytes hashed at once; longer single words are hashed on their own
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BASE = 0xD6E8FEB86659FD93
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0xD6E8FEB86659FD93
+INVERSE = pow(BASE, -1, 1 << 64)
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -32,11 +32,11 @@ ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
-def _power_table(base: int, n: int) -> np.ndarray:
+def power_table(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, grown as needed."""
     table = _powers.get(base)
     if table is None or len(table) < n:
@@ -108,7 +108,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
     return Words(start, np.flatnonzero(last) + 1, np.searchsorted(start, offsets))
 
 
-def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
     """64-bit hashes of the byte ranges, which are in order and do not overlap."""
     out = np.empty(len(start), dtype=np.uint64)
     i = 0
@@ -119,9 +119,9 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np
             out[i] = int.from_bytes(hashlib.blake2b(values[data[a:b]].tobytes(), digest_size=8).digest(), "little")
         else:
             sums = np.zeros(b - a + 1, dtype=np.uint64)
-            np.cumsum(values[data[a:b]] * _power_table(_BASE, b - a)[: b - a], out=sums[1:])
+            np.cumsum(values[data[a:b]] * power_table(BASE, b - a)[: b - a], out=sums[1:])
             s, e = start[i:j] - a, end[i:j] - a
-            out[i:j] = (sums[e] - sums[s]) * _power_table(_INVERSE, b - a)[s]
+            out[i:j] = (sums[e] - sums[s]) * power_table(INVERSE, b - a)[s]
         i = j
     return mix(out)
 
@@ -129,7 +129,7 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np
 def hashed_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
     """Words with their hashes; A-Z and a-z count as the same letters."""
     words = find_words(data, offsets, word_bytes)
-    words.hash = hash_ranges(data, words.start, words.end, _BYTE_VALUES[_LOWER])
+    words.hash = hash_ranges(data, words.start, words.end, BYTE_VALUES[_LOWER])
     return words
 
 
@@ -138,7 +138,7 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     count = max(0, len(words) - n + 1)
     out = np.zeros(count, dtype=np.uint64)
     for k in range(n):
-        out = out * np.uint64(_BASE) + words[k : k + count]
+        out = out * np.uint64(BASE) + words[k : k + count]
     return mix(out)
 
 
