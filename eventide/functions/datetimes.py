@@ -7,6 +7,8 @@ read and printed in the session zone, which the loaders pin to UTC.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,8 +28,15 @@ def _col(c) -> Column:
 
 
 def parse_time(text, pattern: str = EVENT_TIME_PATTERN) -> Column:
-    """Strictly parse ``text`` in ``pattern`` to a timestamp; null when it does not match."""
-    return F.try_to_timestamp(_col(text), F.lit(pattern))
+    """Strictly parse ``text`` in ``pattern`` to a timestamp; null when it does not match.
+
+    Where every field of the pattern has a fixed width, the text must have
+    exactly that length: Spark alone would take years of five digits and a sign.
+    """
+    parsed = F.try_to_timestamp(_col(text), F.lit(pattern))
+    if re.search("[A-Za-z]", re.sub("'[^']*'|yyyy|MM|dd|HH|mm|ss|SSS", "", pattern)):
+        return parsed
+    return F.when(F.length(_col(text)) == len(pattern.replace("'", "")), parsed)
 
 
 def parse_millis(text, pattern: str = EVENT_TIME_PATTERN) -> Column:

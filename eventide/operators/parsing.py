@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.datetimes import EVENT_TIME_PATTERN, TOPIC_TIME_PATTERN, parse_time
-from eventide.functions.text import decode_utf8, is_json_object, java_split
+from eventide.functions.text import decode_utf8, java_split
 
 # The five fields read from each topic value, all as text.
 TOPIC_FIELDS = ("user_id", "item_id", "category_id", "behavior", "ts")
@@ -24,10 +24,6 @@ TOPIC_FIELDS = ("user_id", "item_id", "category_id", "behavior", "ts")
 LINE_FIELDS = ("name", "behavior", "time")
 
 
-def _schema(fields) -> str:
-    return ", ".join(f"`{f}` string" for f in fields)
-
-
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per captured line, for tables whose repeated rows are exact copies.
 
@@ -40,22 +36,18 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
-def _json_fields(text: Column, fields) -> Column:
-    return F.from_json(text, _schema(fields))
-
-
-def _object_check(text: Column, fields: Column, names) -> Column:
-    """True when ``text`` is one JSON object, parsing it a second time only when needed.
+def _json_object(text: Column, fields) -> Column:
+    """The wanted fields of ``text`` as a struct; null unless the text is exactly one JSON object.
 
-    When the field reader found any wanted field the text was an object, so
-    only records without any of the fields (few) pay for the full check.
+    The text is read as the only element of a list that something follows. Text
+    after the object, a second object or a cut-off end would break the list or
+    hide what follows it, so one parse both reads the fields and checks the form.
     """
-    any_field = None
-    for f in names:
-        present = fields[f].isNotNull()
-        any_field = present if any_field is None else any_field | present
-    closed = F.coalesce(text.rlike("\\}\\s*\\z"), F.lit(False))
-    return F.when(text.isNull(), F.lit(False)).when(any_field & closed, F.lit(True)).otherwise(is_json_object(text))
+    wrapped = F.concat(F.lit('{"record":['), text, F.lit('],"end":"1"}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    inner = ", ".join(f"`{f}`: string" for f in fields)
+    read = F.from_json(wrapped, f"record array<struct<{inner}>>, end string", strict)
+    return F.when(read["end"].isNotNull() & (F.size(read["record"]) == 1), F.get(read["record"], 0))
 
 
 def compute_once(df: DataFrame, computed: list[str]) -> DataFrame:
@@ -85,14 +77,12 @@ def parse_topic_records(records: DataFrame, time_pattern: str = TOPIC_TIME_PATTE
     """
     text = decode_utf8("value")
     df = records.withColumn("_text", text)
-    df = df.withColumn("_fields", _json_fields(F.col("_text"), TOPIC_FIELDS))
-    df = df.withColumn("_obj", _object_check(F.col("_text"), F.col("_fields"), TOPIC_FIELDS))
-    df = df.withColumn("_parsed", F.when(F.col("_obj"), F.col("_fields")))
+    df = df.withColumn("_parsed", _json_object(F.col("_text"), TOPIC_FIELDS))
     df = df.withColumn("_ts_parsed", parse_time(F.col("_parsed.ts"), time_pattern))
     error = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(F.col("_text").isNull(), F.lit("bad_encoding"))
-        .when(~F.col("_obj"), F.lit("bad_json"))
+        .when(F.col("_parsed").isNull(), F.lit("bad_json"))
         .when(F.col("_parsed.ts").isNull(), F.lit("missing_time"))
         .when(F.col("_ts_parsed").isNull(), F.lit("bad_time"))
     )
@@ -118,12 +108,10 @@ def parse_behavior_lines(lines: DataFrame, line_col: str = "line", time_pattern:
     missing or null name leaves a line valid. Input columns are kept.
     """
     text = F.col(line_col)
-    df = lines.withColumn("_fields", _json_fields(text, LINE_FIELDS))
-    df = df.withColumn("_obj", _object_check(text, F.col("_fields"), LINE_FIELDS))
-    df = df.withColumn("_parsed", F.when(F.col("_obj"), F.col("_fields")))
+    df = lines.withColumn("_parsed", _json_object(text, LINE_FIELDS))
     df = df.withColumn("_ts_parsed", parse_time(F.col("_parsed.time"), time_pattern))
     error = (
-        F.when(~F.col("_obj"), F.lit("bad_json"))
+        F.when(F.col("_parsed").isNull(), F.lit("bad_json"))
         .when(F.col("_parsed.time").isNull(), F.lit("missing_time"))
         .when(F.col("_ts_parsed").isNull(), F.lit("bad_time"))
     )

@@ -118,21 +118,18 @@ def running_aggregate(
     Order columns sort ascending with nulls first; strings compare by code
     point. With ``distinct_order`` rows that share the whole order key are
     copies of one record and only one is kept. ``num_buckets`` defaults to
-    the input's partition count, capped by ``spark.sql.shuffle.partitions``.
+    the input's partition count, so buckets keep their size as the input grows.
     Pass ``checkpoint_input=False`` for an input that is already
     materialized.
     """
     if how not in ("max", "sum"):
         raise ValueError("how must be 'max' or 'sum'")
-    spark = df.sparkSession
     order_exprs = [F.col(c).asc_nulls_first() for c in order]
     # Range partitioning samples its input in a separate pass; computing the
     # (narrow) input once keeps record parsing from running twice.
     source = materialize(df) if checkpoint_input else df
-    # As many buckets as the input has partitions (Spark sized those from the
-    # data volume), at most the shuffle partition count.
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n = num_buckets or max(1, min(shuffle_partitions, source.rdd.getNumPartitions()))
+    # Spark sized the input's partitions from the data volume.
+    n = num_buckets or max(1, source.rdd.getNumPartitions())
     ranged = (
         source.repartitionByRange(n, *order_exprs)
         .sortWithinPartitions(*order_exprs)

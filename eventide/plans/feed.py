@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.datetimes import (
@@ -34,8 +34,6 @@ USER_WINDOW_US = 30 * 60 * 1_000_000
 WATERMARK_DELAY_US = L.seconds(10)
 
 PARSED_COLUMNS = ["partition", "offset", *TOPIC_FIELDS, "event_ts", "error"]
-# Largest table a job scans in a single task after counting it.
-SMALL_TABLE_ROWS = 1_000_000
 
 
 def load_feed(spark: SparkSession, base_dir: str, spread_rows: bool = True) -> DataFrame:
@@ -190,12 +188,12 @@ def user_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sink_tuple_text(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-user window counts printed as ``(user_id,start,end,cnt)`` lines into a text folder."""
-    lines = user_window_counts(spark, base_dir).select(
-        tuple_text("user_id", "window_start", "window_end", "cnt").alias("line")
-    )
+    counts = user_window_counts(spark, base_dir)
+    # Kept as rows too: a key with a line break is one row here and two lines in the text.
+    lines = materialize(counts.select(tuple_text("user_id", "window_start", "window_end", "cnt").alias("line")))
     out_dir = out_dir or new_work_dir(spark, "tuple-text")
     lines.write.mode("errorifexists").text(out_dir)
-    return spark.read.text(out_dir).withColumnRenamed("value", "line")
+    return lines
 
 
 def approx_distinct_users_per_window(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -357,8 +355,7 @@ def delay_for_on_time_share(spark: SparkSession, base_dir: str, share_percent: i
     For each record the smallest delay that keeps it on time follows from its
     watermark at delay 0 and its window end; the answer is then an exact
     order statistic of those per-record delays. The histogram of delays has
-    one row per distinct second of delay; it is scanned in one task only
-    when a count shows it is small, else with the two-level running sum.
+    one row per distinct second of delay and is summed by the two-level scan.
     """
     valid = valid_feed(spark, base_dir).select(*ARRIVAL_ORDER, "event_ts")
     marked = L.with_watermark(valid, ARRIVAL_ORDER, "event_ts", 0, out="prev_max")
@@ -370,14 +367,8 @@ def delay_for_on_time_share(spark: SparkSession, base_dir: str, share_percent: i
     )
     per_record = marked.select(need_s.cast("long").alias("d"))
     hist = materialize(per_record.groupBy("d").agg(F.count(F.lit(1)).alias("n")))
-    size = hist.agg(F.count(F.lit(1)), F.sum("n")).first()
-    distinct_delays, records = size[0], size[1] or 0
-    if distinct_delays <= SMALL_TABLE_ROWS:
-        # Checked small: one ordered window over the histogram.
-        running = F.sum("n").over(Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        cum = hist.withColumn("on_time", running)
-    else:
-        cum = running_aggregate(hist, ["d"], "n", "sum", through="on_time", checkpoint_input=False)
+    records = hist.agg(F.sum("n")).first()[0] or 0
+    cum = running_aggregate(hist, ["d"], "n", "sum", through="on_time", checkpoint_input=False)
     hit = cum.where(F.col("on_time") * F.lit(100) >= F.lit(records) * F.lit(share_percent))
     best = hit.agg(F.min(F.struct("d", "on_time")).alias("b"))
     return best.select(

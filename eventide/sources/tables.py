@@ -20,34 +20,24 @@ ACTIVITY_LINES = "activity_lines"
 PROFILE_LINES = "profile_lines"
 CARD_PAYMENTS = "card_payments"
 
+INPUT_PARTITIONS = "eventide.input.partitions"
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` under ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's parallelism).
-
-    A Parquet row group is never split, so a table stored as a few large row
-    groups is read by a few tasks, and record parsing, the costly step of
-    every job here, would run on a few cores. Only then are rows dealt out
-    round-robin; a table already read by enough tasks is left alone, so on a
-    large input this adds nothing.
-    """
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with the session pinned to UTC.
 
-    With ``spread_rows`` the scan is spread over enough tasks (see
-    ``spread``); jobs that shuffle the raw rows first anyway pass False.
+    A Parquet row group is never split, so a table stored as a few large row
+    groups is read, and parsed, by a few tasks. A session can ask for such
+    tables to be dealt out first by setting ``eventide.input.partitions`` to a
+    number of partitions; unset, rows are never moved. Jobs that shuffle the raw
+    rows first anyway pass ``spread_rows=False``.
     """
     use_utc(spark)
     df = spark.read.parquet(table_path(base_dir, name))
-    return spread(df) if spread_rows else df
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if spread_rows and partitions else df

@@ -77,7 +77,7 @@ class CogroupJob:
 
 
 def run_cogroup(
-    stream: DataFrame, job: CogroupJob, checkpoint: str, timeout_s: float = 900, state_partitions: int | None = None
+    stream: DataFrame, job: CogroupJob, checkpoint: str, timeout_s: float | None = None, state_partitions: int | None = None
 ) -> None:
     """Run the co-group over everything available now, resuming from ``checkpoint``.
 

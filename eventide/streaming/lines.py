@@ -33,7 +33,7 @@ def stream_table(spark: SparkSession, folder: str, schema, max_files_per_trigger
     return reader.parquet(folder)
 
 
-def run_to_parquet(stream: DataFrame, out_dir: str, checkpoint: str, timeout_s: float = 600) -> None:
+def run_to_parquet(stream: DataFrame, out_dir: str, checkpoint: str, timeout_s: float | None = None) -> None:
     """Write a stream to Parquet files until the input available now is consumed.
 
     The file sink with a checkpoint is exactly-once: a restart neither loses
@@ -49,10 +49,10 @@ def run_to_parquet(stream: DataFrame, out_dir: str, checkpoint: str, timeout_s:
     await_query(query, timeout_s)
 
 
-def await_query(query, timeout_s: float = 600) -> None:
-    """Wait for a query started with ``availableNow`` to finish; fail if it does not."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def await_query(query, timeout_s: float | None = None) -> None:
+    """Wait for a query started with ``availableNow`` to finish, as long as it takes unless ``timeout_s`` is given."""
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    if finished is False:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
     if query.exception() is not None:

@@ -44,7 +44,7 @@ class JdbcAppend:
         append_jdbc(batch, self.url, self.table, self.properties)
 
 
-def run_appends(stream: DataFrame, handler, checkpoint: str, timeout_s: float = 900) -> None:
+def run_appends(stream: DataFrame, handler, checkpoint: str, timeout_s: float | None = None) -> None:
     """Append everything available now through ``handler``, resuming from ``checkpoint``."""
     query = (
         stream.writeStream.foreachBatch(handler)

@@ -299,7 +299,7 @@ class MonotonicStampJob:
         )
 
 
-def run_batches(stream: DataFrame, handler, checkpoint: str, timeout_s: float = 900) -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str, timeout_s: float | None = None) -> None:
     """Run ``handler`` over every micro-batch available now, resuming from ``checkpoint``."""
     query = (
         stream.writeStream.foreachBatch(handler)
