@@ -20,7 +20,7 @@ ACTIVITY_LINES = "activity_lines"
 PROFILE_LINES = "profile_lines"
 CARD_PAYMENTS = "card_payments"
 
-INPUT_PARTITIONS = "eventide.input.partitions"
+INPUT_PARTITIONS = "spark.eventide.inputPartitions"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool
 
     A Parquet row group is never split, so a table stored as a few large row
     groups is read, and parsed, by a few tasks. A session can ask for such
-    tables to be dealt out first by setting ``eventide.input.partitions`` to a
+    tables to be dealt out first by setting ``spark.eventide.inputPartitions`` to a
     number of partitions; unset, rows are never moved. Jobs that shuffle the raw
     rows first anyway pass ``spread_rows=False``.
     """
