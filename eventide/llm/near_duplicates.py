@@ -2,9 +2,9 @@
 
 One hash pass over a document's shingles fills all bins of its signature;
 empty bins borrow from filled ones (optimal densification). Bands of the
-signature are bucket keys. A bucket links its members to one centre, the
-member that meets most others, so candidate pairs grow with the bucket's size
-and not its square. Every candidate pair is confirmed on the full shingle sets.
+signature are bucket keys. A bucket links its members to one centre at a time,
+first the member that meets most others, so candidate pairs grow with the
+bucket's size and not its square. Every candidate pair is confirmed on the full shingle sets.
 Documents with equal shingle sets are one class from the start.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import texts
@@ -25,6 +25,7 @@ from eventide.sources.tables import table_path
 BANDS = 32
 BAND_ROWS = 5
 BINS = BANDS * BAND_ROWS
+NEXT_BANDS = 3
 STAR = 1000  # members compared with one copy of their centre
 
 _generator = np.random.default_rng(11)
@@ -115,6 +116,54 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return placed.select("a", "id", "role", "text").mapInArrow(compare, "a long, b long")
 
 
+def _finer(keys: str) -> Column:
+    """Bucket keys of two bands each: every band with the ``NEXT_BANDS`` after it."""
+    turned = [F.concat(F.slice(keys, step + 1, BANDS), F.slice(keys, 1, step)) for step in range(1, NEXT_BANDS + 1)]
+    return F.concat(*[F.zip_with(keys, other, lambda a, b: F.xxhash64(a, b)) for other in turned])
+
+
+def _unsettled(members: DataFrame, reached: DataFrame) -> DataFrame:
+    """Those (key, id) rows whose bucket still lies in several components, with what picks its next centre."""
+    placed = members.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    crowds = placed.groupBy("key", "component").agg(F.count("*").alias("crowd"))
+    still = crowds.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    placed = placed.join(crowds.join(still, "key"), ["key", "component"])
+    return placed.select("key", "id", "component", "crowd", F.xxhash64("key", "id").alias("turn"))
+
+
+def _linked(signed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(id, component) of all rows of ``signed`` (id, keys) that have a confirmed link.
+
+    First every bucket compares its members with the one that meets most
+    others. Texts in buckets that then still hold several components, such as
+    unlike texts around a common passage, are dealt into finer buckets, two bands to a key,
+    where hardly any but near copies meet. There each round takes a new centre from the
+    component with fewest members in the bucket. A centre is done with its bucket
+    and leaves it. The rounds end when no bucket is open or a round confirms nothing.
+    """
+    keyed = signed.select("id", F.explode("keys").alias("key"))
+    buckets = materialize(keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
+    met = buckets.groupBy("id").agg((-F.sum("n")).alias("turn"))
+    members = buckets.join(met, "id").select("key", "id", F.col("id").alias("component"), F.lit(0).alias("crowd"), "turn")
+    reached = None
+    while True:
+        members = materialize(members)
+        centres = members.groupBy("key").agg(F.min(F.struct("crowd", "turn", "id", "component")).alias("c"))
+        placed = materialize(members.join(centres.select("key", F.col("c.id").alias("a"), F.col("c.component").alias("of")), "key"))
+        pairs = materialize(placed.where("component <> of").select("a", F.col("id").alias("b")).distinct())
+        links = materialize(confirmed(pairs, docs, size, percent))
+        if links.isEmpty() and reached is not None:
+            return reached
+        left = placed.where("id <> a").select("key", "id")
+        if reached is None:
+            reached = components(links)
+            open_ids = _unsettled(left, reached).select("id").distinct()
+            left = signed.join(open_ids, "id", "left_semi").select("id", F.explode(_finer("keys")).alias("key"))
+        else:
+            reached = components(links.unionByName(reached.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+        members = _unsettled(left, reached)
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every distinct id of ``docs``.
 
@@ -127,17 +176,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
     named = docs.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id is not null")
     signed = materialize(signatures(named, size))
     classes = materialize(signed.where("n_shingles > 0").groupBy("n_shingles", "print_a", "print_b").agg(F.min("id").alias("class")))
-    keyed = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi").select("id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = materialize(keyed.join(shared, "key"))
-
-    links = None
-    met = buckets.groupBy("id").agg(F.sum("n").alias("met"))
-    ranked = materialize(buckets.join(met, "id").select("key", "id", F.struct("met", (-F.col("id")).alias("neg")).alias("rank")))
-    centre = ranked.groupBy("key").agg(F.max("rank").alias("centre"))
-    pairs = ranked.join(centre, "key").select((-F.col("centre.neg")).alias("a"), F.col("id").alias("b")).where("a <> b").distinct()
-    links = materialize(confirmed(materialize(pairs), named, size, percent))
-    reached = components(links)
+    distinct = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi").select("id", "keys")
+    reached = _linked(distinct, named, size, percent)
     out = signed.join(classes, ["n_shingles", "print_a", "print_b"], "left").join(reached.withColumnRenamed("id", "class"), "class", "left")
     component = F.coalesce("component", "class", "id")
     return out.select(F.col("id").alias(id), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))

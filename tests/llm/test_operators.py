@@ -213,3 +213,15 @@ def test_words_hash_alike_wherever_they_stand():
     data = np.frombuffer("alpha beta ALPHA".encode(), np.uint8)
     words = texts.hashed_words(data, np.array([0, len(data)]), texts.NOT_SPACE)
     assert words.hash[0] == words.hash[2] != words.hash[1]
+
+
+def test_near_duplicates_are_found_around_a_common_passage(spark):
+    """Unlike texts that share a passage meet in the same buckets; each still finds its own near copy."""
+    common = " ".join(f"c{i}" for i in range(60))
+    rows = []
+    for i in range(40):
+        own = [f"w{i}_{j}" for j in range(40)]
+        rows.append((2 * i, f"{common} {' '.join(own)}"))
+        rows.append((2 * i + 1, f"{common} {' '.join(own[:-3])} x{i}"))
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i - i % 2 for i in range(80)}
