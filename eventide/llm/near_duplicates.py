@@ -122,13 +122,15 @@ def _finer(keys: str) -> Column:
     return F.concat(*[F.zip_with(keys, other, lambda a, b: F.xxhash64(a, b)) for other in turned])
 
 
-def _unsettled(members: DataFrame, reached: DataFrame) -> DataFrame:
-    """Those (key, id) rows whose bucket still lies in several components, with what picks its next centre."""
-    placed = members.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    crowds = placed.groupBy("key", "component").agg(F.count("*").alias("crowd"))
-    still = crowds.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    placed = placed.join(crowds.join(still, "key"), ["key", "component"])
-    return placed.select("key", "id", "component", "crowd", F.xxhash64("key", "id").alias("turn"))
+def _settle(ids: DataFrame, reached: DataFrame) -> DataFrame:
+    """Add to rows with an ``id`` the ``component`` it lies in so far."""
+    return ids.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """Those (key, id, component) rows whose bucket lies in several components."""
+    still = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return members.join(still.select("key"), "key")
 
 
 def _linked(signed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -157,11 +159,15 @@ def _linked(signed: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
         left = placed.where("id <> a").select("key", "id")
         if reached is None:
             reached = components(links)
-            open_ids = _unsettled(left, reached).select("id").distinct()
-            left = signed.join(open_ids, "id", "left_semi").select("id", F.explode(_finer("keys")).alias("key"))
+            open_ids = _unsettled(_settle(left, reached)).select("id").distinct()
+            missed = _settle(signed.join(open_ids, "id", "left_semi"), reached)
+            left = missed.select("id", "component", F.explode(_finer("keys")).alias("key"))
         else:
             reached = components(links.unionByName(reached.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-        members = _unsettled(left, reached)
+            left = _settle(left, reached)
+        left = materialize(_unsettled(left))
+        crowds = left.groupBy("key", "component").agg(F.count("*").alias("crowd"))
+        members = left.join(crowds, ["key", "component"]).withColumn("turn", F.xxhash64("key", "id"))
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
