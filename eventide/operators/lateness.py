@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.datetimes import align_micros, micros
 from eventide.operators.scan import running_aggregate
-from eventide.session import materialize
+from eventide.session import materialize, stored
 
 ON_TIME = "on_time"
 LATE_ALLOWED = "late_allowed"
@@ -116,23 +116,16 @@ def classify_by_window_close(
     )
 
 
-def _lexicographic_min(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    """Per group, the smallest ``order`` tuple, using only hash aggregates.
+def _first_arrivals(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Per group, the smallest ``order`` tuple as the struct ``first_key``.
 
-    ``min`` over a struct is a sort-based aggregate that sorts every row.
-    Here the first order column is reduced with a hash aggregate (a
-    fixed-width minimum per group); the next stage only keeps rows tied on
-    the columns reduced so far, which are few, and so on.
+    ``min`` over a struct is a sort-based aggregate that sorts every row, so
+    the first order column is reduced with a hash aggregate, and only rows tied
+    on it go through the struct minimum.
     """
-    candidates = rows.select(*group, *order)
-    mins = None
-    for i in range(len(order)):
-        # Candidates are tied on order[:i], so the minimum of every part so
-        # far is the tuple minimum of its prefix.
-        mins = candidates.groupBy(*group).agg(*[F.min(c).alias(c) for c in order[: i + 1]])
-        if i < len(order) - 1:
-            candidates = candidates.join(mins, [*group, *order[: i + 1]], "left_semi")
-    return mins
+    least = stored(rows.groupBy(*group).agg(F.min(order[0]).alias(order[0])), "first-arrivals")
+    tied = rows.join(least, [*group, order[0]], "left_semi")
+    return tied.groupBy(*group).agg(F.min(F.struct(*order)).alias("first_key"))
 
 
 def _close_table(
@@ -142,33 +135,28 @@ def _close_table(
 
     ``_first_on_time_close`` ends on-time arrival, ``_first_late_close``
     ends allowed lateness. ``rec`` carries ``_ws`` (window start, us) and
-    the ``order`` columns of the arrival key.
+    the ``order`` columns of the arrival key. The table is stored, so that
+    joining it to the records is planned from its size.
     """
     ts = micros(time_col)
-    # A record closes (for on-time use) every window whose start is at or
-    # below these bounds, once it has arrived.
-    close_on_time = align_micros(ts + F.lit(_MS - delay_us - size_us), size_us)
-    close_late = align_micros(ts + F.lit(_MS - delay_us - lateness_us - size_us), size_us)
-    bounds = F.array(
-        F.struct(F.lit(1).alias("tag"), close_on_time.alias("k")),
-        F.struct(F.lit(2).alias("tag"), close_late.alias("k")),
-    )
-    tagged = rec.select(*order, F.explode(bounds).alias("c")).select("c.tag", "c.k", *order)
-    firsts = _lexicographic_min(tagged, ["tag", "k"], order).select(
-        "tag", "k", F.struct(*[F.col(c) for c in order]).alias("first_key")
-    )
-    windows = rec.select(F.lit(0).alias("tag"), F.col("_ws").alias("k")).distinct()
-    per_k = windows.withColumn("first_key", F.lit(None).cast(firsts.schema["first_key"].dataType)).unionByName(firsts)
+
+    def closes(extra_us: int) -> DataFrame:
+        # A record closes every window whose start is at or below this bound, once it has arrived.
+        bound = align_micros(ts + F.lit(_MS - delay_us - extra_us - size_us), size_us)
+        return _first_arrivals(rec.select(bound.alias("k"), *order), ["k"], order)
+
+    on_time = closes(0).withColumnRenamed("first_key", "_on")
+    late = closes(lateness_us).withColumnRenamed("first_key", "_late") if lateness_us else on_time.select("k", F.col("_on").alias("_late"))
+    windows = rec.select(F.col("_ws").alias("k"), F.lit(True).alias("_window")).distinct()
+    per_k = windows.unionByName(on_time, allowMissingColumns=True).unionByName(late, allowMissingColumns=True)
     # Suffix minimum over window starts, latest first: the earliest arrival
-    # of any record that closes window k. One row per window start and tag,
-    # so the table grows with the time span, not with the data.
+    # of any record that closes window k. A few rows per window start, so the
+    # table grows with the time span, not with the data.
     suffix = Window.orderBy(F.col("k").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_k.select(
-        "tag",
-        "k",
-        F.min(F.when(F.col("tag") == 1, F.col("first_key"))).over(suffix).alias("_first_on_time_close"),
-        F.min(F.when(F.col("tag") == 2, F.col("first_key"))).over(suffix).alias("_first_late_close"),
-    ).where(F.col("tag") == 0).drop("tag")
+    table = per_k.select(
+        "k", "_window", F.min("_on").over(suffix).alias("_first_on_time_close"), F.min("_late").over(suffix).alias("_first_late_close")
+    )
+    return stored(table.where("_window").drop("_window"), "window-closes")
 
 
 def window_close_arrivals(df: DataFrame, order: list[str], time_col: str, size_us: int, delay_us: int) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.datetimes import (
@@ -101,37 +101,28 @@ def feed_field_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def feed_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Producer retries: records with identical partition, key, value and log time.
-
-    Keys and values are compared as bytes, null equal to null. Values can
-    be kilobytes, so the first pass shuffles only a 64-bit fingerprint of
-    key and value with partition, log time and offset, and keeps groups of
-    two or more. Only those candidate records (a few percent) are then
-    shuffled with their bytes and grouped exactly, so a fingerprint
-    collision can never merge different records. A group of copies is a
-    handful of rows, bounded by the retries of one record.
+def retry_duplicates(records: DataFrame) -> DataFrame:
+    """Groups of records with identical partition, key, value and log time.
+
+    Keys and values are compared as bytes, null equal to null and apart from
+    empty. Values can be kilobytes, so only their SHA-256 digests are shuffled.
     """
-    feed = load_feed(spark, base_dir, spread_rows=False)
-    fingerprint = F.xxhash64(
-        F.coalesce(F.col("key"), F.lit(b"")).cast("binary"), F.col("key").isNull(),
-        F.coalesce(F.col("value"), F.lit(b"")).cast("binary"), F.col("value").isNull(),
-    )
-    marked = feed.select("partition", "offset", "log_ts", fingerprint.alias("_fp"))
-    candidates = (
-        marked.groupBy("partition", "log_ts", "_fp")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .drop("_n")
+
+    def digest(name: str) -> Column:
+        return F.unhex(F.sha2(name, 256)).alias(f"{name}_digest")
+
+    groups = records.select("partition", "log_ts", "offset", digest("key"), digest("value")).groupBy(
+        "partition", "log_ts", "key_digest", "value_digest"
     )
-    suspects = marked.join(candidates, ["partition", "log_ts", "_fp"], "left_semi").select("partition", "offset")
-    rows = feed.join(suspects, ["partition", "offset"], "left_semi")
-    groups = rows.groupBy("partition", "key", "value", "log_ts").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("offset").alias("first_offset"),
-        F.sort_array(F.collect_list("offset")).alias("offsets"),
+    copies = groups.agg(F.sort_array(F.collect_list("offset")).alias("offsets")).where(F.size("offsets") >= 2)
+    return copies.select(
+        "partition", F.col("offsets")[0].alias("first_offset"), "log_ts", F.size("offsets").cast("long").alias("copies"), "offsets"
     )
-    return groups.where(F.col("copies") >= 2).select("partition", "first_offset", "log_ts", "copies", "offsets")
+
+
+def feed_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Producer retries in the topic: the same record appended more than once."""
+    return retry_duplicates(load_feed(spark, base_dir, spread_rows=False))
 
 
 def feed_offset_ranges(spark: SparkSession, base_dir: str) -> DataFrame:

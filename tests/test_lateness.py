@@ -137,3 +137,16 @@ def test_topic_records_flagship_and_all_records(spark):
     }
     every = {(r.user_id, r.window_start): r.cnt for r in feed.user_window_counts_of(valid).collect()}
     assert every[("1", "2017-11-26 01:00:00")] == 3
+
+
+def test_classing_moves_no_records(spark):
+    """The table of window closes is small, so the join to it is planned as a broadcast and records stay in place."""
+    default = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        classed = L.classify_by_window_close(_valid(spark), ORDER, "event_ts", MINUTE, L.seconds(10), L.seconds(15))
+        plan = classed.groupBy("class").count()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", default)
+    assert "BroadcastHashJoin" in plan
+    assert plan.count("hashpartitioning(") == plan.count("hashpartitioning(class") == 1
