@@ -12,13 +12,18 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
 from typing import Any, Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+OPEN_STATES = 10_000  # partial states or results that a task holds at a time
+GROUPS_PER_BATCH = 1_000  # co-group results handed back to Spark together
+
 
 # --- one row in, one row out ---------------------------------------------------
 
@@ -103,52 +108,56 @@ def aggregate_windows(
     """Aggregate each key and tumbling window with a user accumulator.
 
     Each task folds its rows into one accumulator per key and window
-    (``create`` and ``add``); the partial states, one per task, are shuffled
-    and merged per key and window (``merge``), then turned into output
-    (``result``). A hot key costs one partial state per task, never its rows.
-    Output columns: the keys, ``window_start``, ``window_end`` and the fields
-    of ``result_schema``.
+    (``create`` and ``add``) and passes the partial states on whenever it
+    holds ``OPEN_STATES`` of them. They are shuffled, sorted by key and
+    window, merged one group at a time (``merge``) and turned into output
+    (``result``). A hot key costs a few partial states per task, never its
+    rows. Null keys form one group. Records reach the accumulator as dicts of
+    plain Python values, null as None. Output columns: the keys,
+    ``window_start``, ``window_end`` and the fields of ``result_schema``.
     """
     windowed = df.withColumn("_w", F.window(time_col, size)).select(
         *keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *[c for c in df.columns if c not in keys]
     )
     group = [*keys, "window_start", "window_end"]
-    partial_schema = T.StructType(
-        [windowed.schema[c] for c in group] + [T.StructField("_state", T.BinaryType(), False)]
-    )
+    group_fields = [windowed.schema[c] for c in group]
+    partial_schema = T.StructType([*group_fields, T.StructField("_state", T.BinaryType(), False)])
+    out_schema = T.StructType(group_fields + list(T._parse_datatype_string(result_schema).fields))
+    partial_arrow, out_arrow = (df.sparkSession.createDataFrame([], schema).toArrow().schema for schema in (partial_schema, out_schema))
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states: dict[tuple, Any] = {}
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                k = tuple(rec[c] for c in group)
-                acc = states.get(k)
-                states[k] = accumulator.add(accumulator.create() if acc is None else acc, rec)
-        if states:
-            rows = [(*k, pickle.dumps(v)) for k, v in states.items()]
-            yield pd.DataFrame(rows, columns=[*group, "_state"])
-
-    partials = windowed.mapInPandas(fold, partial_schema)
-    out_schema = T.StructType(
-        [windowed.schema[c] for c in group] + list(T._parse_datatype_string(result_schema).fields)
-    )
-    out_names = [f.name for f in out_schema.fields]
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merged: dict[tuple, Any] = {}
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
+        def partials() -> pa.RecordBatch:
+            rows = [{**dict(zip(group, k)), "_state": pickle.dumps(v)} for k, v in states.items()]
+            return pa.RecordBatch.from_pylist(rows, partial_arrow)
+
+        for batch in batches:
+            for rec in batch.to_pylist():
                 k = tuple(rec[c] for c in group)
-                state = pickle.loads(rec["_state"])
-                merged[k] = accumulator.merge(merged[k], state) if k in merged else accumulator.merge(accumulator.create(), state)
-        if merged:
-            rows = [{**dict(zip(group, k)), **accumulator.result(v)} for k, v in merged.items()]
-            yield pd.DataFrame(rows, columns=out_names)
-
-    # All partial states of one key and window meet in one partition; one
-    # Python call per partition merges them, however many groups it holds.
+                states[k] = accumulator.add(states[k] if k in states else accumulator.create(), rec)
+            if len(states) >= OPEN_STATES:
+                yield partials()
+                states.clear()
+        yield partials()
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (rec for batch in batches for rec in batch.to_pylist())
+
+        def results() -> Iterator[dict]:
+            for k, partials in groupby(records, key=lambda rec: tuple(rec[c] for c in group)):
+                acc = accumulator.create()
+                for rec in partials:
+                    acc = accumulator.merge(acc, pickle.loads(rec["_state"]))
+                yield {**dict(zip(group, k)), **accumulator.result(acc)}
+
+        done = results()
+        while rows := list(islice(done, OPEN_STATES)):
+            yield pa.RecordBatch.from_pylist(rows, out_arrow)
+
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return partials.repartition(n, *group).mapInPandas(finish, out_schema)
+    partials = windowed.mapInArrow(fold, partial_schema)
+    return partials.repartition(n, *group).sortWithinPartitions(*group).mapInArrow(finish, out_schema)
 
 
 # --- functions of a key and window -------------------------------------------------
@@ -193,6 +202,21 @@ def apply_to_window_rows(
 # --- co-group -----------------------------------------------------------------------
 
 
+def _sorted_groups(batches: Iterator[pd.DataFrame], group: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of one group after the other, from batches sorted by ``group``."""
+    held, current = [], None
+    for pdf in batches:
+        for key, rows in pdf.groupby(group, dropna=False, sort=False):
+            key = tuple(None if pd.isna(k) else k for k in key)
+            if held and key != current:
+                yield pd.concat(held)
+                held = []
+            current = key
+            held.append(rows)
+    if held:
+        yield pd.concat(held)
+
+
 def cogroup_apply(
     left: DataFrame,
     right: DataFrame,
@@ -205,10 +229,10 @@ def cogroup_apply(
     """Apply ``fn(left_rows, right_rows)`` to both sides of every key and window.
 
     Both sides are tagged and unioned, hash-partitioned once by key and
-    window, and each partition is handed to Python in one call that splits
-    it into groups, so per-group overhead stays in pandas. Either side's
-    frame may be empty; both carry ``window_start`` and ``window_end``. A
-    group is held by one task, so keys must have bounded rows per window.
+    window and sorted by them, and each partition is handed to Python in one
+    call that takes one group after the other. Either side's frame may be
+    empty; both carry ``window_start`` and ``window_end``. Null keys form one
+    group. A group is held by one task, so keys must have bounded rows per window.
     Tables only: on streams use ``eventide.operators.cogroup.window_cogroup``,
     which keeps its groups in Spark's state store across micro-batches.
     """
@@ -238,23 +262,19 @@ def cogroup_apply(
     )
     out_names = _names(schema)
 
+    def apply(g: pd.DataFrame) -> pd.DataFrame:
+        lg, rg = g[g["_side"] == 0], g[g["_side"] == 1]
+        lf = lg[group + [f"_l_{c}" for c in l_cols]].rename(columns={f"_l_{c}": c for c in l_cols})
+        rf = rg[group + [f"_r_{c}" for c in r_cols]].rename(columns={f"_r_{c}": c for c in r_cols})
+        return fn(lf.reset_index(drop=True), rf.reset_index(drop=True))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        outs = []
-        for _, g in pdf.groupby(group, dropna=False, sort=False):
-            lg = g[g["_side"] == 0]
-            rg = g[g["_side"] == 1]
-            lf = lg[group + [f"_l_{c}" for c in l_cols]].rename(columns={f"_l_{c}": c for c in l_cols})
-            rf = rg[group + [f"_r_{c}" for c in r_cols]].rename(columns={f"_r_{c}": c for c in r_cols})
-            outs.append(fn(lf.reset_index(drop=True), rf.reset_index(drop=True)))
-        if outs:
-            yield pd.concat(outs, ignore_index=True)[out_names]
+        outs = (apply(g) for g in _sorted_groups(batches, group))
+        while some := list(islice(outs, GROUPS_PER_BATCH)):
+            yield pd.concat(some, ignore_index=True)[out_names]
 
     n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tagged.repartition(n, *group).mapInPandas(run, schema)
+    return tagged.repartition(n, *group).sortWithinPartitions(*group).mapInPandas(run, schema)
 
 
 # --- sinks ---------------------------------------------------------------------------

@@ -9,11 +9,11 @@ hooks are checked.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from decimal import Decimal
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -193,38 +193,37 @@ def udf_cogroup(spark: SparkSession, base_dir: str) -> DataFrame:
 class JsonLinesSink:
     """User sink: each partition of each epoch becomes one JSON-lines file in ``folder``.
 
-    A file is first written under a temporary name and renamed on a clean
-    close, so a retried task replaces, never duplicates, its output.
+    ``folder`` is a path or URI that every worker reaches, such as ``hdfs:`` or
+    ``s3:``. A file is first written under a temporary name and renamed on a
+    clean close, so a retried task replaces, never duplicates, its output.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self.final = os.path.join(self.folder, f"part-{epoch_id:06d}-{partition_id:06d}.jsonl")
-        self.tmp = f"{self.final}.{uuid.uuid4().hex}.tmp"
-        self.handle = open(self.tmp, "w", encoding="utf-8")
+        self.files, folder = FileSystem.from_uri(self.folder)
+        self.files.create_dir(folder, recursive=True)
+        self.final = f"{folder}/part-{epoch_id:06d}-{partition_id:06d}.jsonl"
+        # Readers skip names that start with an underscore.
+        self.unfinished = f"{folder}/_{uuid.uuid4().hex}.tmp"
+        self.out = self.files.open_output_stream(self.unfinished)
         return True
 
     def process(self, row) -> None:
         record = {k: float(v) if isinstance(v, Decimal) else v for k, v in row.asDict().items()}
-        self.handle.write(json.dumps(record, default=str, ensure_ascii=False) + "\n")
+        self.out.write((json.dumps(record, default=str, ensure_ascii=False) + "\n").encode())
 
     def close(self, error: BaseException | None) -> None:
-        self.handle.close()
+        self.out.close()
         if error is None:
-            os.replace(self.tmp, self.final)
+            self.files.move(self.unfinished, self.final)
         else:
-            os.remove(self.tmp)
+            self.files.delete_file(self.unfinished)
 
 
 def udf_sink(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Card payments written through a user sink, then read back from what it wrote.
-
-    The example sink writes local files, which suits one machine; on a
-    cluster the sink would write to shared storage or a service.
-    """
+    """Card payments written through a user sink into a shared folder, then read back from what it wrote."""
     folder = folder or new_work_dir(spark, "user-sink")
     rows = payments.load_payments(spark, base_dir).select(*payments.PAY_CARD_COLUMNS)
     schema = rows.schema

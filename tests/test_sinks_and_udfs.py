@@ -99,3 +99,39 @@ def test_partition_sink_sees_every_row_once(spark, work_dir):
         with open(os.path.join(work_dir, name)) as fh:
             seen += [int(x) for x in fh.read().split()]
     assert sorted(seen) == list(range(100))
+
+
+def test_accumulator_takes_null_numbers_as_one_group(spark):
+    t0 = dt.datetime(2020, 3, 2, 15)
+    big = 2**53 + 1  # not a whole double
+    rows = [(None, t0)] * 5 + [(big, t0)] * 2 + [(big - 1, t0)]
+    df = spark.createDataFrame(rows, "user long, at timestamp").repartition(3)
+    counted = udfs.aggregate_windows(df, ["user"], "at", "1 minute", custom.CountAccumulator(), "cnt long")
+    assert {r.user: r.cnt for r in counted.collect()} == {None: 5, big: 2, big - 1: 1}
+    assert counted.count() == 3
+
+
+def test_accumulator_passes_states_on_when_it_holds_many(spark):
+    n = 25_000
+    df = spark.range(3 * n, numPartitions=2).select((F.col("id") % n).alias("user"), F.lit(dt.datetime(2020, 3, 2)).alias("at"))
+    counted = udfs.aggregate_windows(df, ["user"], "at", "1 minute", custom.CountAccumulator(), "cnt long")
+    assert [tuple(r) for r in counted.groupBy("cnt").count().collect()] == [(3, n)]
+
+
+def test_cogroup_function_sees_each_group_once(spark):
+    """Groups longer than an Arrow batch, many groups in a partition, and rows without a key."""
+    t0 = dt.datetime(2020, 3, 2)
+    key = F.when(F.col("id") < 12_000, F.lit(None)).otherwise(F.col("id") % 1_500).cast("long")
+    left = spark.range(15_000).select(key.alias("k"), F.lit(t0).alias("at"), F.lit("x").alias("a"))
+    right = spark.createDataFrame([(None, t0, 1), (7, t0, 2), (9_999, t0, 3)], "k long, at timestamp, b int")
+
+    def sizes(lf, rf):
+        import pandas as pd
+
+        head = lf if len(lf) else rf
+        return pd.DataFrame({"k": [head["k"].iloc[0]], "n_left": [len(lf)], "n_right": [len(rf)]})
+
+    got = udfs.cogroup_apply(left, right, "k", "at", "1 minute", sizes, "k double, n_left int, n_right int").collect()
+    counts = {None if r.k is None or r.k != r.k else int(r.k): (r.n_left, r.n_right) for r in got}
+    assert len(got) == 1_502
+    assert (counts[None], counts[7], counts[8], counts[9_999]) == ((12_000, 1), (2, 1), (2, 0), (0, 1))
