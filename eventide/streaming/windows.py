@@ -10,9 +10,11 @@ follow arrival order, as they do for files landing in arrival order.
 
 State (the carried maximum and the open windows) is written per batch id
 under the job's output folder (see ``state.py``), so a restart from Spark's
-checkpoint resumes exactly: a replayed batch reads the same state and
-overwrites its own outputs. ``finish`` closes all windows once the input is
-known to be complete, as the end of a bounded input does.
+checkpoint resumes exactly: a replayed batch reads the same state and writes
+a new attempt, of which readers take one. ``finish`` writes the windows that are
+still open, as the end of a bounded input does, beside the batches' own output
+and without touching the state. A job that gets more input later goes on counting
+them, and readers take each window's latest count.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from eventide.operators import lateness as L
 from eventide.operators.parsing import distinct_lines, errors_only, parse_behavior_lines, parse_topic_records, valid_only
 from eventide.operators.scan import running_aggregate
 from eventide.operators.windows import tuple_text
-from eventide.sinks.tables import merge_latest, read_latest
+from eventide.session import materialize
 from eventide.streaming import state
 from eventide.streaming.lines import await_query
 
@@ -43,8 +45,11 @@ def classify_with_carry(
     lateness_us: int,
     carry_max_us: int | None,
 ) -> DataFrame:
-    """Class records of one micro-batch, given the highest event time of earlier batches."""
-    classed = L.classify_by_window_close(valid, order, time_col, size_us, delay_us, lateness_us)
+    """Class records of one micro-batch, given the highest event time of earlier batches.
+
+    ``valid`` is read several times, so it should come from a checkpoint.
+    """
+    classed = L.classify_by_window_close(valid, order, time_col, size_us, delay_us, lateness_us, checkpoint_input=False)
     if carry_max_us is None:
         return classed
     wm = F.lit(carry_max_us - delay_us)
@@ -81,6 +86,19 @@ class _Job:
         state.write_batch(open_wins, self.path("state/windows"), batch_id)
         state.write_batch(spark.createDataFrame([(max_us,)], _META_SCHEMA), self.path("state/meta"), batch_id)
 
+    def last_windows(self, spark: SparkSession):
+        """The last batch's id and the windows open after it; (None, None) before the first batch."""
+        batches = state.committed_batches(spark, self.path("state/meta"))
+        if not batches:
+            return None, None
+        last = max(batches)
+        return last, self.carried(spark, last + 1)[1]
+
+    def latest_counts(self, spark: SparkSession, schema: str, name: str) -> DataFrame:
+        """Each window's latest count over all batches and ``finish``. Counts only grow, so it is the greatest."""
+        written = state.read_all(spark, self.path(name), schema).unionByName(state.read_all(spark, self.path(f"finish/{name}"), schema))
+        return written.groupBy(*[c for c in written.columns if c != "cnt"]).agg(F.max("cnt").alias("cnt"))
+
     def closed(self, max_us, extra_us: int = 0):
         if max_us is None:
             return F.lit(False)
@@ -113,7 +131,7 @@ class UserWindowJob(_Job):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_topic_records(batch)
+        parsed = materialize(parse_topic_records(batch))
         state.write_batch(
             errors_only(parsed).select("partition", "offset", "log_ts", "value", "error"),
             self.path("quarantine"),
@@ -137,52 +155,50 @@ class UserWindowJob(_Job):
             .groupBy("user_id", "window_start", "window_end")
             .agg(F.sum("cnt").cast("long").alias("cnt"))
         )
-        # The classified rows are checkpointed; the batch is not parsed again.
-        batch_max = classed.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+        batch_max = valid.agg(F.max(F.unix_micros("event_ts"))).first()[0]
         new_max = batch_max if max_us is None else (max_us if batch_max is None else max(max_us, batch_max))
         done = self.closed(new_max)
         self._emit(merged.where(done), batch_id)
         self.save_state(spark, batch_id, new_max, merged.where(~done))
 
-    def _emit(self, windows: DataFrame, batch_id: int) -> None:
+    def _emit(self, windows: DataFrame, batch_id: int, under: str = "") -> None:
         text = windows.select(
             "user_id",
             F.date_format("window_start", "yyyy-MM-dd HH:mm:ss").alias("window_start"),
             F.date_format("window_end", "yyyy-MM-dd HH:mm:ss").alias("window_end"),
             "cnt",
         )
-        state.write_batch(text, self.path("windows"), batch_id)
+        state.write_batch(text, self.path(f"{under}windows"), batch_id)
         text.select(tuple_text("user_id", "window_start", "window_end", "cnt").alias("value")).write.mode(
             "errorifexists"
-        ).text(state.new_attempt_path(self.path("lines"), batch_id))
+        ).text(state.new_attempt_path(self.path(f"{under}lines"), batch_id))
 
     def finish(self, spark: SparkSession) -> None:
-        """End of input: write every window still open."""
-        batches = state.committed_batches(spark, self.path("state/windows"))
-        if not batches:
-            return
-        last = max(batches)
-        open_wins = spark.read.schema(self.window_schema).parquet(batches[last])
-        self._emit(open_wins, last + 1)
-        self.save_state(spark, last + 1, None, spark.createDataFrame([], self.window_schema))
+        """End of input: write every window still open under ``finish``."""
+        last, open_wins = self.last_windows(spark)
+        if open_wins is not None:
+            self._emit(open_wins, last, "finish/")
 
     def results(self, spark: SparkSession) -> DataFrame:
-        schema = "user_id string, window_start string, window_end string, cnt long"
-        return state.read_all(spark, self.path("windows"), schema)
+        """The latest count of every window written so far."""
+        return self.latest_counts(spark, "user_id string, window_start string, window_end string, cnt long", "windows")
 
 
 # --- per-name windows from captured lines, with allowed lateness ------------------------
 
 
 class NameWindowJob(_Job):
-    """Behaviour lines to per-name counts under allowed lateness, upserted into a target table.
+    """Behaviour lines to per-name counts under allowed lateness.
 
-    A window is merged into the target when it first fires (the watermark
-    passes its end) and again in every batch that brings it allowed late
-    lines; the target always holds the latest count of each window.
+    A window's count is written when it first fires (the watermark passes its
+    end) and again in every batch that brings it allowed late lines; each batch
+    writes only those windows, and ``results`` reads the latest count of each.
+    Copies of a line count once, also when they come in different batches: the
+    lines of windows that can still change are kept as state.
     """
 
     ORDER = ["arrival_ts", "line_id"]
+    LINES = "arrival_ts timestamp, line_id long, window_end timestamp"
 
     def __init__(
         self,
@@ -202,13 +218,9 @@ class NameWindowJob(_Job):
         )
         super().__init__(out_dir, size_us, delay_us, lateness_us, schema)
 
-    @property
-    def target(self) -> str:
-        return self.path("target")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_behavior_lines(distinct_lines(batch))
+        parsed = materialize(parse_behavior_lines(distinct_lines(batch)))
         state.write_batch(
             errors_only(parsed).select("line_id", "arrival_ts", "line", "error"), self.path("quarantine"), batch_id
         )
@@ -217,9 +229,12 @@ class NameWindowJob(_Job):
         classed = classify_with_carry(
             valid, self.ORDER, "event_ts", self.size_us, self.delay_us, self.lateness_us, max_us
         )
+        # A copy of a line whose window is done is dropped as late, so only open windows need their lines.
+        seen_before = state.latest_before(spark, self.path("state/lines"), batch_id)
+        seen = spark.read.schema(self.LINES).parquet(seen_before) if seen_before else spark.createDataFrame([], self.LINES)
+        counts = materialize(classed.where(F.col("class") != L.DROPPED).join(seen, self.ORDER, "left_anti"))
         counted = (
-            classed.where(F.col("class") != L.DROPPED)
-            .groupBy("name", "window_start", "window_end")
+            counts.groupBy("name", "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("cnt"), F.max(F.col("class") == L.LATE_ALLOWED).alias("has_late"))
         )
         prev = open_wins.select("name", "window_start", "window_end", "cnt", "fired", F.lit(False).alias("has_late"))
@@ -232,30 +247,30 @@ class NameWindowJob(_Job):
                 F.max("has_late").alias("has_late"),
             )
         )
-        batch_max = classed.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+        batch_max = valid.agg(F.max(F.unix_micros("event_ts"))).first()[0]
         new_max = batch_max if max_us is None else (max_us if batch_max is None else max(max_us, batch_max))
         passed = self.closed(new_max)
         fires = (passed & ~F.col("fired_before")) | F.col("has_late")
         merged = merged.withColumn("_fires", fires).withColumn("fired", F.col("fired_before") | passed)
-        updates = merged.where("_fires").select("window_start", "window_end", "name", "cnt")
-        merge_latest(updates, self.target, ["name", "window_start"], "cnt")
+        state.write_batch(merged.where("_fires").select("window_start", "window_end", "name", "cnt"), self.path("counts"), batch_id)
         # A window past its allowed lateness can change no more; keep the rest.
         finished = self.closed(new_max, self.lateness_us)
+        lines = seen.unionByName(counts.select(*seen.columns)).where(~finished)
+        state.write_batch(lines, self.path("state/lines"), batch_id)
         self.save_state(
             spark, batch_id, new_max, merged.where(~finished).select("name", "window_start", "window_end", "cnt", "fired")
         )
 
     def finish(self, spark: SparkSession) -> None:
-        """End of input: fire every window that has not fired yet."""
-        batches = state.committed_batches(spark, self.path("state/windows"))
-        if not batches:
-            return
-        wins = spark.read.schema(self.window_schema).parquet(batches[max(batches)])
-        pending = wins.where(~F.col("fired")).select("window_start", "window_end", "name", "cnt")
-        merge_latest(pending, self.target, ["name", "window_start"], "cnt")
+        """End of input: write every window that has not fired yet under ``finish``."""
+        last, open_wins = self.last_windows(spark)
+        if open_wins is not None:
+            pending = open_wins.where(~F.col("fired")).select("window_start", "window_end", "name", "cnt")
+            state.write_batch(pending, self.path("finish/counts"), last)
 
     def results(self, spark: SparkSession) -> DataFrame:
-        return read_latest(spark, self.target).select("window_start", "window_end", "name", "cnt")
+        """The latest count of every window that has fired."""
+        return self.latest_counts(spark, "window_start timestamp, window_end timestamp, name string, cnt long", "counts")
 
 
 # --- clamped event time: the highest event time seen so far ----------------------

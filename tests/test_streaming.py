@@ -9,7 +9,7 @@ import os
 from eventide.operators import lateness as L
 from eventide.operators.parsing import parse_behavior_lines, valid_only
 from eventide.streaming.lines import run_to_parquet, stream_lines, stream_table
-from eventide.streaming.windows import NameWindowJob, run_batches
+from eventide.streaming.windows import NameWindowJob, UserWindowJob, run_batches
 from fixtures import EXPECTED_WINDOWS, at, behavior_lines
 
 
@@ -82,3 +82,35 @@ def test_clamped_time_stream_equals_batch(spark, work_dir):
         ev = dt.datetime.strptime(r.line[-21:-2], "%Y-%m-%d %H:%M:%S")
         running = ev if running is None else max(running, ev)
         assert got[r.line_id] == (running, running > ev)
+
+
+def test_copy_in_a_later_batch_counts_once(spark, work_dir):
+    lines = behavior_lines(spark)
+    ordered = sorted(lines.collect(), key=lambda r: (r.arrival_ts, r.line_id))
+    job = NameWindowJob(os.path.join(work_dir, "out"))
+    for i, rows in enumerate([ordered[:4], ordered[2:8], ordered[6:]]):
+        job(spark.createDataFrame(rows, lines.schema), i)
+    job.finish(spark)
+    got = {(r.window_start, r.name): r.cnt for r in job.results(spark).collect()}
+    assert got == {(at(w), name): v[2] for (w, name), v in EXPECTED_WINDOWS.items()}
+
+
+def test_user_windows_go_on_after_finish(spark, work_dir):
+    """More input after the end of input: open windows keep their counts, and late records stay late."""
+    schema = "partition int, offset long, log_ts timestamp, value binary"
+
+    def topic(*events):
+        rows = [(0, offset, at("16:00") + dt.timedelta(seconds=offset), f'{{"user_id":"{user}","ts":"2020-03-02T{ts}Z"}}'.encode()) for offset, user, ts in events]
+        return spark.createDataFrame(rows, schema)
+
+    job = UserWindowJob(os.path.join(work_dir, "out"))
+    job(topic((1, "u1", "15:00:00"), (2, "u1", "15:31:00"), (3, "u2", "15:32:00")), 0)
+    job.finish(spark)
+
+    def counts():
+        return {(r.user_id, r.window_start[11:16]): r.cnt for r in job.results(spark).collect()}
+
+    assert counts() == {("u1", "15:00"): 1, ("u1", "15:30"): 1, ("u2", "15:30"): 1}
+    job(topic((4, "u1", "15:33:00"), (5, "u1", "15:10:00"), (6, "u2", "16:05:00")), 1)
+    job.finish(spark)
+    assert counts() == {("u1", "15:00"): 1, ("u1", "15:30"): 2, ("u2", "15:30"): 1, ("u2", "16:00"): 1}
