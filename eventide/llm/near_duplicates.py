@@ -145,7 +145,9 @@ def _linked(signed: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     """
     keyed = signed.select("id", F.explode("keys").alias("key"))
     buckets = materialize(keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
-    met = buckets.groupBy("id").agg((-F.sum("n")).alias("turn"))
+    met = materialize(buckets.groupBy("id").agg((-F.sum("n")).alias("turn")))
+    # Most texts meet no other; the rounds shuffle only those that do.
+    docs = materialize(docs.join(met, "id", "left_semi"))
     members = buckets.join(met, "id").select("key", "id", F.col("id").alias("component"), F.lit(0).alias("crowd"), "turn")
     reached = None
     while True:
