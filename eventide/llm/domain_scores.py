@@ -4,111 +4,133 @@ Both models are word bigram models of the same order, smoothing and shared
 vocabulary; they differ only in what they were counted on. A document's score
 is its mean loss per word under the target model less that under the background
 model: the lower, the more the document reads like the target.
+
+Every distinct word and pair has its own count, so the models grow with the
+text and no task holds them whole. Documents lie in blocks. A block sends the
+counts of its words and pairs to the ranges of their hashes, where the counts of
+all blocks are added up, and gets back the sums for just the words and pairs it has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import texts
 from eventide.sources.tables import table_path
 
-# The vocabulary is a fixed number of word classes and the pair table a fixed number of cells,
-# both by hash, so the models keep their size (about 9 MB) however much text is counted.
-WORD_CLASSES = 1 << 16
-PAIR_CELLS = 1 << 20
 SMOOTHING = 50.0  # unseen words weigh as much as this many counted ones
+BLOCK_WORDS = 2_000_000  # words in a block of documents, about
+RANGE_WORDS = 500_000  # words whose counts meet in a range of hashes, at most about
+LEAST = 64  # blocks and ranges of a small table, so that all cores have work
+_ALL = np.uint64(0)  # the key under which all words are counted
+
+
+def _tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each word, hash of the pair it ends (``_ALL`` for the first word of a text), and word offsets of the rows."""
+    words = texts.hashed_words(*texts.buffers(column), texts.ALPHANUMERIC)
+    pairs = np.full(len(words.hash), _ALL)
+    pairs[1:] = texts.ngram_hashes(words.hash, 2)
+    pairs[words.rows[:-1][words.rows[:-1] < len(pairs)]] = _ALL
+    return words.hash, pairs, words.rows
+
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), pa.array(values))
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word class, cell of (word before, word), and word offsets of the rows; class 0 stands before a text."""
-    words = texts.hashed_words(data, offsets, texts.ALPHANUMERIC)
-    classes = (words.hash % np.uint64(WORD_CLASSES - 1)).astype(np.int64) + 1
-    before = np.zeros_like(classes)
-    before[1:] = classes[:-1]
-    before[words.rows[:-1][words.rows[:-1] < len(classes)]] = 0
-    pairs = texts.mix(before.astype(np.uint64) * np.uint64(WORD_CLASSES) + classes.astype(np.uint64)) % np.uint64(PAIR_CELLS)
-    return classes, pairs.astype(np.int64), words.rows
-
-
-@dataclass
-class BigramModel:
-    """Counts of word classes and pairs; losses are in nats."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-
-    def losses(self, classes: np.ndarray, pairs: np.ndarray, before: np.ndarray) -> np.ndarray:
-        alone = (self.words[classes] + 1) / (self.words.sum() + WORD_CLASSES)
-        seen = np.where(before > 0, self.words[before], 0)
-        together = np.minimum(self.pairs[pairs], seen)
-        return -np.log((together + SMOOTHING * alone) / (seen + SMOOTHING))
-
-
-def counted(docs: DataFrame, target: Column, text: str = "text") -> tuple[BigramModel, BigramModel]:
-    """Target and background models; all rows count for the background, those where ``target`` holds for both."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, WORD_CLASSES + PAIR_CELLS), np.int64)
-        for rows, data, offsets in texts.blocks(batches, "text"):
-            classes, pairs, at = _tokens(data, offsets)
-            chosen = np.repeat(rows.column("target").to_numpy(zero_copy_only=False), np.diff(at))
-            for k, pick in enumerate((chosen, slice(None))):
-                totals[k, :WORD_CLASSES] += np.bincount(classes[pick], minlength=WORD_CLASSES)
-                totals[k, WORD_CLASSES:] += np.bincount(pairs[pick], minlength=PAIR_CELLS)
-        cells = np.flatnonzero(totals[1])
-        for i in range(0, len(cells), 100_000):
-            part = cells[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(totals[0, part]), pa.array(totals[1, part])], ["cell", "target", "background"])
-
-    flagged = docs.select(F.col(text).alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
-    sums = flagged.mapInArrow(count, "cell int, target long, background long").groupBy("cell").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-    # At most one row for each class and cell of the fixed tables.
-    table, totals = sums.toArrow(), np.zeros((2, WORD_CLASSES + PAIR_CELLS), np.float32)
-    for k, name in enumerate(("target", "background")):
-        totals[k, table.column("cell").to_numpy()] = table.column(name).to_numpy()
-    return tuple(BigramModel(t[:WORD_CLASSES], t[WORD_CLASSES:]) for t in totals)
-
-
-def domain_scores(docs: DataFrame, target: BigramModel, background: BigramModel, text: str = "text") -> DataFrame:
+def _vocabulary(docs: DataFrame) -> tuple[int, int]:
+    """Number of words, and of distinct words, in (text) rows."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in texts.blocks(batches, "text", 4 * texts.BLOCK_BYTES):
+            found, n = np.unique(texts.hashed_words(data, offsets, texts.ALPHANUMERIC).hash, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
+
+    found = docs.mapInArrow(find, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    total, distinct = found.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    return total, distinct
+
+
+def domain_scores(docs: DataFrame, marks: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``n_words``, ``target_loss``, ``background_loss`` and ``score`` (their difference) to every row.
 
+    ``marks`` has columns ``id`` and ``target``, one row an id. Rows marked true are counted for
+    both models, those marked null for neither, and all others for the background.
     Losses are means per word. Null texts and texts without words have losses
     and a score of 0. Repeated rows score alike; an empty table gives no rows.
     Existing columns with the added names are replaced.
     """
     names = ["n_words", "target_loss", "background_loss", "score"]
     rest = docs.drop(*names)
-    models = docs.sparkSession.sparkContext.broadcast((target, background))
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in texts.blocks(batches, text):
-            classes, pairs, at = _tokens(data, offsets)
-            before = np.zeros_like(classes)
-            before[1:] = classes[:-1]
-            before[at[:-1][at[:-1] < len(classes)]] = 0
-            n = np.diff(at)
-            means = []
-            for model in models.value:
-                sums = np.concatenate([[0.0], np.cumsum(model.losses(classes, pairs, before), dtype=np.float64)])
-                means.append((sums[at[1:]] - sums[at[:-1]]) / np.maximum(n, 1))
-            for name, values in zip(names, (n.astype(np.int64), *means, means[0] - means[1]), strict=True):
-                rows = rows.append_column(name, pa.array(values))
-            yield rows
-
+    kept = rest.columns
+    total, distinct = _vocabulary(docs.select(F.col(text).alias("text")))
+    n_blocks, n_ranges = LEAST + total // BLOCK_WORDS, LEAST + total // RANGE_WORDS
+    # Rows without an id are dealt out by their text.
+    key = F.coalesce(F.col(id).cast("long"), F.xxhash64(text))
+    placed = rest.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")).repartition("_block")
+    marked = marks.where(F.col("id").isNotNull() & F.coalesce("target", F.lit(True))).select(F.col("id").cast("long").alias("id"), "target")
+    marked = marked.withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
+
+    def count(rows: pa.Table, marks: pa.Table) -> pa.Table:
+        words, pairs, at = _tokens(rows.column(text))
+        ids = rows.column(id).cast(pa.int64())
+        known, ids = ids.is_valid().to_numpy(), ids.fill_null(0).to_numpy()
+        listed, wanted = marks.column("id").to_numpy(), marks.column("target").is_valid().to_numpy()
+        target = known & np.isin(ids, listed[wanted])
+        background = ~(known & np.isin(ids, listed[~wanted]))
+        keys, place = np.unique(np.concatenate([[_ALL], words, pairs]), return_inverse=True)
+        counts = []
+        for chosen in (target, background):
+            each = np.repeat(chosen, np.diff(at))
+            n = np.bincount(place[1:], np.concatenate([each, each]), len(keys)).astype(np.int64)
+            n[0] = each.sum()
+            counts.append(n)
+        ranges = ((keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int32)
+        heads = np.flatnonzero(np.diff(ranges, prepend=-1))
+        lengths = np.diff(np.append(heads, len(keys)))
+        block = np.full(len(heads), rows.column("_block")[0].as_py() if rows.num_rows else -1, np.int32)
+        columns = [pa.array(ranges[heads]), pa.array(block), *(_lists(x, lengths) for x in (keys.view(np.int64), *counts))]
+        return pa.table(columns, ["range", "_block", "keys", "target", "background"]).slice(0, len(heads) if rows.num_rows else 0)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        keys = rows.column("keys").combine_chunks()
+        lengths = keys.value_lengths().to_numpy()
+        found, place = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+        sums = [np.bincount(place, rows.column(c).combine_chunks().flatten().to_numpy(), len(found)).astype(np.int64) for c in ("target", "background")]
+        return pa.table([rows.column("range"), rows.column("_block"), *(_lists(s[place], lengths) for s in sums)], ["range", "_block", "target", "background"])
+
+    def judge(rows: pa.Table, sums: pa.Table) -> pa.Table:
+        words, pairs, at = _tokens(rows.column(text))
+        place = np.unique(np.concatenate([[_ALL], words, pairs]), return_inverse=True)[1][1:]
+        word, pair = place[: len(words)], place[len(words) :]
+        first, n, means = pairs == _ALL, np.diff(at), []
+        sums = sums.sort_by("range")
+        for name in ("target", "background"):
+            counts = sums.column(name).combine_chunks().flatten().to_numpy()
+            alone = (counts[word] + 1) / (counts[0] + distinct + 1)
+            seen = np.where(first, 0, np.roll(counts[word], 1))
+            together = np.where(first, 0, counts[pair])
+            losses = np.append(0.0, np.cumsum(-np.log((together + SMOOTHING * alone) / (seen + SMOOTHING))))
+            means.append((losses[at[1:]] - losses[at[:-1]]) / np.maximum(n, 1))
+        rows = rows.select(kept)
+        for name, values in zip(names, (n.astype(np.int64), *means, means[0] - means[1]), strict=True):
+            rows = rows.append_column(name, pa.array(values))
+        return rows
+
+    lists = "target array<long>, background array<long>"
+    asked = placed.groupBy("_block").cogroup(marked.groupBy("_block")).applyInArrow(count, f"range int, _block int, keys array<long>, {lists}")
+    told = asked.groupBy("range").applyInArrow(add_up, f"range int, _block int, {lists}")
     schema = rest.withColumns({"n_words": F.lit(0).cast("long")} | {name: F.lit(0.0) for name in names[1:]}).schema
-    return rest.mapInArrow(judge, schema)
+    return placed.groupBy("_block").cogroup(told.groupBy("_block")).applyInArrow(judge, schema)
 
 
 def document_domain_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's likeness to the documents labelled as good, against all documents."""
     docs = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "text")
-    good = spark.read.parquet(table_path(base_dir, "labels")).where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
-    target, background = counted(docs.join(good, "doc_id", "left"), F.col("good"))
-    return domain_scores(docs, target, background).drop("text")
+    good = spark.read.parquet(table_path(base_dir, "labels")).where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("id"), F.lit(True).alias("target")).distinct()
+    return domain_scores(docs, good).drop("text")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm import texts
 from eventide.llm.decontamination import find_passages, remove_passages
-from eventide.llm.domain_scores import counted, domain_scores
+from eventide.llm.domain_scores import domain_scores
 from eventide.llm.near_duplicates import near_duplicates, shingle_sets
 from eventide.llm.packing import WINDOW, pack
 from eventide.llm.personal_data import find_personal_data
@@ -186,10 +187,38 @@ def test_domain_scores_prefer_the_target(spark, docs):
     pick = random.Random(3)
     rows = [(i, " ".join(pick.choices(("red", "blue", "green") if i % 2 else ("iron", "tin", "zinc"), k=50))) for i in range(200)]
     corpus = spark.createDataFrame(rows, "doc_id long, text string")
-    models = counted(corpus.where("doc_id < 150"), F.col("doc_id") % 2 == 1)
-    got = {r.doc_id: r.score for r in domain_scores(corpus.where("doc_id >= 150"), *models).collect()}
+    marks = corpus.select(F.col("doc_id").alias("id"), F.when(F.col("doc_id") < 150, F.col("doc_id") % 2 == 1).alias("target"))
+    got = {r.doc_id: r.score for r in domain_scores(corpus, marks).where("doc_id >= 150").collect()}
     assert max(s for i, s in got.items() if i % 2) < min(s for i, s in got.items() if i % 2 == 0)
-    assert domain_scores(docs, *models).where("doc_id < 3 and score = 0").count() == 3
+    assert domain_scores(docs, marks).where("doc_id < 3 and score = 0").count() == 3
+    assert domain_scores(docs.where("doc_id < 0"), marks).count() == 0
+
+
+def test_domain_losses_equal_plain_counts_of_many_words(spark):
+    """More distinct words and pairs than a table of fixed size would keep apart."""
+    pick = random.Random(8)
+    said = [" ".join(f"w{pick.randrange(150_000)}" for _ in range(5000)) for _ in range(60)] + ["", None]
+    rows = [(i if i % 7 else None, text) for i, text in enumerate(said)]
+    words, pairs = (Counter(), Counter()), (Counter(), Counter())
+    for i, text in rows:
+        listed = (text or "").split()
+        for k in (0, 1) if i is not None and i % 3 == 0 else (1,):
+            words[k].update(listed)
+            pairs[k].update(zip(listed, listed[1:]))
+    totals = [w.total() + len(words[1]) + 1 for w in words]
+
+    def loss(k: int, text: str | None) -> float:
+        listed, total = (text or "").split(), 0.0
+        for before, word in zip([None, *listed], listed):
+            total -= math.log((pairs[k][before, word] + 50 * (words[k][word] + 1) / totals[k]) / (words[k][before] + 50))
+        return total / max(len(listed), 1)
+
+    marks = spark.createDataFrame([(i, True) for i in range(0, 62, 3)], "id long, target boolean")
+    got = domain_scores(spark.createDataFrame(rows, "doc_id long, text string"), marks).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.n_words == len((r.text or "").split())
+        assert (r.target_loss, r.background_loss) == pytest.approx((loss(0, r.text), loss(1, r.text)))
 
 
 def test_archives_round_trip(spark, work_dir):
