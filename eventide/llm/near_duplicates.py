@@ -4,7 +4,9 @@ One hash pass over a document's shingles fills all bins of its signature;
 empty bins borrow from filled ones (optimal densification). Bands of the
 signature are bucket keys. A bucket links its members to one centre at a time,
 first the member that meets most others, so candidate pairs grow with the
-bucket's size and not its square. Every candidate pair is confirmed on the full shingle sets.
+bucket's size and not its square. Texts in buckets that this leaves in several
+components are searched exactly, by their rarest shingles. Every candidate pair is
+confirmed on the full shingle sets.
 Documents with equal shingle sets are one class from the start.
 """
 
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import texts
@@ -25,8 +27,8 @@ from eventide.sources.tables import table_path
 BANDS = 32
 BAND_ROWS = 5
 BINS = BANDS * BAND_ROWS
-NEXT_BANDS = 3
 STAR = 1000  # members compared with one copy of their centre
+CELLS = 1 << 20  # shingle counts that put rare shingles first; they change the cost of a search, not what it finds
 
 _generator = np.random.default_rng(11)
 # For each bin, the order in which it tries other bins when it is empty.
@@ -116,10 +118,45 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return placed.select("a", "id", "role", "text").mapInArrow(compare, "a long, b long")
 
 
-def _finer(keys: str) -> Column:
-    """Bucket keys of two bands each: every band with the ``NEXT_BANDS`` after it."""
-    turned = [F.concat(F.slice(keys, step + 1, BANDS), F.slice(keys, 1, step)) for step in range(1, NEXT_BANDS + 1)]
-    return F.concat(*[F.zip_with(keys, other, lambda a, b: F.xxhash64(a, b)) for other in turned])
+def _alike(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of (id, component, text) rows in different components that may overlap enough.
+
+    No pair that does is left out. Two sets that share ``percent`` of their union
+    share at least that part of the larger one. So, with all shingles in one order,
+    they have one in common even among the first few of each: one more than the
+    set can miss. Rare shingles come first in that order, so unlike texts around a
+    common passage do not meet.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.int64)
+        for _, data, offsets in texts.blocks(batches, "text"):
+            for shingles in shingle_sets(data, offsets, size):
+                np.add.at(counts, (shingles % np.uint64(CELLS)).astype(np.int64), 1)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+
+    table = docs.select("text").mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(CELLS, np.int64)
+    totals[table.column("cell").to_numpy()] = table.column("n").to_numpy()
+    known = docs.sparkSession.sparkContext.broadcast(totals)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in texts.blocks(batches, "text"):
+            chosen, sizes = [], []
+            for shingles in shingle_sets(data, offsets, size):
+                n = known.value[(shingles % np.uint64(CELLS)).astype(np.int64)]
+                order = np.lexsort((shingles, n))[: len(shingles) + percent * -len(shingles) // 100 + 1]
+                chosen.append(shingles[order[n[order] > 1]])  # one counted once is in no other text
+                sizes.append(len(shingles))
+            each = pa.array(np.repeat(np.arange(len(chosen)), [len(c) for c in chosen]))
+            columns = [rows.column("id").take(each), rows.column("component").take(each), pa.array(np.array(sizes, np.int64)).take(each)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), *columns], ["shingle", "id", "component", "n"])
+
+    rare = materialize(docs.select("id", "component", "text").mapInArrow(first, "shingle long, id long, component long, n long"))
+    other = rare.toDF("shingle", "b", "of", "m")
+    met = rare.join(other, "shingle").where(f"id < b and component <> of and least(n, m) * 100 >= {percent} * greatest(n, m)")
+    return met.select(F.col("id").alias("a"), "b").distinct()
 
 
 def _settle(ids: DataFrame, reached: DataFrame) -> DataFrame:
@@ -138,38 +175,22 @@ def _linked(signed: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
 
     First every bucket compares its members with the one that meets most
     others. Texts in buckets that then still hold several components, such as
-    unlike texts around a common passage, are dealt into finer buckets, two bands to a key,
-    where hardly any but near copies meet. There each round takes a new centre from the
-    component with fewest members in the bucket. A centre is done with its bucket
-    and leaves it. The rounds end when no bucket is open or a round confirms nothing.
+    unlike texts around a common passage, are all searched for further pairs. So
+    any two texts of a bucket are compared, ruled out or in one component.
     """
     keyed = signed.select("id", F.explode("keys").alias("key"))
     buckets = materialize(keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
     met = materialize(buckets.groupBy("id").agg((-F.sum("n")).alias("turn")))
     # Most texts meet no other; the rounds shuffle only those that do.
     docs = materialize(docs.join(met, "id", "left_semi"))
-    members = buckets.join(met, "id").select("key", "id", F.col("id").alias("component"), F.lit(0).alias("crowd"), "turn")
-    reached = None
-    while True:
-        members = materialize(members)
-        centres = members.groupBy("key").agg(F.min(F.struct("crowd", "turn", "id", "component")).alias("c"))
-        placed = materialize(members.join(centres.select("key", F.col("c.id").alias("a"), F.col("c.component").alias("of")), "key"))
-        pairs = materialize(placed.where("component <> of").select("a", F.col("id").alias("b")).distinct())
-        links = materialize(confirmed(pairs, docs, size, percent))
-        if links.isEmpty() and reached is not None:
-            return reached
-        left = placed.where("id <> a").select("key", "id")
-        if reached is None:
-            reached = components(links)
-            open_ids = _unsettled(_settle(left, reached)).select("id").distinct()
-            missed = _settle(signed.join(open_ids, "id", "left_semi"), reached)
-            left = missed.select("id", "component", F.explode(_finer("keys")).alias("key"))
-        else:
-            reached = components(links.unionByName(reached.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-            left = _settle(left, reached)
-        left = materialize(_unsettled(left))
-        crowds = left.groupBy("key", "component").agg(F.count("*").alias("crowd"))
-        members = left.join(crowds, ["key", "component"]).withColumn("turn", F.xxhash64("key", "id"))
+    members = materialize(buckets.join(met, "id").select("key", "id", "turn"))
+    centres = members.groupBy("key").agg(F.min(F.struct("turn", "id")).alias("c")).select("key", F.col("c.id").alias("a"))
+    others = materialize(members.join(centres, "key").where("id <> a").select("key", "id", "a"))
+    links = confirmed(materialize(others.select("a", F.col("id").alias("b")).distinct()), docs, size, percent)
+    reached = components(links)
+    still = materialize(_unsettled(_settle(others.select("key", "id"), reached)).select("id", "component").distinct())
+    more = confirmed(materialize(_alike(docs.join(still, "id"), size, percent)), docs, size, percent)
+    return components(more.unionByName(reached.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:

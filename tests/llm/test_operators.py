@@ -254,3 +254,19 @@ def test_near_duplicates_are_found_around_a_common_passage(spark):
         rows.append((2 * i + 1, f"{common} {' '.join(own[:-3])} x{i}"))
     got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {i: i - i % 2 for i in range(80)}
+
+
+def test_no_near_copy_is_lost_in_a_crowded_bucket(spark):
+    """Texts that are mostly one passage share nearly all buckets; every pair of near copies is still found."""
+    pick = random.Random(4)
+    common = [f"c{i}" for i in range(200)]
+    rows = []
+    for i in range(60):
+        own = [f"w{i}_{j}" for j in range(60)]
+        rows.append((2 * i, " ".join(common + own)))
+        rows.append((2 * i + 1, " ".join(common + own[: pick.randint(18, 26)] + [f"x{i}_{j}" for j in range(8)])))
+    sets = [set(zip(t.split(), t.split()[1:])) for _, t in rows]
+    alike = {(a, b) for b in range(120) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert alike == {(i, i + 1) for i in range(0, 120, 2)}
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=2).collect()}
+    assert got == {i: i - i % 2 for i in range(120)}
