@@ -5,7 +5,8 @@ gram with the smallest hash. Equal windows have equal anchors, so shards split
 by anchor never part them. A run of windows around one anchor is a segment.
 Equal segments are settled by their hashes; where different segments share an
 anchor, their texts meet in a shard, whose suffix array is built by induced
-sorting and brings equal windows together.
+sorting and brings equal windows together. An anchor with more text than a shard
+holds is dealt out window by window, by their hashes.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from eventide.sources.tables import table_path
 LENGTH = 100  # bytes of a repeated string
 GRAM = 24  # bytes of an anchor
 PIECE = 1 << 20  # text bytes searched at once
-SHARD = 1 << 20  # segment bytes sorted at once
+SHARD = 1 << 20  # segment bytes of an anchor that are sorted at once, at most
 _BETWEEN = 0xFF  # ends a segment; never part of UTF-8
 
 
@@ -234,15 +235,47 @@ def _cut_out(texts_and_spans: DataFrame) -> DataFrame:
     return texts_and_spans.mapInArrow(cut, "anchor long, id long, start int, bytes binary")
 
 
-def _sorted_out(segments: DataFrame, length: int) -> DataFrame:
+def shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[tuple]]:
+    """Rows (anchor, id, start, bytes), sorted by anchor, in lists of whole anchors with up to ``limit`` bytes."""
+    full, full_bytes, last, last_bytes = [], 0, [], 0  # whole anchors, and the one that still grows
+    for batch in batches:
+        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "start", "bytes"))):
+            if last and last[0][0] != row[0]:
+                full += last
+                full_bytes, last, last_bytes = full_bytes + last_bytes, [], 0
+            last.append(row)
+            last_bytes += len(row[3])
+            if full and full_bytes + last_bytes > limit:
+                yield full
+                full, full_bytes = [], 0
+    if full or last:
+        yield full + last
+
+
+def _windows(segments: DataFrame, length: int) -> DataFrame:
+    """(anchor, segment, id, start, end) of every window of the segments; its hash is both its anchor and its segment."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in texts.blocks(batches, "bytes", PIECE):
+            n = np.diff(offsets) - length + 1
+            row = np.repeat(np.arange(len(n)), n)
+            within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            at = offsets[row] + within
+            prints = pa.array(_range_hashes(_sums(data), at, at + length).view(np.int64))
+            start = rows.column("start").to_numpy()[row] + within
+            columns = [prints, prints, rows.column("id").take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array((start + length).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "segment", "id", "start", "end"])
+
+    return segments.mapInArrow(deal, "anchor long, segment long, id long, start int, end int")
+
+
+def _sorted_out(segments: DataFrame, length: int, shard: int) -> DataFrame:
     """(id, start, end) of the windows that also start earlier, from segments with their bytes.
 
-    A shard takes whole anchors, up to ``SHARD`` bytes. An anchor with more
-    than that is sorted in parts, in order; hashes of the windows of its earlier
-    parts stand in for their texts.
+    A shard takes whole anchors, up to ``shard`` bytes; none may have more.
     """
 
-    def search(rows: list[tuple], seen: np.ndarray | None) -> tuple[pa.RecordBatch, np.ndarray]:
+    def search(rows: list[tuple]) -> pa.RecordBatch:
         rows.sort(key=lambda r: (r[1], r[2]))
         text = np.frombuffer(b"".join(r[3] + b"\xff" for r in rows), np.uint8)
         sizes = np.array([len(r[3]) for r in rows])
@@ -252,10 +285,6 @@ def _sorted_out(segments: DataFrame, length: int) -> DataFrame:
         np.add.at(inside, at, 1)
         np.add.at(inside, at + sizes - length + 1, -1)
         windows = np.flatnonzero(np.cumsum(inside)[:-1] > 0)
-        prints = None
-        if seen is not None:
-            prints = _range_hashes(_sums(text), windows, windows + length)
-            again[windows] |= np.isin(prints, seen)
         hits = windows[again[windows]]
         row = np.searchsorted(at, hits, side="right") - 1
         new = np.append(True, (np.diff(hits) != 1) | (np.diff(row) != 0))[: len(hits)]
@@ -264,33 +293,16 @@ def _sorted_out(segments: DataFrame, length: int) -> DataFrame:
         shift = np.array([r[2] for r in rows])[row] - at[row]
         ids = np.array([r[1] for r in rows], np.int64)[row[heads]]
         found = [ids, (hits[heads] + shift[heads]).astype(np.int32), (hits[tails] + shift[tails] + length).astype(np.int32)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["id", "start", "end"]), prints
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["id", "start", "end"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held, seen = [], 0, None
-        for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "start", "bytes"))):
-                same = bool(rows) and rows[-1][0] == row[0]
-                if held > SHARD and (not same or rows[0][0] == row[0]):
-                    if same and seen is None:
-                        seen = np.zeros(0, np.uint64)
-                    found, prints = search(rows, seen)
-                    yield found
-                    seen = np.union1d(seen, prints) if same else None
-                    rows, held = [], 0
-                elif seen is not None and not same:
-                    found, _ = search(rows, seen)
-                    yield found
-                    rows, held, seen = [], 0, None
-                rows.append(row)
-                held += len(row[3])
-        if rows:
-            yield search(rows, seen)[0]
+        for rows in shards(batches, shard):
+            yield search(rows)
 
     return segments.repartition("anchor").sortWithinPartitions("anchor", "id", "start").mapInArrow(sort, "id long, start int, end int")
 
 
-def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = LENGTH, shard: int = SHARD) -> DataFrame:
     """(id, spans): the byte ranges of each text that repeat earlier ones, for texts that have any.
 
     A byte counts if a string of ``length`` bytes around it also starts
@@ -300,9 +312,18 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     """
     named = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and octet_length(text) >= " + str(length))
     settled = materialize(_settled(_segments(named, length)))
-    wanted = settled.where("not copy").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("spans"))
-    sorted_out = _sorted_out(_cut_out(named.join(wanted, "id").select("id", "text", "spans")), length)
-    found = settled.where("copy").select("id", "start", "end").unionByName(sorted_out)
+    unlike = settled.where("not copy").drop("copy")
+    common = materialize(unlike.groupBy("anchor").agg(F.sum(F.col("end") - F.col("start")).alias("n")).where(F.col("n") > shard).select("anchor"))
+
+    def cut(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("spans"))
+        return _cut_out(named.join(wanted, "id").select("id", "text", "spans"))
+
+    found = settled.where("copy").select("id", "start", "end")
+    found = found.unionByName(_sorted_out(cut(unlike.join(common, "anchor", "left_anti")), length, shard))
+    if not common.isEmpty():
+        dealt = _settled(_windows(cut(unlike.join(common, "anchor", "left_semi")), length))
+        found = found.unionByName(dealt.where("copy").select("id", "start", "end"))
     return found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumnRenamed("id", id)
 
 

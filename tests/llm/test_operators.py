@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from eventide.llm.near_duplicates import near_duplicates, shingle_sets
 from eventide.llm.packing import WINDOW, pack
 from eventide.llm.personal_data import find_personal_data
 from eventide.llm.quality_rules import judge
-from eventide.llm.repeated_passages import repeated_spans, suffix_array
+from eventide.llm.repeated_passages import repeated_spans, shards, suffix_array
 from eventide.llm.sharding import balanced_shards, byte_size
 from eventide.llm.toxicity import learn, toxicity
 from eventide.llm.web_archives import CHUNK, read_archives, write_archives
@@ -174,6 +175,19 @@ def test_repeated_bytes_equal_a_plain_search(docs):
     assert got == {i: g for i, g in want.items() if g}
 
 
+def test_very_common_passages_are_dealt_out_by_window(docs):
+    spans = [{r.doc_id: {b for s in r.spans for b in range(s.start, s.end)} for r in repeated_spans(docs, **how).collect()} for how in ({}, {"shard": 200})]
+    assert spans[0] == spans[1] and 6 in spans[0] and 8 not in spans[0]
+
+
+def test_a_small_anchor_does_not_hold_the_next_ones_in_memory():
+    rows = [(1, 0, 0, b"x" * 10)] + [(2, i, 0, b"x" * 10) for i in range(9)] + [(3, i, 0, b"x" * 10) for i in range(4)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["anchor", "id", "start", "bytes"])
+    got = list(shards(iter([batch]), 90))
+    assert [sum(len(r[3]) for r in part) for part in got] == [10, 90, 40]
+    assert [r for part in got for r in part] == rows
+
+
 def test_misspelt_terms_count_and_quoted_ones_count_less(spark):
     rows = [(_prose(i, 60) + (" blockhead " if i % 4 == 0 else " ") + _prose(i + 900, 9), int(i % 4 == 0)) for i in range(200)]
     lexicon = learn(rows)
