@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm import texts
 from eventide.llm.components import components
-from eventide.session import materialize
+from eventide.session import materialize, stored
 from eventide.sources.tables import table_path
 
 BANDS = 32
@@ -193,16 +193,37 @@ def _linked(signed: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     return components(more.unionByName(reached.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
 
+def _unique(docs: DataFrame, id: str) -> bool:
+    """Whether every row has an id that no other row has."""
+    return docs.groupBy(F.col(id).alias("id")).agg(F.count("*").alias("n")).where("id is null or n > 1").isEmpty()
+
+
+def numbered(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Add ``row``, a number that no other row has and that is in the order of the ids, null ids last.
+
+    Unique ids are such numbers. Otherwise the rows are stored, so that they keep theirs.
+    """
+    if _unique(docs, id):
+        return docs.withColumn("row", F.col(id).cast("long"))
+    return stored(docs.orderBy(F.col(id).asc_nulls_last(), F.xxhash64(text)).withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """(id, n_shingles, component_id, kept) for every distinct id of ``docs``.
+    """(id, n_shingles, component_id, kept) for every row of ``docs``.
 
     Two documents are linked when their sets of ``size``-word shingles share
     ``percent`` of their union or more. ``component_id`` is the smallest id
-    reachable by links; ``kept`` marks that document. Null and empty texts are
-    linked with nothing. Rows that repeat an id count as one document, with
-    the text that is smallest; rows without an id are left out.
+    reachable by links; ``kept`` marks one row with that id. Null and empty texts are
+    linked with nothing. Rows that repeat an id or have none are documents of their
+    own; use ``numbered`` to tell them apart in the result.
     """
-    named = docs.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id is not null")
+    named = docs.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    if not _unique(named, "id"):
+        rows = numbered(named, "id")
+        names = rows.select("row", F.col("id").alias(id))
+        firsts = rows.select(F.col("row").alias("first"), F.col("id").alias("component_id"))
+        found = near_duplicates(rows, "row", "text", size, percent).withColumnRenamed("component_id", "first")
+        return found.join(names, "row").join(firsts, "first").select(id, "n_shingles", "component_id", "kept")
     signed = materialize(signatures(named, size))
     classes = materialize(signed.where("n_shingles > 0").groupBy("n_shingles", "print_a", "print_b").agg(F.min("id").alias("class")))
     distinct = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi").select("id", "keys")

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import deduplicated
 from eventide.llm import texts
 from eventide.llm.decontamination import find_passages, remove_passages
 from eventide.llm.domain_scores import domain_scores
@@ -284,3 +285,14 @@ def test_no_near_copy_is_lost_in_a_crowded_bucket(spark):
     assert alike == {(i, i + 1) for i in range(0, 120, 2)}
     got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=2).collect()}
     assert got == {i: i - i % 2 for i in range(120)}
+
+
+def test_rows_that_share_an_id_are_kept_or_dropped_on_their_own(spark):
+    other, third = _prose(21, 80), _prose(22, 80)
+    rows = [(1, BASE), (2, BASE), (2, other), (3, third), (3, third), (None, third), (None, PASSAGE), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted(map(tuple, deduplicated(spark, docs, "").collect()), key=str)
+    assert left == sorted([(1, BASE), (2, other), (3, third), (None, PASSAGE), (None, None)], key=str)
+    got = sorted(((r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()), key=str)
+    want = [(1, 1, True), (2, 1, False), (2, 2, True), (3, 3, True), (3, 3, False), (None, 3, False), (None, None, True), (None, None, True)]
+    assert got == sorted(want, key=str)
