@@ -30,6 +30,10 @@ NOT_SPACE = ~SPACE
 ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
+# Word bytes when words are runs of ASCII letters and all non-ASCII characters.
+LETTERS = ALPHANUMERIC.copy()
+LETTERS[0x30:0x3A] = False
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -142,6 +146,22 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
+def word_table(word_bytes: np.ndarray) -> bytes:
+    """A 256-byte table that lower-cases A-Z and blanks every byte that is not in ``word_bytes``."""
+    return np.where(word_bytes, _LOWER, 0x20).astype(np.uint8).tobytes()
+
+
+def word_lists(raw: bytes, table: bytes, limit: int = _PIECE) -> Iterator[list[bytes]]:
+    """The words of a UTF-8 text in order, as lists that each take about ``limit`` bytes of it."""
+    blanked = raw.translate(table)
+    start = 0
+    while start < len(blanked):
+        stop = blanked.find(b" ", start + limit)
+        stop = len(blanked) if stop < 0 else stop
+        yield blanked[start:stop].split()
+        start = stop
+
+
 def lower(raw: bytes) -> bytes:
     """Lower-case A-Z only."""
     return raw.lower()
