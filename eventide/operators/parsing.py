@@ -36,18 +36,31 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
+# A number with a fraction or an exponent after a colon: JSON readers print such numbers in a form of their own.
+_FRACTION = r":\s*-?[0-9]+[.eE]"
+# What precedes the next number outside quotes, and the number, which is no field name.
+_NEXT_NUMBER = (
+    r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*:)"
+)
+
+
 def _json_object(text: Column, fields) -> Column:
     """The wanted fields of ``text`` as a struct; null unless the text is exactly one JSON object.
 
-    The text is read as the only element of a list that something follows. Text
-    after the object, a second object or a cut-off end would break the list or
-    hide what follows it, so one parse both reads the fields and checks the form.
+    The text is read as the first element of a list whose second and last element
+    holds the text's own hash. Text after the object, a second object or a cut-off end
+    would break the list or end it before that hash, so one parse both reads the
+    fields and checks the form. Numbers with a fraction or an exponent are put in quotes first,
+    so that they keep their literal text.
     """
-    wrapped = F.concat(F.lit('{"record":['), text, F.lit('],"end":"1"}'))
+    seal = F.xxhash64(text).cast("string")
+    quoted = F.when(text.rlike(_FRACTION), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+    wrapped = F.concat(F.lit("["), quoted, F.lit(',{"sealed by":"'), seal, F.lit('"}]'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    inner = ", ".join(f"`{f}`: string" for f in fields)
-    read = F.from_json(wrapped, f"record array<struct<{inner}>>, end string", strict)
-    return F.when(read["end"].isNotNull() & (F.size(read["record"]) == 1), F.get(read["record"], 0))
+    inner = ", ".join(f"`{f}`: string" for f in [*fields, "sealed by"])
+    read = F.from_json(wrapped, f"array<struct<{inner}>>", strict)
+    return F.when((F.size(read) == 2) & (F.get(read, 1)["sealed by"] == seal), F.get(read, 0))
 
 
 def compute_once(df: DataFrame, computed: list[str]) -> DataFrame:

@@ -9,10 +9,10 @@ costs one partial row per task in the shuffle, never its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.datetimes import EVENT_TIME_PATTERN
+from eventide.functions.datetimes import EVENT_TIME_PATTERN, align_micros, micros
 
 
 def tumble(df: DataFrame, time_col: str, size: str, prefix: str = "window_") -> DataFrame:
@@ -54,6 +54,47 @@ def window_counts(
     )
 
 
+def gap_sessions(df: DataFrame, keys: list[str], time_col: str, gap_us: int) -> DataFrame:
+    """Sessions per key: rows with no pause longer than ``gap_us`` between them.
+
+    Adds ``session_start``, ``session_end`` and ``events`` to the keys; a pause of exactly
+    the gap continues a session. Two rows in one slot as long as the gap always
+    share a session, so each task first reduces a key to one row a slot. What is
+    then put in order per key grows with the time span, not with the key's rows.
+    """
+    slots = (
+        df.select(*keys, micros(time_col).alias("_at"))
+        .groupBy(*keys, align_micros(F.col("_at"), gap_us).alias("_slot"))
+        .agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    )
+    order = Window.partitionBy(*keys).orderBy("_slot")
+    begins = F.coalesce((F.col("_first") - F.lag("_last").over(order) > gap_us).cast("int"), F.lit(0))
+    numbered = slots.withColumn("_begins", begins).withColumn("_session", F.sum("_begins").over(order))
+    return (
+        numbered.groupBy(*keys, "_session")
+        .agg(
+            F.timestamp_micros(F.min("_first")).alias("session_start"),
+            F.timestamp_micros(F.max("_last")).alias("session_end"),
+            F.sum("_n").alias("events"),
+        )
+        .drop("_session")
+    )
+
+
+def sliding_counts(df: DataFrame, time_col: str, size_us: int, slide_us: int, keys: list[str], out: str = "cnt") -> DataFrame:
+    """Count per key and sliding window; ``size_us`` is a multiple of ``slide_us``.
+
+    Rows are counted once, per key and slide. Only those counts, not the rows, are
+    then added up in each window that covers them.
+    """
+    slots = df.groupBy(*keys, align_micros(micros(time_col), slide_us).alias("_slot")).agg(F.count(F.lit(1)).alias("_n"))
+    starts = F.explode(F.sequence(F.col("_slot") - F.lit(size_us - slide_us), F.col("_slot"), F.lit(slide_us)))
+    covered = slots.select(*keys, "_n", starts.alias("_start"))
+    return covered.groupBy("_start", *keys).agg(F.sum("_n").alias(out)).select(
+        F.timestamp_micros("_start").alias("window_start"), F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"), *keys, out
+    )
+
+
 def format_bounds(df: DataFrame, pattern: str = EVENT_TIME_PATTERN, start: str = "window_start", end: str = "window_end") -> DataFrame:
     """Print window bounds as text in ``pattern`` (UTC, 24-hour clock by default)."""
     return df.withColumn(start, F.date_format(start, pattern)).withColumn(end, F.date_format(end, pattern))

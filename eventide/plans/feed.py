@@ -27,6 +27,7 @@ from eventide.operators.windows import format_bounds, tuple_text, window_counts
 from eventide.session import materialize, new_work_dir
 from eventide.sources.tables import BEHAVIOR_FEED, read_table
 from eventide.sources.topic import decode_records, offset_ranges
+from eventide.streaming.state import committed_batches, new_attempt_path, written_once
 
 ARRIVAL_ORDER = ["log_ts", "partition", "offset"]
 USER_WINDOW = "30 minutes"
@@ -263,41 +264,31 @@ def kept_user_window_counts(valid: DataFrame, delay_us: int = WATERMARK_DELAY_US
     return format_bounds(counts).select("user_id", "window_start", "window_end", "cnt")
 
 
-def parsed_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parsed topic records, checkpointed once for jobs that both quarantine and count.
-
-    Raw values are kept only for invalid records, so the checkpoint stays
-    narrow.
-    """
-    parsed = parsed_feed(spark, base_dir).select(
-        *ARRIVAL_ORDER,
-        "user_id",
-        "event_ts",
-        "error",
-        F.when(F.col("error").isNotNull(), F.col("value")).alias("value"),
-    )
-    return materialize(parsed)
-
-
 def user_behavior_window_batch(
     spark: SparkSession, base_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The flagship as one batch: topic to per-user 30-minute counts, late records dropped.
 
     Invalid records go to ``<out>/quarantine``; results are printed as tuple
-    lines into ``<out>/lines`` and returned as rows. Records are parsed once.
+    lines into ``<out>/lines`` and returned as rows. Records are parsed once, and
+    raw values kept only for invalid ones. A run that was cut off goes on after its
+    last completed step when it is started again with the same ``out_dir``.
     """
     out_dir = out_dir or new_work_dir(spark, "user-behavior-window")
-    parsed = parsed_once(spark, base_dir)
-    errors_only(parsed).select("partition", "offset", "log_ts", "value", "error").write.mode("errorifexists").parquet(
-        os.path.join(out_dir, "quarantine")
+    value = F.when(F.col("error").isNotNull(), F.col("value")).alias("value")
+    parsed = written_once(
+        spark,
+        os.path.join(out_dir, "parsed"),
+        lambda: parsed_feed(spark, base_dir).select(*ARRIVAL_ORDER, "user_id", "event_ts", "error", value),
     )
-    counts = kept_user_window_counts(valid_only(parsed), checkpoint_input=False)
-    counts.write.mode("errorifexists").parquet(os.path.join(out_dir, "windows"))
-    result = spark.read.parquet(os.path.join(out_dir, "windows"))
-    result.select(tuple_text("user_id", "window_start", "window_end", "cnt")).write.mode("errorifexists").text(
-        os.path.join(out_dir, "lines")
+    errors = errors_only(parsed).select("partition", "offset", "log_ts", "value", "error")
+    written_once(spark, os.path.join(out_dir, "quarantine"), lambda: errors)
+    result = written_once(
+        spark, os.path.join(out_dir, "windows"), lambda: kept_user_window_counts(valid_only(parsed), checkpoint_input=False)
     )
+    lines = os.path.join(out_dir, "lines")
+    if not committed_batches(spark, lines):
+        result.select(tuple_text("user_id", "window_start", "window_end", "cnt")).write.text(new_attempt_path(lines, 0))
     return result
 
 
@@ -513,6 +504,23 @@ SELECT user_id, strftime(ws, '%Y-%m-%d %H:%M:%S') AS window_start,
 FROM classed WHERE NOT dropped GROUP BY user_id, ws
 """
 
+# The windows among those that the last watermark has passed; the end of input closes none.
+CLOSED_USER_WINDOWS_SQL = "WITH " + PARSED_FEED_SQL + ", " + FEED_WATERMARK_SQL + r"""
+SELECT user_id, strftime(ws, '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(ws + INTERVAL 30 MINUTE, '%Y-%m-%d %H:%M:%S') AS window_end, count(*) AS cnt
+FROM classed
+WHERE NOT dropped AND ws + INTERVAL 30 MINUTE - INTERVAL 1 MILLISECOND <= (SELECT max(event_ts) - INTERVAL 10 SECOND FROM valid)
+GROUP BY user_id, ws
+"""
+
+# Counts that change when the dropped records are added.
+LATE_REPAIR_SQL = "WITH " + PARSED_FEED_SQL + ", " + FEED_WATERMARK_SQL + r"""
+SELECT user_id, strftime(ws, '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(ws + INTERVAL 30 MINUTE, '%Y-%m-%d %H:%M:%S') AS window_end,
+       count(*) FILTER (WHERE NOT dropped) AS cnt_before, count(*) FILTER (WHERE dropped) AS cnt_late, count(*) AS cnt_after
+FROM classed GROUP BY user_id, ws HAVING count(*) FILTER (WHERE dropped) > 0
+"""
+
 LATENESS_BY_PARTITION_SQL = "WITH " + PARSED_FEED_SQL + ", " + FEED_WATERMARK_SQL + r"""
 SELECT "partition", time_bucket(INTERVAL 1 HOUR, log_ts::TIMESTAMP, TIMESTAMP '1970-01-01') AS hour_start,
        count(*) AS records, count(*) FILTER (WHERE dropped) AS dropped,

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.asof import join_latest
 from eventide.operators.cogroup import cogroup_kinds, window_cogroup, window_pairs, window_unmatched
 from eventide.operators.parsing import distinct_lines, split_behavior_pair, split_user_info
 from eventide.session import new_work_dir
@@ -108,6 +109,12 @@ def activity_without_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return unmatched.select("line_id", "member", "behavior", "window_start")
 
 
+def activity_latest_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each activity line with its member's profile as known when the line arrived, however old."""
+    profiles = profile_rows(spark, base_dir).withColumn("profile_line_id", F.col("line_id"))
+    return join_latest(activity_rows(spark, base_dir), profiles, "member", "arrival_ts", "line_id", ["profile_line_id", "name", "city"])
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ----------
 
 # Distinct activity (left) and profile (right) lines split Java-style.
@@ -203,3 +210,13 @@ SELECT k.member, k.ws AS window_start, k.ws + INTERVAL 1 DAY AS window_end,
        coalesce(l.lst, []::VARCHAR[]) AS "left", coalesce(r.lst, []::STRUCT(name VARCHAR, city VARCHAR)[]) AS "right"
 FROM keys k LEFT JOIN l ON k.member = l.member AND k.ws = l.ws LEFT JOIN r ON k.member = r.member AND k.ws = r.ws
 """
+
+ACTIVITY_LATEST_PROFILE_SQL = "WITH " + SPLIT_MEMBER_LINES_SQL + r"""
+, latest AS (
+    SELECT a.line_id, arg_max(p, struct_pack(t := p.arrival_ts, i := p.line_id)) AS p
+    FROM a_rows a JOIN p_rows p ON a.member = p.member AND p.arrival_ts <= a.arrival_ts
+    GROUP BY a.line_id
+)
+SELECT a.line_id, a.arrival_ts, a.member, a.behavior, l.p.line_id AS profile_line_id, l.p.name AS name, l.p.city AS city
+FROM a_rows a LEFT JOIN latest l ON a.line_id = l.line_id
+"""
