@@ -9,8 +9,8 @@ scan here keeps the work spread out in two levels:
    Spark's external sort.
 2. One Arrow pass per bucket computes the running value inside the bucket;
    the result is checkpointed so bucket ids stay fixed.
-3. The per-bucket totals (``n`` rows, never more than
-   ``spark.sql.shuffle.partitions``) are scanned in order to give each
+3. The per-bucket totals (``n`` rows, as many as the input has partitions)
+   are scanned in order to give each
    bucket its carry-in, which is broadcast back and folded into every row.
 
 Max and sum are supported; both are exact.

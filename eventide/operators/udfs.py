@@ -97,40 +97,27 @@ class Accumulator(Protocol):
     def result(self, acc: Any) -> dict: ...
 
 
-def aggregate_windows(
-    df: DataFrame,
-    keys: list[str],
-    time_col: str,
-    size: str,
-    accumulator: Accumulator,
-    result_schema: str,
-) -> DataFrame:
-    """Aggregate each key and tumbling window with a user accumulator.
+def window_states(df: DataFrame, keys: list[str], time_col: str, size: str, accumulator: Accumulator) -> DataFrame:
+    """Fold rows into partial accumulators: the keys, ``window_start``, ``window_end`` and the pickled ``_state``.
 
-    Each task folds its rows into one accumulator per key and window
-    (``create`` and ``add``) and passes the partial states on whenever it
-    holds ``OPEN_STATES`` of them. They are shuffled, sorted by key and
-    window, merged one group at a time (``merge``) and turned into output
-    (``result``). A hot key costs a few partial states per task, never its
-    rows. Null keys form one group. Records reach the accumulator as dicts of
-    plain Python values, null as None. Output columns: the keys,
-    ``window_start``, ``window_end`` and the fields of ``result_schema``.
+    Each task folds its rows into one accumulator per key and window (``create`` and
+    ``add``) and passes the states on whenever it holds ``OPEN_STATES`` of them, so a
+    key and window can have several. Records reach the accumulator as dicts of
+    plain Python values, null as None.
     """
     windowed = df.withColumn("_w", F.window(time_col, size)).select(
         *keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *[c for c in df.columns if c not in keys]
     )
     group = [*keys, "window_start", "window_end"]
-    group_fields = [windowed.schema[c] for c in group]
-    partial_schema = T.StructType([*group_fields, T.StructField("_state", T.BinaryType(), False)])
-    out_schema = T.StructType(group_fields + list(T._parse_datatype_string(result_schema).fields))
-    partial_arrow, out_arrow = (df.sparkSession.createDataFrame([], schema).toArrow().schema for schema in (partial_schema, out_schema))
+    schema = T.StructType([*[windowed.schema[c] for c in group], T.StructField("_state", T.BinaryType(), False)])
+    arrow = df.sparkSession.createDataFrame([], schema).toArrow().schema
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states: dict[tuple, Any] = {}
 
         def partials() -> pa.RecordBatch:
             rows = [{**dict(zip(group, k)), "_state": pickle.dumps(v)} for k, v in states.items()]
-            return pa.RecordBatch.from_pylist(rows, partial_arrow)
+            return pa.RecordBatch.from_pylist(rows, arrow)
 
         for batch in batches:
             for rec in batch.to_pylist():
@@ -141,6 +128,20 @@ def aggregate_windows(
                 states.clear()
         yield partials()
 
+    return windowed.mapInArrow(fold, schema)
+
+
+def merge_states(states: DataFrame, accumulator: Accumulator, result_schema: str | None = None) -> DataFrame:
+    """One row per key and window: its merged ``_state`` or, with a ``result_schema``, the accumulator's result.
+
+    States are shuffled, sorted by key and window, and merged one group at a time.
+    A hot key costs a few partial states per task, never its rows. Null keys form one group.
+    """
+    group = [c for c in states.columns if c != "_state"]
+    added = T._parse_datatype_string(result_schema).fields if result_schema else [states.schema["_state"]]
+    schema = T.StructType([*[states.schema[c] for c in group], *added])
+    arrow = states.sparkSession.createDataFrame([], schema).toArrow().schema
+
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (rec for batch in batches for rec in batch.to_pylist())
 
@@ -149,15 +150,30 @@ def aggregate_windows(
                 acc = accumulator.create()
                 for rec in partials:
                     acc = accumulator.merge(acc, pickle.loads(rec["_state"]))
-                yield {**dict(zip(group, k)), **accumulator.result(acc)}
+                yield {**dict(zip(group, k)), **(accumulator.result(acc) if result_schema else {"_state": pickle.dumps(acc)})}
 
         done = results()
         while rows := list(islice(done, OPEN_STATES)):
-            yield pa.RecordBatch.from_pylist(rows, out_arrow)
+            yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partials = windowed.mapInArrow(fold, partial_schema)
-    return partials.repartition(n, *group).sortWithinPartitions(*group).mapInArrow(finish, out_schema)
+    n = int(states.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return states.repartition(n, *group).sortWithinPartitions(*group).mapInArrow(finish, schema)
+
+
+def aggregate_windows(
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    size: str,
+    accumulator: Accumulator,
+    result_schema: str,
+) -> DataFrame:
+    """Aggregate each key and tumbling window with a user accumulator.
+
+    Output columns: the keys, ``window_start``, ``window_end`` and the fields of
+    ``result_schema``, which ``result`` fills. See ``window_states`` and ``merge_states``.
+    """
+    return merge_states(window_states(df, keys, time_col, size, accumulator), accumulator, result_schema)
 
 
 # --- functions of a key and window -------------------------------------------------

@@ -87,6 +87,27 @@ class CountAccumulator:
         return {"cnt": acc}
 
 
+class BehaviorCounts:
+    """Counts records per behaviour, null included."""
+
+    RESULT = "behaviors array<struct<behavior: string, cnt: long>>"
+
+    def create(self) -> dict:
+        return {}
+
+    def add(self, acc: dict, row: dict) -> dict:
+        acc[row["behavior"]] = acc.get(row["behavior"], 0) + 1
+        return acc
+
+    def merge(self, a: dict, b: dict) -> dict:
+        return {k: a.get(k, 0) + b.get(k, 0) for k in {**a, **b}}
+
+    def result(self, acc: dict) -> dict:
+        """Behaviours in the order of their code points, null first."""
+        ordered = sorted(acc.items(), key=lambda item: (item[0] is not None, item[0] or ""))
+        return {"behaviors": [{"behavior": name, "cnt": n} for name, n in ordered]}
+
+
 def udaf_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per user per 30-minute window through a user accumulator, bounds as text."""
     valid = feed.valid_feed(spark, base_dir).select("user_id", "event_ts")

@@ -513,6 +513,14 @@ WHERE NOT dropped AND ws + INTERVAL 30 MINUTE - INTERVAL 1 MILLISECOND <= (SELEC
 GROUP BY user_id, ws
 """
 
+# Per-user windows of records in time, with the number of records of each behaviour.
+USER_BEHAVIOR_COUNTS_SQL = "WITH " + PARSED_FEED_SQL + ", " + FEED_WATERMARK_SQL + r"""
+, counted AS (SELECT user_id, ws, behavior, count(*) AS cnt FROM classed WHERE NOT dropped GROUP BY ALL)
+SELECT user_id, ws AS window_start, ws + INTERVAL 30 MINUTE AS window_end,
+       list(struct_pack(behavior := behavior, cnt := cnt) ORDER BY behavior NULLS FIRST) AS behaviors
+FROM counted GROUP BY user_id, ws
+"""
+
 # Counts that change when the dropped records are added.
 LATE_REPAIR_SQL = "WITH " + PARSED_FEED_SQL + ", " + FEED_WATERMARK_SQL + r"""
 SELECT user_id, strftime(ws, '%Y-%m-%d %H:%M:%S') AS window_start,

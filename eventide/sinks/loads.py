@@ -39,7 +39,10 @@ def load_new(rows: DataFrame, table_dir: str, identity: list[str], day: str) ->
 
 def read_loads(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """All rows loaded so far; filters on the day column skip the other days' files."""
-    return state.read_all(spark, table_dir, schema).select(*schema.names)
+    paths = list(state.committed_batches(spark, table_dir).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table_dir).parquet(*paths).select(*schema.names)
 
 
 class CountTable:

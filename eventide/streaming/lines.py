@@ -40,7 +40,8 @@ class NumberedLines:
 
     The lines come from ``with_places``. Ids count on from 0 over all micro-batches, in the order of the
     files' paths and of the lines in each file, so files must be named in the order
-    they are written. A line arrives one microsecond or more after the line before it, and no
+    they are written. Spark hands files on by time of writing, to the millisecond: a limit on files per
+    micro-batch is safe only if no two files share a time. A line arrives one microsecond or more after the line before it, and no
     earlier than its batch was written. The rows (line_id, arrival_ts, line) go to ``handler``.
 
     The next id is kept per batch id under ``state_dir``: a batch that is replayed

@@ -1,8 +1,8 @@
 """Streaming appends into tables, one micro-batch at a time.
 
 Delivery is at least once: after a failure Spark replays the last
-uncommitted micro-batch. For file tables every batch is written under its
-own batch id and a replay overwrites it, so the table ends up exactly once;
+uncommitted micro-batch. For file tables a replay writes another attempt under the
+same batch id and readers take one of them, so the table ends up exactly once;
 for a database the batch id column lets a reader recognise a replay.
 """
 

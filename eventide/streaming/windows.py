@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators import lateness as L
-from eventide.operators.parsing import distinct_lines, errors_only, parse_behavior_lines, parse_topic_records, valid_only
+from eventide.operators.parsing import distinct_lines, errors_only, parse_behavior_lines, parse_topic_records, token_counts, valid_only
 from eventide.operators.scan import running_aggregate
 from eventide.operators.windows import tuple_text
 from eventide.session import materialize
@@ -62,6 +62,16 @@ def classify_with_carry(
     )
 
 
+def _latest(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """State left under ``folder`` by the batches before ``batch_id``; empty if there is none."""
+    path = state.latest_before(spark, folder, batch_id)
+    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
+
+
+def _greatest(*values: int | None) -> int | None:
+    return max((v for v in values if v is not None), default=None)
+
+
 class _Job:
     """Shared plumbing: folders, carried maximum, open windows."""
 
@@ -108,16 +118,28 @@ class _Job:
 # --- per-user windows from the topic, late records dropped ------------------------
 
 
-class UserWindowJob(_Job):
+class TopicJob(_Job):
+    """Parsing topic records and dropping late ones; invalid records go to ``quarantine``, late ones to ``late``."""
+
+    ORDER = ["log_ts", "partition", "offset"]
+
+    def kept(self, batch: DataFrame, batch_id: int, max_us: int | None, columns: list[str]) -> tuple[DataFrame, int | None]:
+        """Records that are in time, with their window and ``columns``, and the highest event time so far."""
+        parsed = materialize(parse_topic_records(batch))
+        state.write_batch(errors_only(parsed).select("partition", "offset", "log_ts", "value", "error"), self.path("quarantine"), batch_id)
+        valid = valid_only(parsed).select(*self.ORDER, *columns, "event_ts")
+        classed = classify_with_carry(valid, self.ORDER, "event_ts", self.size_us, self.delay_us, self.lateness_us, max_us)
+        late = classed.where(F.col("class") == L.DROPPED).drop("class", "window_end")
+        state.write_batch(late, self.path("late"), batch_id)
+        return classed.where(F.col("class") != L.DROPPED), _greatest(max_us, valid.agg(F.max(F.unix_micros("event_ts"))).first()[0])
+
+
+class UserWindowJob(TopicJob):
     """Topic records to per-user window counts; each window is written once, when it closes.
 
-    Invalid records go to ``quarantine``, records dropped as late to
-    ``late`` (a side output), closed windows to ``windows`` and, as tuple
-    text, to ``lines``.
+    Closed windows go to ``windows`` and, as tuple text, to ``lines``.
     """
 
-    ORDER = ["log_ts", "partition", "offset"]
-
     def __init__(self, out_dir: str, size_us: int = 30 * 60 * 1_000_000, delay_us: int = L.seconds(10)):
         schema = T.StructType(
             [
@@ -130,36 +152,14 @@ class UserWindowJob(_Job):
         super().__init__(out_dir, size_us, delay_us, 0, schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = materialize(parse_topic_records(batch))
-        state.write_batch(
-            errors_only(parsed).select("partition", "offset", "log_ts", "value", "error"),
-            self.path("quarantine"),
-            batch_id,
-        )
-        valid = valid_only(parsed).select(*self.ORDER, "user_id", "event_ts")
-        max_us, open_wins = self.carried(spark, batch_id)
-        classed = classify_with_carry(valid, self.ORDER, "event_ts", self.size_us, self.delay_us, 0, max_us)
-        state.write_batch(
-            classed.where(F.col("class") == L.DROPPED).select(*self.ORDER, "user_id", "event_ts", "window_start"),
-            self.path("late"),
-            batch_id,
-        )
-        kept = (
-            classed.where(F.col("class") != L.DROPPED)
-            .groupBy("user_id", "window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("cnt"))
-        )
-        merged = (
-            open_wins.unionByName(kept)
-            .groupBy("user_id", "window_start", "window_end")
-            .agg(F.sum("cnt").cast("long").alias("cnt"))
-        )
-        batch_max = valid.agg(F.max(F.unix_micros("event_ts"))).first()[0]
-        new_max = batch_max if max_us is None else (max_us if batch_max is None else max(max_us, batch_max))
+        max_us, open_wins = self.carried(batch.sparkSession, batch_id)
+        rows, new_max = self.kept(batch, batch_id, max_us, ["user_id"])
+        group = ["user_id", "window_start", "window_end"]
+        counted = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("cnt"))
+        merged = open_wins.unionByName(counted).groupBy(*group).agg(F.sum("cnt").cast("long").alias("cnt"))
         done = self.closed(new_max)
         self._emit(merged.where(done), batch_id)
-        self.save_state(spark, batch_id, new_max, merged.where(~done))
+        self.save_state(batch.sparkSession, batch_id, new_max, merged.where(~done))
 
     def _emit(self, windows: DataFrame, batch_id: int, under: str = "") -> None:
         text = windows.select(
@@ -184,11 +184,11 @@ class UserWindowJob(_Job):
         return self.latest_counts(spark, "user_id string, window_start string, window_end string, cnt long", "windows")
 
 
-# --- per-name windows from captured lines, with allowed lateness ------------------------
+# --- windows from captured lines, with allowed lateness ------------------------------------
 
 
-class NameWindowJob(_Job):
-    """Behaviour lines to per-name counts under allowed lateness.
+class LineWindowJob(_Job):
+    """Behaviour lines to counts per key and window, under allowed lateness.
 
     A window's count is written when it first fires (the watermark passes its
     end) and again in every batch that brings it allowed late lines; each batch
@@ -199,78 +199,146 @@ class NameWindowJob(_Job):
 
     ORDER = ["arrival_ts", "line_id"]
     LINES = "arrival_ts timestamp, line_id long, window_end timestamp"
+    KEYS: tuple[str, ...] = ()
 
     def __init__(
         self,
         out_dir: str,
         size_us: int = 60 * 1_000_000,
         delay_us: int = L.seconds(10),
-        lateness_us: int = L.seconds(15),
+        lateness_us: int = 0,
     ):
-        schema = T.StructType(
-            [
-                T.StructField("name", T.StringType(), True),
-                T.StructField("window_start", T.TimestampType(), True),
-                T.StructField("window_end", T.TimestampType(), True),
-                T.StructField("cnt", T.LongType(), True),
-                T.StructField("fired", T.BooleanType(), True),
-            ]
-        )
+        bounds = [T.StructField(c, T.TimestampType(), True) for c in ("window_start", "window_end")]
+        keys = [T.StructField(c, T.StringType(), True) for c in self.KEYS]
+        self.counted = T.StructType([*bounds, *keys, T.StructField("cnt", T.LongType(), True)])
+        schema = T.StructType([*self.counted.fields, T.StructField("fired", T.BooleanType(), True)])
         super().__init__(out_dir, size_us, delay_us, lateness_us, schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        group = ["window_start", "window_end", *self.KEYS]
         parsed = materialize(parse_behavior_lines(distinct_lines(batch)))
         state.write_batch(
             errors_only(parsed).select("line_id", "arrival_ts", "line", "error"), self.path("quarantine"), batch_id
         )
-        valid = valid_only(parsed).select(*self.ORDER, "name", "event_ts")
+        valid = valid_only(parsed).select(*self.ORDER, *self.KEYS, "event_ts")
         max_us, open_wins = self.carried(spark, batch_id)
         classed = classify_with_carry(
             valid, self.ORDER, "event_ts", self.size_us, self.delay_us, self.lateness_us, max_us
         )
         # A copy of a line whose window is done is dropped as late, so only open windows need their lines.
-        seen_before = state.latest_before(spark, self.path("state/lines"), batch_id)
-        seen = spark.read.schema(self.LINES).parquet(seen_before) if seen_before else spark.createDataFrame([], self.LINES)
+        seen = _latest(spark, self.path("state/lines"), batch_id, self.LINES)
         counts = materialize(classed.where(F.col("class") != L.DROPPED).join(seen, self.ORDER, "left_anti"))
         counted = (
-            counts.groupBy("name", "window_start", "window_end")
+            counts.groupBy(*group)
             .agg(F.count(F.lit(1)).alias("cnt"), F.max(F.col("class") == L.LATE_ALLOWED).alias("has_late"))
         )
-        prev = open_wins.select("name", "window_start", "window_end", "cnt", "fired", F.lit(False).alias("has_late"))
+        prev = open_wins.select(*group, "cnt", "fired", F.lit(False).alias("has_late"))
         merged = (
             prev.unionByName(counted.withColumn("fired", F.lit(False)))
-            .groupBy("name", "window_start", "window_end")
+            .groupBy(*group)
             .agg(
                 F.sum("cnt").cast("long").alias("cnt"),
                 F.max("fired").alias("fired_before"),
                 F.max("has_late").alias("has_late"),
             )
         )
-        batch_max = valid.agg(F.max(F.unix_micros("event_ts"))).first()[0]
-        new_max = batch_max if max_us is None else (max_us if batch_max is None else max(max_us, batch_max))
+        new_max = _greatest(max_us, valid.agg(F.max(F.unix_micros("event_ts"))).first()[0])
         passed = self.closed(new_max)
         fires = (passed & ~F.col("fired_before")) | F.col("has_late")
         merged = merged.withColumn("_fires", fires).withColumn("fired", F.col("fired_before") | passed)
-        state.write_batch(merged.where("_fires").select("window_start", "window_end", "name", "cnt"), self.path("counts"), batch_id)
+        state.write_batch(merged.where("_fires").select(*group, "cnt"), self.path("counts"), batch_id)
         # A window past its allowed lateness can change no more; keep the rest.
         finished = self.closed(new_max, self.lateness_us)
         lines = seen.unionByName(counts.select(*seen.columns)).where(~finished)
         state.write_batch(lines, self.path("state/lines"), batch_id)
-        self.save_state(
-            spark, batch_id, new_max, merged.where(~finished).select("name", "window_start", "window_end", "cnt", "fired")
-        )
+        self.save_state(spark, batch_id, new_max, merged.where(~finished).select(*group, "cnt", "fired"))
 
     def finish(self, spark: SparkSession) -> None:
         """End of input: write every window that has not fired yet under ``finish``."""
         last, open_wins = self.last_windows(spark)
         if open_wins is not None:
-            pending = open_wins.where(~F.col("fired")).select("window_start", "window_end", "name", "cnt")
+            pending = open_wins.where(~F.col("fired")).select(*self.counted.names)
             state.write_batch(pending, self.path("finish/counts"), last)
 
     def results(self, spark: SparkSession) -> DataFrame:
         """The latest count of every window that has fired."""
-        return self.latest_counts(spark, "window_start timestamp, window_end timestamp, name string, cnt long", "counts")
+        return self.latest_counts(spark, self.counted, "counts")
+
+
+class NameWindowJob(LineWindowJob):
+    """Counts per name and minute; windows take late lines for another 15 seconds."""
+
+    KEYS = ("name",)
+
+    def __init__(self, out_dir: str, size_us: int = 60 * 1_000_000, delay_us: int = L.seconds(10), lateness_us: int = L.seconds(15)):
+        super().__init__(out_dir, size_us, delay_us, lateness_us)
+
+
+class MinuteCountJob(LineWindowJob):
+    """One count per minute over all lines; late lines are dropped, so each window is written once."""
+
+
+# --- token totals by arrival time ------------------------------------------------------
+
+
+class RecentLines:
+    """Removes copies of captured lines, also those that come in a later micro-batch.
+
+    The capture writes a line twice within moments, with one id and arrival
+    time. So the state is only the lines of the last ``reach_us`` before the newest arrival.
+    """
+
+    LINES = "arrival_ts timestamp, line_id long"
+
+    def __init__(self, folder: str, reach_us: int = 10 * 60 * 1_000_000):
+        self.folder, self.reach_us = folder, reach_us
+
+    def new(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's lines that no earlier batch has had, stored."""
+        seen = _latest(batch.sparkSession, self.folder, batch_id, self.LINES)
+        return materialize(distinct_lines(batch).join(seen, seen.columns, "left_anti"))
+
+    def save(self, lines: DataFrame, batch_id: int) -> None:
+        """Remember the lines that ``new`` returned."""
+        seen = _latest(lines.sparkSession, self.folder, batch_id, self.LINES)
+        known = seen.unionByName(lines.select(*seen.columns))
+        newest = known.agg(F.max(F.unix_micros("arrival_ts"))).first()[0] or 0
+        state.write_batch(known.where(F.unix_micros("arrival_ts") >= newest - self.reach_us), self.folder, batch_id)
+
+
+class TokenTotalJob:
+    """Comma-separated lines to the total of their tokens per window of arrival time.
+
+    Each batch writes the totals so far of the windows it adds to. A window's last
+    total is its greatest; open totals carry over a restart because they are read back from there.
+    """
+
+    TOTALS = "window_start timestamp, window_end timestamp, total long"
+
+    def __init__(self, out_dir: str, size: str = "3 minutes"):
+        self.totals, self.size = os.path.join(out_dir, "totals"), size
+        self.open, self.recent = os.path.join(out_dir, "state/totals"), RecentLines(os.path.join(out_dir, "state/lines"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        lines = self.recent.new(batch, batch_id)
+        window = F.window("arrival_ts", self.size)
+        added = token_counts(lines).groupBy(window.alias("w")).agg(F.sum("n_tokens").alias("added")).where("added > 0")
+        before = _latest(batch.sparkSession, self.open, batch_id, self.TOTALS)
+        both = before.withColumn("added", F.lit(0).cast("long")).unionByName(
+            added.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), F.lit(0).cast("long").alias("total"), "added")
+        )
+        summed = materialize(both.groupBy("window_start", "window_end").agg(F.sum(F.col("total") + F.col("added")).alias("total"), F.sum("added").alias("added")))
+        state.write_batch(summed.where("added > 0").drop("added"), self.totals, batch_id)
+        # Lines come in the order of arrival, so only windows near the newest arrival can still grow.
+        newest = summed.agg(F.max(F.unix_micros("window_end"))).first()[0] or 0
+        state.write_batch(summed.where(F.unix_micros("window_end") >= newest - self.recent.reach_us).drop("added"), self.open, batch_id)
+        self.recent.save(lines, batch_id)
+
+    def results(self, spark: SparkSession) -> DataFrame:
+        """The last total of every window that has tokens."""
+        written = state.read_all(spark, self.totals, self.TOTALS)
+        return written.groupBy("window_start", "window_end").agg(F.max("total").alias("total"))
 
 
 # --- clamped event time: the highest event time seen so far ----------------------
@@ -281,13 +349,15 @@ class MonotonicStampJob:
 
     Inside a micro-batch the running maximum comes from the two-level
     ordered scan; the maximum of earlier batches is carried in batch-versioned
-    state, so a restart continues the same sequence.
+    state, so a restart continues the same sequence. A line is stamped once, also
+    if its copy comes in a later batch.
     """
 
     ORDER = ["arrival_ts", "line_id"]
 
     def __init__(self, out_dir: str):
         self.out_dir = out_dir
+        self.recent = RecentLines(self.path("state/lines"))
 
     def path(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
@@ -296,15 +366,16 @@ class MonotonicStampJob:
         spark = batch.sparkSession
         meta = state.latest_before(spark, self.path("state/meta"), batch_id)
         carry = spark.read.parquet(meta).first()["max_event_us"] if meta else None
-        valid = valid_only(parse_behavior_lines(batch)).select(*self.ORDER, "event_ts")
+        lines = self.recent.new(batch, batch_id)
+        valid = valid_only(parse_behavior_lines(lines)).select(*self.ORDER, "event_ts")
         stamped = running_aggregate(valid, self.ORDER, "event_ts", "max", through="_local", distinct_order=True)
         clamped = F.col("_local") if carry is None else F.greatest(F.col("_local"), F.timestamp_micros(F.lit(carry)))
         out = stamped.withColumn("clamped_ts", clamped).drop("_local").withColumn(
             "moved", F.col("clamped_ts") > F.col("event_ts")
         )
         state.write_batch(out, self.path("stamps"), batch_id)
-        batch_max = stamped.agg(F.max(F.unix_micros("event_ts"))).first()[0]
-        new_max = batch_max if carry is None else (carry if batch_max is None else max(carry, batch_max))
+        self.recent.save(lines, batch_id)
+        new_max = _greatest(carry, stamped.agg(F.max(F.unix_micros("event_ts"))).first()[0])
         state.write_batch(spark.createDataFrame([(new_max,)], _META_SCHEMA), self.path("state/meta"), batch_id)
 
     def results(self, spark: SparkSession) -> DataFrame:

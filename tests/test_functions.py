@@ -29,8 +29,6 @@ def test_java_split_matches_java(spark):
     got = {r.line: list(r.parts) for r in df.select("line", java_split("line").alias("parts")).collect()}
     for line, want in JAVA_SPLIT_CASES:
         assert got[line] == want, line
-    total = sum(len(w) for line, w in JAVA_SPLIT_CASES[:8])
-    assert total == 16
 
 
 def test_java_split_null_line(spark):
