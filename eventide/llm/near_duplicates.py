@@ -5,7 +5,8 @@ empty bins borrow from filled ones (optimal densification). Bands of the
 signature are bucket keys. A bucket links its members to one centre at a time,
 first the member that meets most others, so candidate pairs grow with the
 bucket's size and not its square. Texts in buckets that this leaves in several
-components are searched exactly, by their rarest shingles. Every candidate pair is
+components are compared with all others around them, a tile of texts against a tile
+at a time, and only links that join components leave a task. Every link is
 confirmed on the full shingle sets.
 Documents with equal shingle sets are one class from the start.
 """
@@ -28,7 +29,8 @@ BANDS = 32
 BAND_ROWS = 5
 BINS = BANDS * BAND_ROWS
 STAR = 1000  # members compared with one copy of their centre
-CELLS = 1 << 20  # shingle counts that put rare shingles first; they change the cost of a search, not what it finds
+TILE = 100_000  # shingles of the texts that are compared at a time with as many others, about
+COLUMNS = 4096  # different shingles in a step of that comparison
 
 _generator = np.random.default_rng(11)
 # For each bin, the order in which it tries other bins when it is empty.
@@ -118,45 +120,83 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return placed.select("a", "id", "role", "text").mapInArrow(compare, "a long, b long")
 
 
-def _alike(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of (id, component, text) rows in different components that may overlap enough.
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    counts = np.zeros((len(left), len(right)), np.float32)  # exact up to 2**24
 
-    No pair that does is left out. Two sets that share ``percent`` of their union
-    share at least that part of the larger one. So, with all shingles in one order,
-    they have one in common even among the first few of each: one more than the
-    set can miss. Rare shingles come first in that order, so unlike texts around a
-    common passage do not meet.
-    """
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        values, each = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.minimum(np.searchsorted(shared, values), max(len(shared) - 1, 0))
+        known = shared[at] == values if len(shared) else np.zeros(len(values), bool)
+        order = np.argsort(at[known], kind="stable")
+        return at[known][order], each[known][order]
+
+    sides = [places(left), places(right)]
+    for start in range(0, len(shared), COLUMNS):
+        tables = []
+        for (at, each), sets in zip(sides, (left, right), strict=True):
+            a, b = np.searchsorted(at, [start, start + COLUMNS])
+            table = np.zeros((len(sets), COLUMNS), np.float32)
+            table[each[a:b], at[a:b] - start] = 1
+            tables.append(table)
+        counts += tables[0] @ tables[1].T
+    return counts
+
+
+def _joining(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Those links (a, b) that join what the links before them have not."""
+    root: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        while root.get(x, x) != x:
+            root[x] = root.get(root[x], root[x])
+            x = root[x]
+        return x
+
+    for x, y in zip(a.tolist(), b.tolist(), strict=True):
+        if find(x) != find(y):
+            root[find(x)] = find(y)
+            yield x, y
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CELLS, np.int64)
-        for _, data, offsets in texts.blocks(batches, "text"):
-            for shingles in shingle_sets(data, offsets, size):
-                np.add.at(counts, (shingles % np.uint64(CELLS)).astype(np.int64), 1)
-        cells = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
 
-    table = docs.select("text").mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(CELLS, np.int64)
-    totals[table.column("cell").to_numpy()] = table.column("n").to_numpy()
-    known = docs.sparkSession.sparkContext.broadcast(totals)
+def _searched(rows: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between components, from comparing all (id, component, crowd, n_shingles) rows of each crowd.
 
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A crowd is cut into tiles. Each pair of its tiles is one piece of work of bounded size, which
+    returns fewer links than it has texts.
+    """
+    tiles = stored(rows.groupBy("crowd").agg(F.ceil(F.sum("n_shingles") / TILE).cast("int").alias("tiles")), "crowds")
+    placed = rows.join(tiles, "crowd").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in texts.blocks(batches, "text"):
-            chosen, sizes = [], []
-            for shingles in shingle_sets(data, offsets, size):
-                n = known.value[(shingles % np.uint64(CELLS)).astype(np.int64)]
-                order = np.lexsort((shingles, n))[: len(shingles) + percent * -len(shingles) // 100 + 1]
-                chosen.append(shingles[order[n[order] > 1]])  # one counted once is in no other text
-                sizes.append(len(shingles))
-            each = pa.array(np.repeat(np.arange(len(chosen)), [len(c) for c in chosen]))
-            columns = [rows.column("id").take(each), rows.column("component").take(each), pa.array(np.array(sizes, np.int64)).take(each)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), *columns], ["shingle", "id", "component", "n"])
-
-    rare = materialize(docs.select("id", "component", "text").mapInArrow(first, "shingle long, id long, component long, n long"))
-    other = rare.toDF("shingle", "b", "of", "m")
-    met = rare.join(other, "shingle").where(f"id < b and component <> of and least(n, m) * 100 >= {percent} * greatest(n, m)")
-    return met.select(F.col("id").alias("a"), "b").distinct()
+            sets = list(shingle_sets(data, offsets, size))
+            ends = pa.array(np.cumsum([0, *map(len, sets)]).astype(np.int32))
+            listed = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("component", "crowd", "tile", "tiles")), listed], ["component", "crowd", "tile", "tiles", "shingles"])
+
+    sets = placed.join(docs, "id").select("component", "crowd", "tile", "tiles", "text")
+    sets = sets.mapInArrow(split, "component long, crowd long, tile int, tiles int, shingles array<long>")
+    each = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    work = ["crowd", "low", "high"]
+
+    def compare(batch: pa.Table) -> pa.Table:
+        tile, component = batch.column("tile").to_numpy(), batch.column("component").to_numpy()
+        listed = batch.column("shingles").combine_chunks()
+        values, ends = listed.flatten().to_numpy().view(np.uint64), np.cumsum(listed.value_lengths().to_numpy())
+        found = np.split(values, ends[:-1])
+        low, high = (np.flatnonzero(tile == batch.column(c)[0].as_py()) for c in ("low", "high"))
+        if not len(low) or not len(high):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        both = _overlaps([found[i] for i in low], [found[i] for i in high])
+        n = np.array([len(f) for f in found], np.float64)
+        near = both * 100.0 >= percent * (n[low][:, None] + n[high][None, :] - both)
+        a, b = np.nonzero(near & (component[low][:, None] != component[high][None, :]))
+        links = np.array(list(_joining(component[low][a], component[high][b])), np.int64).reshape(-1, 2)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return each.select(*work, "tile", "component", "shingles").groupBy(*work).applyInArrow(compare, "a long, b long")
 
 
 def _settle(ids: DataFrame, reached: DataFrame) -> DataFrame:
@@ -164,19 +204,14 @@ def _settle(ids: DataFrame, reached: DataFrame) -> DataFrame:
     return ids.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """Those (key, id, component) rows whose bucket lies in several components."""
-    still = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return members.join(still.select("key"), "key")
-
-
 def _linked(signed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(id, component) of all rows of ``signed`` (id, keys) that have a confirmed link.
+    """(id, component) of all rows of ``signed`` (id, n_shingles, keys) that have a confirmed link.
 
     First every bucket compares its members with the one that meets most
-    others. Texts in buckets that then still hold several components, such as
-    unlike texts around a common passage, are all searched for further pairs. So
-    any two texts of a bucket are compared, ruled out or in one component.
+    others. Buckets that then still hold several components, such as those of
+    unlike texts around a common passage, make up crowds: components that share
+    a bucket are in one crowd. All texts of a crowd are compared. So any two texts of a
+    bucket are compared or in one component.
     """
     keyed = signed.select("id", F.explode("keys").alias("key"))
     buckets = materialize(keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
@@ -188,8 +223,13 @@ def _linked(signed: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     others = materialize(members.join(centres, "key").where("id <> a").select("key", "id", "a"))
     links = confirmed(materialize(others.select("a", F.col("id").alias("b")).distinct()), docs, size, percent)
     reached = components(links)
-    still = materialize(_unsettled(_settle(others.select("key", "id"), reached)).select("id", "component").distinct())
-    more = confirmed(materialize(_alike(docs.join(still, "id"), size, percent)), docs, size, percent)
+
+    settled = materialize(_settle(others.select("key", "id"), reached))
+    still = settled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    crowded = materialize(settled.join(still.select("key", "low"), "key"))
+    crowds = components(crowded.select(F.col("component").alias("a"), F.col("low").alias("b"))).toDF("component", "crowd")
+    texts_left = crowded.select("id", "component").distinct().join(crowds, "component", "left").withColumn("crowd", F.coalesce("crowd", "component"))
+    more = _searched(materialize(texts_left.join(signed.select("id", "n_shingles"), "id")), docs, size, percent)
     return components(more.unionByName(reached.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
 
@@ -226,7 +266,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
         return found.join(names, "row").join(firsts, "first").select(id, "n_shingles", "component_id", "kept")
     signed = materialize(signatures(named, size))
     classes = materialize(signed.where("n_shingles > 0").groupBy("n_shingles", "print_a", "print_b").agg(F.min("id").alias("class")))
-    distinct = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi").select("id", "keys")
+    distinct = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi").select("id", "n_shingles", "keys")
     reached = _linked(distinct, named, size, percent)
     out = signed.join(classes, ["n_shingles", "print_a", "print_b"], "left").join(reached.withColumnRenamed("id", "class"), "class", "left")
     component = F.coalesce("component", "class", "id")

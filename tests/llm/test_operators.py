@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import deduplicated
+from eventide.llm import near_duplicates as near_duplicates_module
 from eventide.llm import texts
 from eventide.llm.decontamination import find_passages, remove_passages
 from eventide.llm.domain_scores import domain_scores
@@ -296,3 +297,41 @@ def test_rows_that_share_an_id_are_kept_or_dropped_on_their_own(spark):
     got = sorted(((r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()), key=str)
     want = [(1, 1, True), (2, 1, False), (2, 2, True), (3, 3, True), (3, 3, False), (None, 3, False), (None, None, True), (None, None, True)]
     assert got == sorted(want, key=str)
+
+
+def test_no_link_is_lost_among_texts_around_one_passage(spark):
+    """Most of these texts are unlike, and meet in the same buckets; links join some of them in chains."""
+    pick = random.Random(9)
+    common = [f"c{i}" for i in range(60)]
+    made = [common + [f"x{i}-{j}" for j in range(pick.randint(8, 22))] for i in range(160)]
+    for i in range(0, 160, 4):  # chains of small changes
+        for step in range(1, 4):
+            made[i + step] = [w if pick.random() > 0.04 else f"y{i}-{step}-{k}" for k, w in enumerate(made[i + step - 1])]
+    sets = [{tuple(words[k : k + 2]) for k in range(len(words) - 1)} for words in made]
+    component = list(range(len(made)))
+    for a in range(len(made)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and component[a] != component[b]:
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    assert 5 < len(set(component)) < 120
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(made)], "doc_id long, text string")
+    tile = near_duplicates_module.TILE
+    try:
+        for near_duplicates_module.TILE in (tile, 1500):
+            got = {r["doc_id"]: r["component_id"] for r in near_duplicates(rows, size=2).collect()}
+            assert got == dict(enumerate(component))
+    finally:
+        near_duplicates_module.TILE = tile
+
+
+def test_recall_of_buckets_at_the_threshold():
+    """Pairs of sets that share 80 % of their union meet in a bucket."""
+    pick = np.random.default_rng(4)
+    missed = 0
+    for trial in range(600):
+        n = int(pick.integers(1, 120))
+        both, own = pick.integers(0, 1 << 63, 8 * n, dtype=np.uint64), pick.integers(0, 1 << 63, 2 * n, dtype=np.uint64)
+        keys = [near_duplicates_module._bucket_keys(near_duplicates_module.signature(np.unique(np.concatenate([both, part])))) for part in (own[:n], own[n:])]
+        missed += not len(np.intersect1d(*keys))
+    assert missed == 0
