@@ -10,6 +10,7 @@ the broadcast never grows with the benchmark.
 from __future__ import annotations
 
 import hashlib
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -117,7 +118,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     result = docs.drop("found").withColumn("found", F.lit(None).cast(_FOUND))
     for k in range(passes):
         part = ngrams if passes == 1 else ngrams.where(F.pmod(F.xxhash64("n", "words"), F.lit(passes)) == k)
-        known = docs.sparkSession.sparkContext.broadcast(_NgramSet(part.collect()))
+        known = texts.shared(docs.sparkSession, _NgramSet(part.collect()))
         if k:
             result = materialize(result)
         result = result.mapInArrow(_scan(known, text), result.schema)
@@ -126,8 +127,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
 
 def _scan(known, text: str):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ngrams = pickle.loads(known.value)
         for rows, data, offsets in texts.blocks(batches, text):
-            words, hits = known.value.hits(data, offsets)
+            words, hits = ngrams.hits(data, offsets)
             at = rows.schema.get_field_index("found")
             before = rows.column(at)
             counts = np.diff(words.rows)

@@ -39,8 +39,17 @@ def _tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return words.hash, pairs, words.rows
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), pa.array(values))
+def _planes(values: np.ndarray, heads: np.ndarray) -> pa.Array:
+    """Runs of 64-bit numbers, one binary value each, with all first bytes before all second ones.
+
+    Most counts are small and keys are in order, so whole stretches of equal bytes lie together and compress well.
+    """
+    return pa.array([part.view(np.uint8).reshape(-1, 8).T.tobytes() for part in np.split(values, heads[1:])], pa.binary())
+
+
+def _numbers(planes: pa.ChunkedArray) -> list[np.ndarray]:
+    """The runs of numbers behind the binary values of ``_planes``."""
+    return [np.ascontiguousarray(np.frombuffer(part.as_py(), np.uint8).reshape(8, -1).T).view(np.int64)[:, 0] for part in planes]
 
 
 def _vocabulary(docs: DataFrame) -> tuple[int, int]:
@@ -92,17 +101,16 @@ def domain_scores(docs: DataFrame, marks: DataFrame, id: str = "doc_id", text: s
             counts.append(n)
         ranges = ((keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int32)
         heads = np.flatnonzero(np.diff(ranges, prepend=-1))
-        lengths = np.diff(np.append(heads, len(keys)))
         block = np.full(len(heads), rows.column("_block")[0].as_py() if rows.num_rows else -1, np.int32)
-        columns = [pa.array(ranges[heads]), pa.array(block), *(_lists(x, lengths) for x in (keys.view(np.int64), *counts))]
+        columns = [pa.array(ranges[heads]), pa.array(block), *(_planes(x, heads) for x in (keys.view(np.int64), *counts))]
         return pa.table(columns, ["range", "_block", "keys", "target", "background"]).slice(0, len(heads) if rows.num_rows else 0)
 
     def add_up(rows: pa.Table) -> pa.Table:
-        keys = rows.column("keys").combine_chunks()
-        lengths = keys.value_lengths().to_numpy()
-        found, place = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-        sums = [np.bincount(place, rows.column(c).combine_chunks().flatten().to_numpy(), len(found)).astype(np.int64) for c in ("target", "background")]
-        return pa.table([rows.column("range"), rows.column("_block"), *(_lists(s[place], lengths) for s in sums)], ["range", "_block", "target", "background"])
+        keys = _numbers(rows.column("keys"))
+        heads = np.cumsum([0, *map(len, keys)])[:-1]
+        found, place = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = [np.bincount(place, np.concatenate(_numbers(rows.column(c))), len(found)).astype(np.int64) for c in ("target", "background")]
+        return pa.table([rows.column("range"), rows.column("_block"), *(_planes(s[place], heads) for s in sums)], ["range", "_block", "target", "background"])
 
     def judge(rows: pa.Table, sums: pa.Table) -> pa.Table:
         words, pairs, at = _tokens(rows.column(text))
@@ -111,7 +119,7 @@ def domain_scores(docs: DataFrame, marks: DataFrame, id: str = "doc_id", text: s
         first, n, means = pairs == _ALL, np.diff(at), []
         sums = sums.sort_by("range")
         for name in ("target", "background"):
-            counts = sums.column(name).combine_chunks().flatten().to_numpy()
+            counts = np.concatenate([np.zeros(0, np.int64), *_numbers(sums.column(name))])
             alone = (counts[word] + 1) / (counts[0] + distinct + 1)
             seen = np.where(first, 0, np.roll(counts[word], 1))
             together = np.where(first, 0, counts[pair])
@@ -122,8 +130,8 @@ def domain_scores(docs: DataFrame, marks: DataFrame, id: str = "doc_id", text: s
             rows = rows.append_column(name, pa.array(values))
         return rows
 
-    lists = "target array<long>, background array<long>"
-    asked = placed.groupBy("_block").cogroup(marked.groupBy("_block")).applyInArrow(count, f"range int, _block int, keys array<long>, {lists}")
+    lists = "target binary, background binary"
+    asked = placed.groupBy("_block").cogroup(marked.groupBy("_block")).applyInArrow(count, f"range int, _block int, keys binary, {lists}")
     told = asked.groupBy("range").applyInArrow(add_up, f"range int, _block int, {lists}")
     schema = rest.withColumns({"n_words": F.lit(0).cast("long")} | {name: F.lit(0.0) for name in names[1:]}).schema
     return placed.groupBy("_block").cogroup(told.groupBy("_block")).applyInArrow(judge, schema)

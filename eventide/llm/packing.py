@@ -10,6 +10,7 @@ carries over to the next window, and from bundle to bundle.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -35,8 +36,8 @@ class Encoder:
     """Token ids of texts under a byte-level vocabulary file.
 
     The merge ranks are the vocabulary's ids, so the faster rank encoder gives
-    the same ids. Texts it refuses (very long runs of white space) go to the
-    reference tokenizer. Special tokens' names in a text are ordinary text.
+    the same ids. Texts it refuses (very long runs of white space), and those that
+    hold the name of a special token, go to the reference tokenizer as it is.
     """
 
     def __init__(self, path: str) -> None:
@@ -44,8 +45,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.exact = Tokenizer.from_file(path)
-        self.exact.encode_special_tokens = True
         special = {t.content for t in self.exact.get_added_tokens_decoder().values()}
+        self.special = re.compile("|".join(map(re.escape, sorted(special))) or r"\Z.")
         # Byte-level vocabularies write each byte as a printable character: itself, or from U+0100 on.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         shifted = [b for b in range(256) if b not in set(printable)]
@@ -55,9 +56,11 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         try:
-            return np.asarray(self.fast.encode_to_numpy(text, disallowed_special=()), dtype=np.uint32)
+            if not self.special.search(text):
+                return np.asarray(self.fast.encode_to_numpy(text, disallowed_special=()), dtype=np.uint32)
         except (ValueError, RuntimeError):
-            return np.asarray(self.exact.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+            pass
+        return np.asarray(self.exact.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 def encoder(path: str) -> Encoder:

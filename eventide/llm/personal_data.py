@@ -11,11 +11,13 @@ a digit or an at sign, many stretches at once.
 from __future__ import annotations
 
 import hashlib
+import pickle
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,9 +26,12 @@ from eventide.sources.tables import table_path
 
 KINDS = ("email", "ip", "card", "phone")
 
-_EMAIL = re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(rb"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-_CARD = re.compile(rb"[0-9]([\x20-]?[0-9])+")
+# An e-mail address is searched from its at sign: what may stand before it, and what must follow.
+_NAME = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz._%+-"
+_DOMAIN = re.compile(rb"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+# A match can only begin where a run of digits does, so long runs are read once.
+_IP = re.compile(rb"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+_CARD = re.compile(rb"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]")
 
 _DIGIT = np.zeros(256, bool)
@@ -206,7 +211,8 @@ def _only_digits(found: bytes) -> bytes:
 def _valid(kind: str, found: bytes) -> bool:
     digits = _only_digits(found)
     if kind == "ip":
-        return all(len(p.lstrip(b"0")) <= 3 and int(p) <= 255 for p in found.split(b"."))
+        parts = [p.lstrip(b"0") for p in found.split(b".")]
+        return all(len(p) <= 3 and int(p or b"0") <= 255 for p in parts)
     if kind == "card":
         return 14 <= len(digits) <= 19 and _luhn(digits)
     return kind == "email" or 10 <= len(digits) <= 15
@@ -221,18 +227,28 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, allowed: np.ndarray, neede
     return zip(runs.start[enough].tolist(), runs.end[enough].tolist(), strict=True)
 
 
+def _emails(found: bytes) -> Iterator[tuple[int, int]]:
+    """Leftmost addresses that do not overlap; each begins after the address or at sign before it."""
+    least = 0
+    while (at := found.find(b"@", least)) >= 0:
+        name = at - least - len(found[least:at].rstrip(_NAME))
+        domain = _DOMAIN.match(found, at + 1) if name else None
+        if domain:
+            yield at - name, domain.end()
+        least = domain.end() if domain else at + 1
+
+
 def pattern_spans(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
     """(start, end, kind) of all pattern matches, as byte positions in the block."""
     at = np.zeros(256, bool)
     at[ord("@")] = True
-    raw, out = data.tobytes(), []
-    searches = [(_MAIL, at, 1, [(0, _EMAIL)]), (_NUMERIC, _DIGIT, 4, [(1, _IP), (2, _CARD), (3, _PHONE)])]
-    for allowed, needed, least, patterns in searches:
-        for a, b in _stretches(data, offsets, allowed, needed, least):
-            for kind, pattern in patterns:
-                for m in pattern.finditer(raw, a, b):
-                    if _valid(KINDS[kind], m[0]):
-                        out.append((m.start(), m.end(), kind))
+    out = []
+    for a, b in _stretches(data, offsets, _MAIL, at, 1):
+        out += [(a + start, a + end, 0) for start, end in _emails(data[a:b].tobytes())]
+    for a, b in _stretches(data, offsets, _NUMERIC, _DIGIT, 4):
+        found = data[a:b].tobytes()
+        for kind, pattern in ((1, _IP), (2, _CARD), (3, _PHONE)):
+            out += [(a + m.start(), a + m.end(), kind) for m in pattern.finditer(found) if _valid(KINDS[kind], m[0])]
     return sorted(out)
 
 
@@ -305,19 +321,19 @@ def find_personal_data(docs: DataFrame, text: str = "text", field: ShapeField |
 
     Spans are (kind, start, end) in code points, end exclusive, in order of
     start and kind; each span's text is replaced by its kind in brackets.
-    Null texts have no spans and stay null; empty texts have none. Repeated
-    rows get equal results. An existing column ``personal`` is replaced.
+    Null texts have no spans and stay null; empty texts have none. A very long text
+    is searched in time in proportion to its length. Repeated rows get equal results. An existing column ``personal`` is replaced.
     """
     span = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     added = T.StructType([T.StructField("base", span), T.StructField("added", span), T.StructField("masked", T.StringType())])
     rest = docs.drop("personal")
-    known = docs.sparkSession.sparkContext.broadcast(field or train())
+    known = texts.shared(docs.sparkSession, field or train())
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind_of = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-        listed = pa.list_(kind_of)
+        listed, field = pa.list_(kind_of), pickle.loads(known.value)
         for rows, data, offsets in texts.blocks(batches, text):
-            base, extra = all_spans(known.value, data, offsets)
+            base, extra = all_spans(field, data, offsets)
             at = texts.character_positions(data)
             spans = ([[] for _ in range(rows.num_rows)], [[] for _ in range(rows.num_rows)])
             bounds: dict[int, list] = {}
@@ -328,15 +344,16 @@ def find_personal_data(docs: DataFrame, text: str = "text", field: ShapeField |
                     bounds.setdefault(row, []).append((a, b, kind))
             masked = rows.column(text)
             if bounds:
-                whole = masked.to_pylist()
-                for row, cuts in bounds.items():
+                hit, changed = np.zeros(rows.num_rows, bool), []
+                for row, cuts in sorted(bounds.items()):
                     out, last = [], int(offsets[row])
                     for a, b, kind in sorted(cuts):
                         if a >= last:
                             out += [data[last:a].tobytes(), f"[{KINDS[kind]}]".encode()]
                         last = max(last, b)
-                    whole[row] = b"".join([*out, data[last : offsets[row + 1]].tobytes()]).decode()
-                masked = pa.array(whole, pa.string())
+                    hit[row] = True
+                    changed.append(b"".join([*out, data[last : offsets[row + 1]].tobytes()]).decode())
+                masked = pc.replace_with_mask(masked, pa.array(hit), pa.array(changed, masked.type))
             lists = [pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(s)] for s in part], listed) for part in spans]
             yield rows.append_column("personal", pa.StructArray.from_arrays([*lists, masked.cast(pa.string())], ["base", "added", "masked"]))
 
@@ -346,16 +363,16 @@ def find_personal_data(docs: DataFrame, text: str = "text", field: ShapeField |
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts, digest and list of the personal data in every document."""
     docs = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "text")
-    known = spark.sparkContext.broadcast(train())
+    known = texts.shared(spark, train())
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = hashlib.sha256(b"").hexdigest()
+        nothing, field = hashlib.sha256(b"").hexdigest(), pickle.loads(known.value)
         for rows, data, offsets in texts.blocks(batches, "text"):
             n = rows.num_rows
             counts, base_of, all_of = np.zeros((len(KINDS), n), np.int64), {}, {}
             added = np.zeros(n, np.int64)
             at = texts.character_positions(data)
-            for which, found in enumerate(all_spans(known.value, data, offsets)):
+            for which, found in enumerate(all_spans(field, data, offsets)):
                 for a, b, kind in found:
                     row = int(np.searchsorted(offsets, a, side="right")) - 1
                     span = (int(at[a] - at[offsets[row]]), kind, int(at[b] - at[offsets[row]]))

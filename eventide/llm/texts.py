@@ -8,14 +8,18 @@ object per word. Memory follows the block size, not the table: a block holds
 
 from __future__ import annotations
 
+import gc
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 _PIECE = 1 << 20  # bytes hashed at once; longer single words are hashed on their own
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0xD6E8FEB86659FD93
@@ -74,8 +78,24 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
+def shared(spark: SparkSession, value: object) -> Broadcast[bytes]:
+    """Broadcast an object of this package as bytes, for ``pickle.loads`` in a task.
+
+    A plain broadcast would need the package on every worker, as pickled
+    objects name the module of their class; these bytes hold the class itself.
+    """
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def release() -> None:
+    """Give back what earlier tasks left in this worker, which Spark uses again for later stages."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def blocks(batches: Iterator[pa.RecordBatch], text: str, limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches into row slices of at most ``limit`` text bytes: (rows, bytes, offsets)."""
+    release()
     for batch in batches:
         data, offsets = buffers(batch.column(text))
         start = 0

@@ -10,6 +10,7 @@ decide whether it is abuse or is only quoted.
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -251,11 +252,12 @@ def toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame
     names are replaced.
     """
     rest = docs.drop("score", "n_terms", "n_quoted")
-    known = docs.sparkSession.sparkContext.broadcast((TermMatcher(lexicon), lexicon.prior))
+    known = texts.shared(docs.sparkSession, (TermMatcher(lexicon), lexicon.prior))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher, prior = pickle.loads(known.value)
         for rows, data, offsets in texts.blocks(batches, text):
-            for name, values in zip(("score", "n_terms", "n_quoted"), score(*known.value, data, offsets), strict=True):
+            for name, values in zip(("score", "n_terms", "n_quoted"), score(matcher, prior, data, offsets), strict=True):
                 rows = rows.append_column(name, pa.array(values))
             yield rows
 

@@ -6,26 +6,32 @@ import hashlib
 import math
 import os
 import random
+import re
+import subprocess
+import sys
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import deduplicated
 from eventide.llm import near_duplicates as near_duplicates_module
 from eventide.llm import texts
-from eventide.llm.decontamination import find_passages, remove_passages
+from eventide.llm.decontamination import _NgramSet, find_passages, remove_passages
 from eventide.llm.domain_scores import domain_scores
 from eventide.llm.near_duplicates import near_duplicates, shingle_sets
-from eventide.llm.packing import WINDOW, pack
-from eventide.llm.personal_data import find_personal_data
+from eventide.llm.packing import WINDOW, encoder, pack
+from eventide.llm.personal_data import KINDS, find_personal_data, pattern_spans, train
 from eventide.llm.quality_rules import judge
 from eventide.llm.repeated_passages import repeated_spans, shards, suffix_array
 from eventide.llm.sharding import balanced_shards, byte_size
-from eventide.llm.toxicity import learn, toxicity
+from eventide.llm.toxicity import TermMatcher, learn, toxicity
 from eventide.llm.web_archives import CHUNK, read_archives, write_archives
 
 SCHEMA = "doc_id long, text string, source string, shard string, found string, measures string, personal string, score string"
@@ -335,3 +341,88 @@ def test_recall_of_buckets_at_the_threshold():
         keys = [near_duplicates_module._bucket_keys(near_duplicates_module.signature(np.unique(np.concatenate([both, part])))) for part in (own[:n], own[n:])]
         missed += not len(np.intersect1d(*keys))
     assert missed == 0
+
+
+def _plain_patterns(text: str) -> list[tuple[int, int, str]]:
+    """Pattern matches of one text, by plain regular expressions."""
+    found = []
+    for kind, pattern in {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }.items():
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            doubled = [int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))]
+            if kind == "ip":
+                valid = all(int(p) <= 255 for p in m[0].split("."))
+            elif kind == "card":
+                valid = 14 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+            else:
+                valid = kind == "email" or 10 <= len(digits) <= 15
+            if valid:
+                found.append((m.start(), m.end(), kind))
+    return sorted(found)
+
+
+def test_personal_data_patterns_equal_plain_ones():
+    """Texts are made up of pieces that begin, break or join matches."""
+    pick, pieces = random.Random(2), ["a@b.c", "_d@e.f", "@", "x.y@", "1.2.3.4", ".5", "300.1.1.1", "4111111111111111", "4111-1111 ", "+1 (415) 555-0132", "+", " ", "0", "007", "é", "-", "%", "a", "\n", "("]
+    rows = ["".join(pick.choices(pieces, k=pick.randint(1, 9))) for _ in range(3000)]
+    raw = [r.encode() for r in rows]
+    offsets = np.cumsum([0, *map(len, raw)])
+    data = np.frombuffer(b"".join(raw), np.uint8)
+    at, got = texts.character_positions(data), defaultdict(list)
+    for a, b, kind in pattern_spans(data, offsets):
+        row = int(np.searchsorted(offsets, a, side="right")) - 1
+        got[row].append((int(at[a] - at[offsets[row]]), int(at[b] - at[offsets[row]]), KINDS[kind]))
+    for i, row in enumerate(rows):
+        assert sorted(got[i]) == _plain_patterns(row), row
+
+
+@pytest.mark.parametrize("run", ["7" * 1_000_000, "a@" * 300_000, "a" * 1_000_000 + "@", "0" * 5000 + "1.0.0.1", "1." * 400_000, "+1" + "(" * 500_000, "5 " * 400_000])
+def test_personal_data_takes_long_runs_in_its_stride(run):
+    data = np.frombuffer(run.encode(), np.uint8)
+    begun = time.monotonic()
+    found = pattern_spans(data, np.array([0, len(data)]))
+    assert time.monotonic() - begun < 20
+    assert [(a, KINDS[k]) for a, _, k in found[:1]] == ([(0, "ip")] if run.endswith("1.0.0.1") or run.startswith("1.") else [])
+
+
+def test_names_of_special_tokens_are_encoded_by_the_tokenizer_itself():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    exact, mine = Tokenizer.from_file(path), encoder(path)
+    for text in ["a<|endoftext|>b", "<|endoftext|>", "plain  text\n", "é" * 50 + " " * 9]:
+        assert mine.encode(text).tolist() == exact.encode(text, add_special_tokens=False).ids
+
+
+def test_workers_do_not_need_the_package():
+    """Objects sent to workers load where the package cannot be imported."""
+    code = "import pickle, sys; print(type(pickle.load(sys.stdin.buffer)).__name__)"
+    for value in (train(), TermMatcher(learn([("bad idiot", 1), ("good", 0)])), _NgramSet([])):
+        raw = cloudpickle.dumps(value)
+        done = subprocess.run([sys.executable, "-c", code], input=raw, capture_output=True, cwd="/", env={k: v for k, v in os.environ.items() if k != "PYTHONPATH"})
+        assert done.stdout.decode().strip() == type(value).__name__, done.stderr.decode()
+
+
+def test_pipeline_keeps_columns_with_clashing_names(spark, benchmark, tmp_path):
+    prose = [" ".join(f"{w} {common}" for w, common in zip(_prose(50 + i, 60).split(), ["the", "of", "and", "to"] * 15)) for i in range(5)]
+    rows = [(i, t, "s", 1, *[f"{i}"] * 7) for i, t in enumerate([*prose, prose[0] + " " + PASSAGE, "mail jo@mail.example.com " + prose[1] + _prose(70, 90)])]
+    names = ["found", "kept", "row", "personal", "measures", "document", "failed_rules"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int, " + ", ".join(f"{n} string" for n in names))
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, str(tmp_path))
+        assert after.columns == docs.columns, name
+        rows = after.collect()
+        assert rows, name
+        for r in rows:
+            assert {r[n] for n in names} == {str(r["doc_id"])}, name
+            assert r["n_chars"] == len(r["text"]), name
+    last = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r["doc_id"] for r in last.select("doc_id").collect()} <= set(range(7))
+    assert last.count() > 0
