@@ -22,6 +22,14 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("a", F.col("m").alias("b")))
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has one only, which itself has none."""
+    above = edges.groupBy("a").agg(F.count("*").alias("n"))
+    below = edges.select(F.col("b").alias("a"), F.lit(2).cast("long").alias("n")).distinct()
+    # A node that is on both sides, or on the left twice, sums to more than it may.
+    return above.unionByName(below).groupBy("a").agg(F.sum("n").alias("n")).where("n > 2").isEmpty() and above.where("n > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component): for every node with a link, the smallest node it reaches.
 
@@ -31,10 +39,6 @@ def components(links: DataFrame) -> DataFrame:
     their component have no row.
     """
     edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    seen = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        seen = state
+    while not _settled(edges):
         edges = materialize(_small_star(_large_star(edges).distinct()).distinct())
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))

@@ -227,9 +227,13 @@ def _linked(signed: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     settled = materialize(_settle(others.select("key", "id"), reached))
     still = settled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     crowded = materialize(settled.join(still.select("key", "low"), "key"))
+    if crowded.isEmpty():
+        return reached
     crowds = components(crowded.select(F.col("component").alias("a"), F.col("low").alias("b"))).toDF("component", "crowd")
     texts_left = crowded.select("id", "component").distinct().join(crowds, "component", "left").withColumn("crowd", F.coalesce("crowd", "component"))
-    more = _searched(materialize(texts_left.join(signed.select("id", "n_shingles"), "id")), docs, size, percent)
+    more = materialize(_searched(materialize(texts_left.join(signed.select("id", "n_shingles"), "id")), docs, size, percent))
+    if more.isEmpty():
+        return reached
     return components(more.unionByName(reached.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
 

@@ -23,6 +23,7 @@ import corpus_pipeline
 from corpus_pipeline import deduplicated
 from eventide.llm import near_duplicates as near_duplicates_module
 from eventide.llm import texts
+from eventide.llm.components import components
 from eventide.llm.decontamination import _NgramSet, find_passages, remove_passages
 from eventide.llm.domain_scores import domain_scores
 from eventide.llm.near_duplicates import near_duplicates, shingle_sets
@@ -426,3 +427,9 @@ def test_pipeline_keeps_columns_with_clashing_names(spark, benchmark, tmp_path):
     last = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in last.select("doc_id").collect()} <= set(range(7))
     assert last.count() > 0
+
+
+def test_components_of_chains_rings_and_pairs(spark):
+    links = [(i, i + 1) for i in range(100, 140)] + [(7, 5), (5, 9), (9, 7), (3, 3), (2, 1), (1, 2), (60, 50), (60, 51), (60, 52)]
+    got = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {i: 100 for i in range(101, 141)} | {7: 5, 9: 5, 2: 1, 51: 50, 52: 50, 60: 50}
