@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from eventide.operators.asof import join_latest
 from eventide.operators.cogroup import cogroup_kinds, window_cogroup, window_pairs, window_unmatched
+from eventide.operators.neighbours import with_neighbour
 from eventide.operators.parsing import distinct_lines, split_behavior_pair, split_user_info
-from eventide.session import new_work_dir
+from eventide.session import materialize, new_work_dir
+from eventide.sinks.loads import load_new
 from eventide.sources.tables import ACTIVITY_LINES, PROFILE_LINES, read_table
+from eventide.streaming import state
 
 PAIR_WINDOW = "2 minutes"
 DAY_WINDOW = "1 day"
@@ -115,6 +118,43 @@ def activity_latest_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return join_latest(activity_rows(spark, base_dir), profiles, "member", "arrival_ts", "line_id", ["profile_line_id", "name", "city"])
 
 
+def profile_versions(rows: DataFrame) -> DataFrame:
+    """Each member's versions of name and city, with the time from which and to which each was valid.
+
+    A line that repeats the values before it starts no version. Of lines that arrive at one instant,
+    that with the greatest ``line_id`` counts. The last version has no end.
+    """
+    known = rows.groupBy("member", "arrival_ts").agg(F.max(F.struct("line_id", "name", "city")).alias("p"))
+    known = known.select("member", F.col("arrival_ts").alias("valid_from"), "p.name", "p.city")
+    told = with_neighbour(known, "member", ["valid_from"], ["name", "city"], False, "before")
+    same = F.struct("name", "city").eqNullSafe(F.col("before"))
+    versions = told.where(~same).drop("before")
+    until = with_neighbour(versions, "member", ["valid_from"], ["valid_from"], True, "next")
+    return until.select("member", "name", "city", "valid_from", F.col("next.valid_from").alias("valid_to"))
+
+
+def load_profiles(lines: DataFrame, table_dir: str) -> DataFrame:
+    """Add profile lines to the history in ``table_dir`` and return the whole history.
+
+    The lines are kept under ``lines`` and those too short for their fields under ``quarantine``, each once. The
+    history is made from all lines kept, so lines may be loaded in any order; it is numbered like
+    the load that it includes, so a load that fails half-way is completed by the next one.
+    """
+    spark = lines.sparkSession
+    split = materialize(split_user_info(distinct_lines(lines)).withColumn("arrival_day", F.to_date("arrival_ts")))
+    load_new(split.where("short").select("line_id", "arrival_ts", "line", "n_fields", "arrival_day"), f"{table_dir}/quarantine", ["line_id"], "arrival_day")
+    rows = split.where("not short").select("line_id", "arrival_ts", "member", "name", "city", "arrival_day")
+    kept = load_new(rows, f"{table_dir}/lines", ["line_id"], "arrival_day")
+    number = max(state.committed_batches(spark, f"{table_dir}/lines"), default=0)
+    done = state.committed_batches(spark, f"{table_dir}/history").get(number)
+    return spark.read.parquet(done or state.write_batch(profile_versions(kept), f"{table_dir}/history", number))
+
+
+def profile_history(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load all profile lines into a history table of member profiles, and read the table back."""
+    return load_profiles(read_table(spark, base_dir, PROFILE_LINES, spread_rows=False), table_dir or new_work_dir(spark, "profile-history"))
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ----------
 
 # Distinct activity (left) and profile (right) lines split Java-style.
@@ -220,3 +260,15 @@ ACTIVITY_LATEST_PROFILE_SQL = "WITH " + SPLIT_MEMBER_LINES_SQL + r"""
 SELECT a.line_id, a.arrival_ts, a.member, a.behavior, l.p.line_id AS profile_line_id, l.p.name AS name, l.p.city AS city
 FROM a_rows a LEFT JOIN latest l ON a.line_id = l.line_id
 """
+
+PROFILE_HISTORY_SQL = "WITH " + SPLIT_MEMBER_LINES_SQL + r"""
+, told AS (
+    SELECT member, arrival_ts, arg_max({'name': name, 'city': city}, line_id) AS p FROM p_rows GROUP BY member, arrival_ts
+),
+versions AS (
+    SELECT * FROM told QUALIFY p IS DISTINCT FROM lag(p) OVER (PARTITION BY member ORDER BY arrival_ts)
+)
+SELECT member, p.name AS name, p.city AS city, arrival_ts AS valid_from,
+       lead(arrival_ts) OVER (PARTITION BY member ORDER BY arrival_ts) AS valid_to
+FROM versions
+"""

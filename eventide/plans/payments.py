@@ -10,6 +10,7 @@ same rows into a database table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.session import new_work_dir
 from eventide.sinks.tables import append_table, merge_latest, read_latest
@@ -54,6 +55,17 @@ def card_payment_latest_by_id(spark: SparkSession, base_dir: str, table_dir: str
     return read_latest(spark, table_dir).select(*PAY_CARD_COLUMNS)
 
 
+def card_payment_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments, distinct cards, amount and discount per day, bus line and transaction type, from each payment's latest version."""
+    latest = card_payment_latest_by_id(spark, base_dir)
+    return latest.groupBy("run_date", "line_name", "txn_type").agg(
+        F.count("*").alias("payments"),
+        F.count_distinct("card_no").alias("cards"),
+        F.sum("txn_amount").cast("decimal(22,2)").alias("amount"),
+        F.coalesce(F.sum("discount_amount"), F.lit(0)).cast("decimal(22,2)").alias("discount"),
+    )
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ----------
 
 CARD_PAYMENT_SINK_JOB_SQL = r"""
@@ -68,3 +80,9 @@ SELECT DISTINCT id, line_name, bus_no, card_no, card_kind, discount_amount, txn_
 FROM card_payments
 QUALIFY modify_time = max(modify_time) OVER (PARTITION BY id)
 """
+
+CARD_PAYMENT_DAILY_TOTALS_SQL = "WITH latest AS (" + CARD_PAYMENT_LATEST_BY_ID_SQL + r""")
+SELECT run_date, line_name, txn_type, count(*) AS payments, count(DISTINCT card_no) AS cards,
+       sum(txn_amount)::DECIMAL(22, 2) AS amount, coalesce(sum(discount_amount), 0)::DECIMAL(22, 2) AS discount
+FROM latest GROUP BY run_date, line_name, txn_type
+"""

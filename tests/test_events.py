@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.asof import join_latest
+from eventide.operators.neighbours import with_neighbour
 from eventide.operators.parsing import parse_behavior_lines, parse_topic_records
 from eventide.operators.windows import gap_sessions, sliding_counts
 from eventide.plans.behavior import load_behavior_events, read_behavior_events
+from eventide.plans.members import load_profiles
 from eventide.sinks.loads import CountTable
+from eventide.streaming import state
 
 DAY = dt.datetime(2026, 3, 2)
 
@@ -125,3 +128,31 @@ def test_repeated_repairs_change_nothing(spark, work_dir):
 def test_errors_of_a_topic_record_are_named_in_order(spark):
     rows = _records(spark, (0, "u", 1, {"ts": 1.5}), (1, "u", 1, "[1]"), (2, "u", 1, {"user_id": "x"})).withColumn("value", F.when(F.col("offset") != 1, F.col("value")))
     assert [r["error"] for r in parse_topic_records(rows).orderBy("offset").collect()] == ["bad_time", "tombstone", "missing_time"]
+
+
+def test_neighbours_are_found_across_parts(spark):
+    pick = random.Random(5)
+    rows = [(pick.choice(["hot"] * 8 + ["a", "", None]), i) for i in pick.sample(range(5000), 600)]
+    df = spark.createDataFrame(rows, "k string, at int").repartition(9)
+    places = {}
+    for k, at in sorted(rows, key=lambda r: r[1]):
+        places.setdefault(k, []).append(at)
+    for after in (True, False):
+        got = {(r["k"], r["at"]): r["beside"] and r["beside"]["at"] for r in with_neighbour(df, "k", ["at"], ["at"], after, "beside").collect()}
+        want = {}
+        for k, times in places.items():
+            beside = [*times[1:], None] if after else [None, *times[:-1]]
+            want |= {(k, at): other for at, other in zip(times, beside, strict=True)}
+        assert got == want
+
+
+def test_profile_versions_survive_repeated_and_disordered_loads(spark, work_dir):
+    told = [(1, 0, "m,Ann,30,Oslo"), (2, 5, "m,Ann,31,Oslo"), (3, 9, "m,Ann,31,Rome"), (4, 9, "m,Ann,31,Bonn"), (5, 20, "m,Ann,31,Oslo"), (6, 3, "n,,1,x"), (7, 4, "short,line")]
+    lines = spark.createDataFrame([(i, _at(m), line) for i, m, line in told], "line_id long, arrival_ts timestamp, line string")
+    load_profiles(lines.where("line_id in (1, 5, 7)"), work_dir)
+    want = {("m", "Ann", "Oslo", _at(0), _at(9)), ("m", "Ann", "Bonn", _at(9), _at(20)), ("m", "Ann", "Oslo", _at(20), None), ("n", "", "x", _at(3), None)}
+    for _ in range(2):
+        assert {tuple(r) for r in load_profiles(lines, work_dir).collect()} == want
+    assert len(state.committed_batches(spark, f"{work_dir}/history")) == 2
+    assert [r["line_id"] for r in spark.read.option("recursiveFileLookup", "true").parquet(f"{work_dir}/quarantine").collect()] == [7]
+    assert load_profiles(lines.where("line_id < 0"), f"{work_dir}/empty").count() == 0
