@@ -17,6 +17,7 @@ from eventide.plans.behavior import load_behavior_events, read_behavior_events
 from eventide.plans.members import load_profiles
 from eventide.sinks.loads import CountTable
 from eventide.streaming import state
+from eventide.streaming.alerts import CartAlertJob
 
 DAY = dt.datetime(2026, 3, 2)
 
@@ -156,3 +157,26 @@ def test_profile_versions_survive_repeated_and_disordered_loads(spark, work_dir)
     assert len(state.committed_batches(spark, f"{work_dir}/history")) == 2
     assert [r["line_id"] for r in spark.read.option("recursiveFileLookup", "true").parquet(f"{work_dir}/quarantine").collect()] == [7]
     assert load_profiles(lines.where("line_id < 0"), f"{work_dir}/empty").count() == 0
+
+
+def test_carts_left_for_half_an_hour_raise_one_alert(spark, work_dir):
+    def did(offset, behavior, minute, item="i", user="u"):
+        at = _at(minute).strftime("%Y-%m-%dT%H:%M:%SZ")
+        return (offset, str(offset), offset, {"user_id": user, "item_id": item, "behavior": behavior, "ts": at})
+
+    batches = [
+        [did(0, "cart", 0), did(1, " Cart", 10, "late"), did(2, "cart", 0, "edge"), did(3, "cart", 5, None)],
+        [did(4, "buy", 30, "edge"), did(5, "buy", 30.1), did(6, "pv", 40.1, None, None)],  # decides 0 (bought 6 s late), not 1
+        [did(7, "pv", 41), did(8, "buy", 20, "late"), did(9, "buy", 3, "old"), did(10, "cart", 0, "old"), did(11, "cart", 0, "gone"), did(12, "buy", 1, "gone")],
+        [did(13, "cart", 39, "open"), did(14, "cart", 39, "bought"), did(15, "BUY ", 39, "bought")],
+    ]
+    job = CartAlertJob(work_dir)
+    for number, rows in enumerate(batches):
+        again = [batches[number - 1][-1]] if number else []  # sent again, in the next batch
+        again = [(row[0] + 100, *row[1:]) for row in again]
+        for _ in range(2 if number == 1 else 1):  # a batch that is replayed
+            job(_records(spark, *rows, *again), number)
+    assert {r["offset"] for r in job.results(spark).collect()} == {0, 1, 11}
+    job.finish(spark)
+    got = job.results(spark)
+    assert sorted((r["offset"], r["item_id"]) for r in got.collect()) == [(0, "i"), (1, "late"), (11, "gone"), (13, "open")]
