@@ -15,6 +15,7 @@ from eventide.session import materialize
 from eventide.sources.tables import table_path
 
 SHARDS = 16
+PART_ROWS = 1_000_000  # rows of a partition whose sizes are summed in order, about
 
 
 def byte_size(text: Column) -> Column:
@@ -34,7 +35,7 @@ def balanced_shards(rows: DataFrame, order: str, size: str, shards: int = SHARDS
     """
     keep = [c for c in rows.columns if c not in ("shard", "slot")]
     ranged = rows.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(order).alias("key"), F.col(size).cast("long").alias("size"), F.xxhash64(*[F.col(f"`{c}`") for c in keep]).alias("tie"))
-    n = max(rows.sparkSession.sparkContext.defaultParallelism, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // PART_ROWS)
     # Written once: the partition of a row must not change when a lost task is run again.
     dealt = materialize(ranged.repartitionByRange(n, "key", "tie").withColumn("part", F.spark_partition_id()))
 
