@@ -3,10 +3,12 @@
 Every window of ``length`` bytes belongs to the anchor inside it: the short
 gram with the smallest hash. Equal windows have equal anchors, so shards split
 by anchor never part them. A run of windows around one anchor is a segment.
-Equal segments are settled by their hashes; where different segments share an
-anchor, their texts meet in a shard, whose suffix array is built by induced
-sorting and brings equal windows together. An anchor with more text than a shard
-holds is dealt out window by window, by their hashes.
+Equal segments are settled by their hashes, first inside each task, so that a
+passage of very many texts sends few rows to the task of its anchor. Where
+different segments share an anchor, their texts meet in a shard. Its suffix array,
+built by induced sorting, and the common prefixes of neighbours in it tell which
+windows are equal. An anchor with more text than a shard holds is dealt out window
+by window, by their hashes.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,8 @@ LENGTH = 100  # bytes of a repeated string
 GRAM = 24  # bytes of an anchor
 PIECE = 1 << 20  # text bytes searched at once
 SHARD = 1 << 20  # segment bytes of an anchor that are sorted at once, at most
-_BETWEEN = 0xFF  # ends a segment; never part of UTF-8
+GATHERED = 1 << 19  # segments that a task compares before it sends them on
+_BETWEEN = b"\xff"  # ends a segment; never part of UTF-8
 
 
 def _sums(data: np.ndarray) -> np.ndarray:
@@ -151,6 +155,24 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return induce(leftmost)
 
 
+def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+    """For each position of the text, the bytes its suffix shares with the one before it in ``order``, ``limit`` at most.
+
+    All listed suffixes have at least ``limit`` bytes.
+    """
+    shared = np.zeros(len(text), np.int64)
+    padded = np.append(text, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(text) + 1, np.uint64, padded, strides=(1,))  # the eight bytes from each position on
+    before, own = order[:-1], order[1:]
+    for at in range(0, limit, 8):
+        differ = eights[before + at] ^ eights[own + at]
+        alike = differ == 0
+        shared[own[~alike]] = at + (differ[~alike].view(np.uint8).reshape(-1, 8) != 0).argmax(axis=1)
+        before, own = before[alike], own[alike]
+    shared[own] = limit
+    return np.minimum(shared, limit)
+
+
 def repeated_windows(text: np.ndarray, length: int) -> np.ndarray:
     """For each position, whether its ``length`` bytes also start at an earlier position of the text."""
     again = np.zeros(len(text), bool)
@@ -158,49 +180,94 @@ def repeated_windows(text: np.ndarray, length: int) -> np.ndarray:
         return again
     order = suffix_array(text, length)
     order = order[order <= len(text) - length]
-    prints = _range_hashes(_sums(text), order, order + length)
-    heads = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
+    heads = np.flatnonzero(common_prefixes(text, order, length)[order] < length)
     earliest = np.repeat(np.minimum.reduceat(order, heads), np.diff(np.append(heads, len(order))))
     again[order] = order > earliest
     return again
 
 
+def _compared(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """(anchor, segment, id, start, end) of segments; those that equal an earlier one of these come as spans without an anchor."""
+    anchor, segment, ids, start, end = (np.concatenate(c) for c in zip(*parts, strict=True))
+    kind = texts.mix(anchor) + segment
+    order = np.argsort(kind, kind="stable")
+    alike = kind[order][1:] == kind[order][:-1]
+    several = order[np.append(alike, False) | np.append(False, alike)] if len(order) else order
+    several = several[np.lexsort((start[several], ids[several], kind[several]))]
+    heads = np.append(True, kind[several][1:] != kind[several][:-1])[: len(several)]
+    first = several[heads][np.cumsum(heads) - 1]
+    copy = np.zeros(len(kind), bool)
+    copy[several] = (ids[several] != ids[first]) | (start[several] != start[first])
+
+    copies = np.flatnonzero(copy)
+    own, a, b = ids[copies], start[copies], end[copies]
+    new = np.append(True, (own[1:] != own[:-1]) | (a[1:] > b[:-1]) | (a[1:] < a[:-1]))[: len(copies)]
+    heads = np.flatnonzero(new)
+    tails = np.append(heads[1:], len(copies))[: len(heads)] - 1
+    none = np.zeros(len(heads), np.int64)
+    columns = [(none, anchor.view(np.int64)), (none, segment.view(np.int64)), (own[heads], ids), (a[heads], start), (b[tails], end)]
+    made = [np.concatenate([spans, rest[~copy]]) for spans, rest in columns]
+    known = np.arange(len(made[0])) < len(heads)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(made[0], mask=known), pa.array(made[1], mask=known), pa.array(made[2]), pa.array(made[3].astype(np.int32)), pa.array(made[4].astype(np.int32))],
+        ["anchor", "segment", "id", "start", "end"],
+    )
+
+
+def _sent_on(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Segments of a task as rows, ``GATHERED`` or a few more compared at a time."""
+    waiting, n = [], 0
+    for columns in found:
+        waiting.append(columns)
+        n += len(columns[0])
+        if n >= GATHERED:
+            yield _compared(waiting)
+            waiting, n = [], 0
+    if waiting:
+        yield _compared(waiting)
+
+
 def _segments(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor, segment, id, start, end) of all (id, text) rows."""
+    """(anchor, segment, id, start, end) of all (id, text) rows; without an anchor, a span known to be copied."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for rows, data, offsets in texts.blocks(batches, "text", PIECE):
             ids = rows.column("id").to_numpy()
             for part, at, numbers, shift in _pieces(rows, data, offsets, length):
                 anchor, segment, first, last = anchored_segments(part, at, length)
                 row = np.searchsorted(at, first, side="right") - 1
                 base = shift[row] - at[row]
-                columns = [anchor.view(np.int64), segment.view(np.int64), ids[numbers[row]], (first + base).astype(np.int32), (last + base).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "segment", "id", "start", "end"])
+                yield anchor, segment, ids[numbers[row]], first + base, last + base
 
-    return docs.mapInArrow(find, "anchor long, segment long, id long, start int, end int")
+    return docs.mapInArrow(lambda batches: _sent_on(find(batches)), "anchor long, segment long, id long, start int, end int")
 
 
 def _settled(segments: DataFrame) -> DataFrame:
     """Segments that need no text: ``copy`` marks those that equal an earlier one.
 
     The rest are the first of their kind under an anchor that has other kinds
-    too. Segments alone under their anchor are left out.
+    too. Segments alone under their anchor are left out. A segment listed twice,
+    as where a row is repeated, counts once.
     """
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("copy", pa.bool_()), ("anchor", pa.int64()), ("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
         waiting, previous, shared = None, None, False  # the last first-of-its-kind, until the next one is known
         for batch in batches:
+            known = batch.filter(pc.is_null(batch.column("anchor")))
+            yield pa.RecordBatch.from_arrays([pa.array(np.ones(known.num_rows, bool)), *known.select(schema.names[1:]).columns], schema=schema)
+            batch = batch.filter(pc.is_valid(batch.column("anchor")))
             if not batch.num_rows:
                 continue
-            anchor, segment = (batch.column(c).to_numpy() for c in ("anchor", "segment"))
-            new = np.ones(len(anchor), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (segment[1:] != segment[:-1])
-            new[0] = previous != (anchor[0], segment[0])
-            previous = (anchor[-1], segment[-1])
-            columns = batch.select(["anchor", "id", "start", "end"])
-            copies = columns.filter(pa.array(~new))
+            place = np.stack([batch.column(c).to_numpy() for c in ("anchor", "segment", "id", "start")])
+            changed = np.ones(place.shape, bool)
+            changed[:, 1:] = place[:, 1:] != place[:, :-1]
+            if previous is not None:
+                changed[:, 0] = place[:, 0] != previous
+            previous = place[:, -1]
+            new = changed[0] | changed[1]
+            columns = batch.select(schema.names[1:])
+            copies = columns.filter(pa.array(~new & changed.any(axis=0)))
             yield pa.RecordBatch.from_arrays([pa.array(np.ones(copies.num_rows, bool)), *copies.columns], schema=schema)
             firsts = pa.Table.from_batches(([waiting] if waiting is not None else []) + [columns.filter(pa.array(new))])
             if not firsts.num_rows:
@@ -216,7 +283,7 @@ def _settled(segments: DataFrame) -> DataFrame:
         if waiting is not None and shared:
             yield pa.RecordBatch.from_arrays([pa.array([False]), *waiting.columns], schema=schema)
 
-    ordered = segments.repartition("anchor").sortWithinPartitions("anchor", "segment", "id", "start")
+    ordered = segments.repartition(F.coalesce("anchor", "id")).sortWithinPartitions("anchor", "segment", "id", "start")
     return ordered.mapInArrow(settle, "copy boolean, anchor long, id long, start int, end int")
 
 
@@ -255,18 +322,17 @@ def shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[tuple
 def _windows(segments: DataFrame, length: int) -> DataFrame:
     """(anchor, segment, id, start, end) of every window of the segments; its hash is both its anchor and its segment."""
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for rows, data, offsets in texts.blocks(batches, "bytes", PIECE):
             n = np.diff(offsets) - length + 1
             row = np.repeat(np.arange(len(n)), n)
             within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
             at = offsets[row] + within
-            prints = pa.array(_range_hashes(_sums(data), at, at + length).view(np.int64))
+            prints = _range_hashes(_sums(data), at, at + length)
             start = rows.column("start").to_numpy()[row] + within
-            columns = [prints, prints, rows.column("id").take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array((start + length).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "segment", "id", "start", "end"])
+            yield prints, prints, rows.column("id").to_numpy()[row], start, start + length
 
-    return segments.mapInArrow(deal, "anchor long, segment long, id long, start int, end int")
+    return segments.mapInArrow(lambda batches: _sent_on(deal(batches)), "anchor long, segment long, id long, start int, end int")
 
 
 def _sorted_out(segments: DataFrame, length: int, shard: int) -> DataFrame:
@@ -276,8 +342,8 @@ def _sorted_out(segments: DataFrame, length: int, shard: int) -> DataFrame:
     """
 
     def search(rows: list[tuple]) -> pa.RecordBatch:
-        rows.sort(key=lambda r: (r[1], r[2]))
-        text = np.frombuffer(b"".join(r[3] + b"\xff" for r in rows), np.uint8)
+        rows = sorted({r[1:3]: r for r in rows}.values(), key=lambda r: r[1:3])
+        text = np.frombuffer(b"".join(r[3] + _BETWEEN for r in rows), np.uint8)
         sizes = np.array([len(r[3]) for r in rows])
         at = np.cumsum(np.append(0, sizes + 1))[:-1]
         again = repeated_windows(text, length)
@@ -308,7 +374,8 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     A byte counts if a string of ``length`` bytes around it also starts
     earlier: in a smaller id, or before it in the same text. Spans can touch
     or overlap. Null, empty and short texts have none. Rows without an id are
-    neither searched nor changed; rows that repeat an id must repeat its text.
+    neither searched nor changed; rows that repeat an id must repeat its text,
+    and count as one.
     """
     named = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and octet_length(text) >= " + str(length))
     settled = materialize(_settled(_segments(named, length)))

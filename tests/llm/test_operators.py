@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from corpus_pipeline import deduplicated
 from eventide.llm import near_duplicates as near_duplicates_module
+from eventide.llm import repeated_passages as repeated_passages_module
 from eventide.llm import texts
 from eventide.llm.components import components
 from eventide.llm.decontamination import _NgramSet, find_passages, remove_passages
@@ -30,7 +31,7 @@ from eventide.llm.near_duplicates import near_duplicates, shingle_sets
 from eventide.llm.packing import WINDOW, encoder, pack
 from eventide.llm.personal_data import KINDS, find_personal_data, pattern_spans, train
 from eventide.llm.quality_rules import judge
-from eventide.llm.repeated_passages import repeated_spans, shards, suffix_array
+from eventide.llm.repeated_passages import common_prefixes, repeated_spans, shards, suffix_array
 from eventide.llm.sharding import balanced_shards, byte_size
 from eventide.llm.toxicity import TermMatcher, learn, toxicity
 from eventide.llm.web_archives import CHUNK, read_archives, write_archives
@@ -171,17 +172,55 @@ def test_suffixes_are_in_order():
             assert order == sorted(range(n), key=lambda i: text[i:])
 
 
-def test_repeated_bytes_equal_a_plain_search(docs):
+def test_common_prefixes_stop_at_the_limit():
+    pick = random.Random(1)
+    text = "".join(pick.choices("ab", k=400)) + "abcdefghij" * 12 + "".join(pick.choices("ab", k=60))
+    for limit in (3, 8, 20):
+        order = [i for i in sorted(range(len(text)), key=lambda i: text[i:]) if i <= len(text) - limit]
+        got = common_prefixes(np.frombuffer(text.encode(), np.uint8), np.array(order), limit)
+        for before, own in zip(order, order[1:]):
+            assert got[own] == len(os.path.commonprefix([text[before : before + limit], text[own : own + limit]]))
+
+
+def _repeated_bytes(rows: list[tuple[int, str]], length: int = 100) -> dict[int, set[int]]:
+    """Bytes inside a string that also starts earlier, by a plain search."""
     seen, want = set(), {}
-    for i, text in enumerate(TEXTS[:-1]):
-        raw, gone = (text or "").encode(), set()
-        for k in range(len(raw) - 99):
-            if raw[k : k + 100] in seen:
-                gone.update(range(k, k + 100))
-            seen.add(raw[k : k + 100])
-        want[i] = gone
+    for i, text in sorted(rows):
+        raw, gone = text.encode(), set()
+        for k in range(len(raw) - length + 1):
+            if raw[k : k + length] in seen:
+                gone.update(range(k, k + length))
+            seen.add(raw[k : k + length])
+        if gone:
+            want[i] = gone
+    return want
+
+
+def test_a_passage_of_most_texts_sends_few_rows_to_one_task(spark):
+    """Copies met in one task leave it as spans; those met later are found by anchor."""
+    rows = [(i, _prose(900 + i, 6 + i % 5) + " " + PASSAGE + ("" if i % 3 else " " + _prose(900 - i % 7, 25))) for i in range(240)]
+    random.Random(3).shuffle(rows)
+    docs = spark.createDataFrame(rows, "id long, text string").repartition(4)
+    segments = repeated_passages_module._segments(docs, 100)
+    assert segments.where("anchor is not null").groupBy("anchor", "segment").count().agg(F.max("count")).first()[0] <= 4
+    for how in ({}, {"shard": 300}):
+        got = {r["id"]: {b for s in r.spans for b in range(s.start, s.end)} for r in repeated_spans(docs, "id", **how).collect()}
+        assert got == _repeated_bytes(rows)
+
+
+def test_a_repeated_row_is_no_copy_of_itself(spark):
+    rows = [(1, BASE), (1, BASE), (2, PASSAGE + BASE[:150]), (2, PASSAGE + BASE[:150])]
+    for parts in (1, 4):
+        for how in ({}, {"shard": 100}):
+            found = repeated_spans(spark.createDataFrame(rows, "id long, text string").repartition(parts), "id", **how).collect()
+            got = {r["id"]: {b for s in r.spans for b in range(s.start, s.end)} for r in found}
+            assert got == _repeated_bytes([rows[0], rows[2]])
+
+
+def test_repeated_bytes_equal_a_plain_search(docs):
+    want = _repeated_bytes([(i, text or "") for i, text in enumerate(TEXTS[:-1])])
     got = {r.doc_id: {b for s in r.spans for b in range(s.start, s.end)} for r in repeated_spans(docs.where("doc_id <> 11")).collect()}
-    assert got == {i: g for i, g in want.items() if g}
+    assert got == want
 
 
 def test_very_common_passages_are_dealt_out_by_window(docs):
