@@ -160,17 +160,27 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
 
     All listed suffixes have at least ``limit`` bytes.
     """
-    shared = np.zeros(len(text), np.int64)
+    own = np.sort(order[1:])
+    before = np.zeros(len(text), np.int64)
+    before[order[1:]] = order[:-1]
+    before = before[own]
+    # Where both suffixes of a pair are one byte on from those of the pair before, the two pairs
+    # differ at the same byte; only the last pair of such a run is compared in full.
+    last = np.append((own[1:] != own[:-1] + 1) | (before[1:] != before[:-1] + 1), True)[: len(own)]
+    differ_at = own.copy()
     padded = np.append(text, np.zeros(8, np.uint8))
     eights = np.ndarray(len(text) + 1, np.uint64, padded, strides=(1,))  # the eight bytes from each position on
-    before, own = order[:-1], order[1:]
+    going = np.flatnonzero(last)
     for at in range(0, limit, 8):
-        differ = eights[before + at] ^ eights[own + at]
-        alike = differ == 0
-        shared[own[~alike]] = at + (differ[~alike].view(np.uint8).reshape(-1, 8) != 0).argmax(axis=1)
-        before, own = before[alike], own[alike]
-    shared[own] = limit
-    return np.minimum(shared, limit)
+        change = eights[before[going] + at] ^ eights[own[going] + at]
+        ended = change != 0
+        differ_at[going[ended]] += at + (change[ended].view(np.uint8).reshape(-1, 8) != 0).argmax(axis=1)
+        going = going[~ended]
+    differ_at[going] += limit
+    known = np.where(last | (text[own] != text[before]), np.arange(len(own)), len(own))
+    shared = np.zeros(len(text), np.int64)
+    shared[own] = np.minimum(differ_at[np.minimum.accumulate(known[::-1])[::-1]] - own, limit)
+    return shared
 
 
 def repeated_windows(text: np.ndarray, length: int) -> np.ndarray:

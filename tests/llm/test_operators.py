@@ -176,7 +176,7 @@ def test_common_prefixes_stop_at_the_limit():
     pick = random.Random(1)
     text = "".join(pick.choices("ab", k=400)) + "abcdefghij" * 12 + "".join(pick.choices("ab", k=60))
     for limit in (3, 8, 20):
-        order = [i for i in sorted(range(len(text)), key=lambda i: text[i:]) if i <= len(text) - limit]
+        order = [i for i in sorted(range(len(text)), key=lambda i: (text[i : i + limit], pick.random())) if i <= len(text) - limit]
         got = common_prefixes(np.frombuffer(text.encode(), np.uint8), np.array(order), limit)
         for before, own in zip(order, order[1:]):
             assert got[own] == len(os.path.commonprefix([text[before : before + limit], text[own : own + limit]]))
