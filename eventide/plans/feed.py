@@ -188,18 +188,19 @@ def sink_tuple_text(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return lines
 
 
-def approx_distinct_users_per_window(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact records and HyperLogLog++ distinct users per 30-minute window.
+def approx_distinct_users_per_window(spark: SparkSession, base_dir: str, log_registers: int = 14) -> DataFrame:
+    """Exact records and approximate distinct users per 30-minute window.
 
-    ``rsd`` 0.01 keeps the estimate well inside 5% of the exact count; the
-    sketch is a fixed-size buffer per window, merged across tasks.
+    The sketch lists the users of a small window one by one, which makes its
+    count all but exact, and has 2 ** ``log_registers`` registers for a large
+    one, with a standard error below 1%. Its size is bounded, and tasks merge theirs.
     """
     valid = valid_feed(spark, base_dir)
     return (
         valid.groupBy(F.window("event_ts", USER_WINDOW).alias("w"))
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.approx_count_distinct("user_id", rsd).cast("double").alias("users_approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_registers)).cast("double").alias("users_approx"),
         )
         .select(F.col("w.start").alias("window_start"), "records", "users_approx")
     )

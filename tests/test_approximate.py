@@ -24,7 +24,7 @@ def test_distinct_users_within_five_percent(spark, data_root, sf):
     for r in exact:
         records, users = approx[r.ws]
         assert records == r.n
-        assert abs(users - r.u) <= 0.05 * r.u
+        assert abs(users - r.u) <= (0.05 * r.u if r.u >= 100 else 0)
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
