@@ -17,7 +17,7 @@ from typing import Any, Protocol
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -253,44 +253,52 @@ def cogroup_apply(
     which keeps its groups in Spark's state store across micro-batches.
     """
 
+    def absent(kind: T.DataType) -> Column:
+        # pandas turns whole numbers beside nulls into floats, which merges large ones; zeros keep them whole.
+        return F.lit(0 if isinstance(kind, T.IntegralType) else None).cast(kind)
+
     def windowed(df: DataFrame) -> DataFrame:
         w = F.window(time_col, size)
-        return df.withColumn("window_start", w.start).withColumn("window_end", w.end)
+        df = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
+        return df.withColumn("_no_key", F.col(key).isNull()).withColumn(key, F.coalesce(key, absent(df.schema[key].dataType)))
 
     lw, rw = windowed(left), windowed(right)
     group = [key, "window_start", "window_end"]
-    l_cols = [c for c in lw.columns if c not in group]
-    r_cols = [c for c in rw.columns if c not in group]
+    parts = ["_no_key", *group]
+    l_cols = [c for c in lw.columns if c not in parts]
+    r_cols = [c for c in rw.columns if c not in parts]
     l_types = {c: lw.schema[c].dataType for c in l_cols}
     r_types = {c: rw.schema[c].dataType for c in r_cols}
     tagged = lw.select(
-        *group,
+        *parts,
         F.lit(0).alias("_side"),
         *[F.col(c).alias(f"_l_{c}") for c in l_cols],
-        *[F.lit(None).cast(r_types[c]).alias(f"_r_{c}") for c in r_cols],
+        *[absent(r_types[c]).alias(f"_r_{c}") for c in r_cols],
     ).unionByName(
         rw.select(
-            *group,
+            *parts,
             F.lit(1).alias("_side"),
-            *[F.lit(None).cast(l_types[c]).alias(f"_l_{c}") for c in l_cols],
+            *[absent(l_types[c]).alias(f"_l_{c}") for c in l_cols],
             *[F.col(c).alias(f"_r_{c}") for c in r_cols],
         )
     )
     out_names = _names(schema)
 
     def apply(g: pd.DataFrame) -> pd.DataFrame:
+        if g["_no_key"].iloc[0]:
+            g = g.assign(**{key: None})
         lg, rg = g[g["_side"] == 0], g[g["_side"] == 1]
         lf = lg[group + [f"_l_{c}" for c in l_cols]].rename(columns={f"_l_{c}": c for c in l_cols})
         rf = rg[group + [f"_r_{c}" for c in r_cols]].rename(columns={f"_r_{c}": c for c in r_cols})
         return fn(lf.reset_index(drop=True), rf.reset_index(drop=True))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        outs = (apply(g) for g in _sorted_groups(batches, group))
+        outs = (apply(g) for g in _sorted_groups(batches, parts))
         while some := list(islice(outs, GROUPS_PER_BATCH)):
             yield pd.concat(some, ignore_index=True)[out_names]
 
     n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tagged.repartition(n, *group).sortWithinPartitions(*group).mapInPandas(run, schema)
+    return tagged.repartition(n, *parts).sortWithinPartitions(*parts).mapInPandas(run, schema)
 
 
 # --- sinks ---------------------------------------------------------------------------

@@ -135,3 +135,19 @@ def test_cogroup_function_sees_each_group_once(spark):
     counts = {None if r.k is None or r.k != r.k else int(r.k): (r.n_left, r.n_right) for r in got}
     assert len(got) == 1_502
     assert (counts[None], counts[7], counts[8], counts[9_999]) == ((12_000, 1), (2, 1), (2, 0), (0, 1))
+
+
+def test_cogroup_function_keeps_large_whole_numbers_apart(spark):
+    """Keys and values beyond 2**53, beside rows without a key."""
+    t0, big = dt.datetime(2020, 3, 2), 2**53
+    left = spark.createDataFrame([(big, t0, big + 1), (big + 1, t0, big + 3), (None, t0, 5)], "k long, at timestamp, a long").coalesce(1)
+    right = spark.createDataFrame([(big + 1, t0, big + 5), (0, t0, 6)], "k long, at timestamp, b long").coalesce(1)
+
+    def lines(lf, rf):
+        import pandas as pd
+
+        head = lf if len(lf) else rf
+        return pd.DataFrame({"line": [f"{head['k'].iloc[0]} {list(map(int, lf['a']))} {list(map(int, rf['b']))}"]})
+
+    got = {r.line for r in udfs.cogroup_apply(left, right, "k", "at", "1 minute", lines, "line string").collect()}
+    assert got == {f"{big} [{big + 1}] []", f"{big + 1} [{big + 3}] [{big + 5}]", "None [5] []", "0 [] [6]"}
