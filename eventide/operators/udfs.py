@@ -10,9 +10,11 @@ window.
 
 from __future__ import annotations
 
+import datetime as dt
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any, Protocol
 
 import pandas as pd
@@ -67,6 +69,17 @@ def _names(schema: T.StructType | str) -> list[str]:
     return [f.name for f in schema.fields]
 
 
+def _plain(column: pa.Array) -> list:
+    """The column's plain Python values, as by ``to_pylist``, which is slow with times that have a zone."""
+    if pa.types.is_struct(column.type):
+        names = [f.name for f in column.type]
+        rows = zip(*map(_plain, column.flatten()))
+        return [dict(zip(names, row)) if valid else None for row, valid in zip(rows, column.is_valid().to_pylist())]
+    if column.type == pa.timestamp("us", "UTC"):
+        return [t and t.replace(tzinfo=dt.UTC) for t in column.to_numpy(zero_copy_only=False).tolist()]
+    return column.to_pylist()
+
+
 # --- one row in, any number out ---------------------------------------------------
 
 
@@ -233,14 +246,52 @@ def _sorted_groups(batches: Iterator[pd.DataFrame], group: list[str]) -> Iterato
         yield pd.concat(held)
 
 
+def _cogroup_records(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    time_col: str,
+    size: str,
+    fn: Callable[[list[dict], list[dict]], Iterable[dict]],
+    schema: T.StructType | str,
+) -> DataFrame:
+    """``cogroup_apply`` for a function of plain records."""
+    group = [key, "window_start", "window_end"]
+
+    def tagged(df: DataFrame, side: str) -> DataFrame:
+        row = F.struct(*[c for c in df.columns if c != key]).alias(side)
+        return df.withColumn("_w", F.window(time_col, size)).select(key, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), row)
+
+    both = tagged(left, "_left").unionByName(tagged(right, "_right"), allowMissingColumns=True)
+    arrow = left.sparkSession.createDataFrame([], schema).toArrow().schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*map(_plain, batch.columns)))
+
+        def results() -> Iterator[dict]:
+            for k, members in groupby(rows, key=itemgetter(0, 1, 2)):
+                shared, lefts, rights = dict(zip(group, k)), [], []
+                for *_, l_row, r_row in members:
+                    (rights if l_row is None else lefts).append({**shared, **(l_row or r_row)})
+                yield from fn(lefts, rights)
+
+        done = results()
+        while some := list(islice(done, GROUPS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow)
+
+    n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return both.repartition(n, *group).sortWithinPartitions(*group).mapInArrow(run, schema)
+
+
 def cogroup_apply(
     left: DataFrame,
     right: DataFrame,
     key: str,
     time_col: str,
     size: str,
-    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame] | Callable[[list[dict], list[dict]], Iterable[dict]],
     schema: T.StructType | str,
+    frames: bool = True,
 ) -> DataFrame:
     """Apply ``fn(left_rows, right_rows)`` to both sides of every key and window.
 
@@ -251,7 +302,13 @@ def cogroup_apply(
     group. A group is held by one task, so keys must have bounded rows per window.
     Tables only: on streams use ``eventide.operators.cogroup.window_cogroup``,
     which keeps its groups in Spark's state store across micro-batches.
+
+    Making pandas frames takes milliseconds a group. With ``frames=False``, ``fn`` gets each
+    side as a list of dicts of plain Python values, null as None, and returns its
+    result rows as dicts: the form for many small groups.
     """
+    if not frames:
+        return _cogroup_records(left, right, key, time_col, size, fn, schema)
 
     def absent(kind: T.DataType) -> Column:
         # pandas turns whole numbers beside nulls into floats, which merges large ones; zeros keep them whole.

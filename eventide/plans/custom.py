@@ -180,18 +180,18 @@ def udf_all_window(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- function of both co-group sides ---------------------------------------------------
 
 
-def pair_lists(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+def pair_lists(left: list[dict], right: list[dict]) -> list[dict]:
     """User co-group function: sorted behaviours and sorted (name, city) pairs of one member and window."""
-    head = left if len(left) else right
-    return pd.DataFrame(
+    head = (left or right)[0]
+    return [
         {
-            "member": [head["member"].iloc[0]],
-            "window_start": [head["window_start"].iloc[0]],
-            "window_end": [head["window_end"].iloc[0]],
-            "left": [sorted(left["behavior"].tolist())],
-            "right": [[{"name": n, "city": c} for n, c in sorted(zip(right["name"], right["city"]))]],
+            "member": head["member"],
+            "window_start": head["window_start"],
+            "window_end": head["window_end"],
+            "left": sorted(row["behavior"] for row in left),
+            "right": [{"name": n, "city": c} for n, c in sorted((row["name"], row["city"]) for row in right)],
         }
-    )
+    ]
 
 
 def udf_cogroup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,6 +205,7 @@ def udf_cogroup(spark: SparkSession, base_dir: str) -> DataFrame:
         pair_lists,
         "member string, window_start timestamp, window_end timestamp, left array<string>, "
         "right array<struct<name:string,city:string>>",
+        frames=False,
     )
 
 

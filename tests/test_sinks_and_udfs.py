@@ -151,3 +151,21 @@ def test_cogroup_function_keeps_large_whole_numbers_apart(spark):
 
     got = {r.line for r in udfs.cogroup_apply(left, right, "k", "at", "1 minute", lines, "line string").collect()}
     assert got == {f"{big} [{big + 1}] []", f"{big + 1} [{big + 3}] [{big + 5}]", "None [5] []", "0 [] [6]"}
+
+
+def test_cogroup_function_of_plain_records_takes_many_small_groups(spark):
+    """Each group once, rows without a key included; whole numbers beside nulls stay whole, and times keep their zone."""
+    t0, big = dt.datetime(2020, 3, 2), 2**53 + 1
+    key = F.when(F.col("id") > 2, F.col("id") % 50_000)
+    left = spark.range(60_000).select(key.alias("k"), F.lit(t0).alias("at"), F.when(F.col("id") % 2 == 0, F.lit(big)).alias("a"))
+    right = spark.createDataFrame([(None, t0, 1), (7, t0, 2), (99_999, t0, 3)], "k long, at timestamp, b int")
+
+    def sizes(lefts, rights):
+        head = (lefts or rights)[0]
+        assert head["window_start"] == head["at"] == t0.replace(tzinfo=dt.UTC)
+        yield {"k": head["k"], "a": [r["a"] for r in lefts], "b": [r["b"] for r in rights]}
+
+    rows = udfs.cogroup_apply(left, right, "k", "at", "1 minute", sizes, "k long, a array<long>, b array<int>", frames=False).collect()
+    got = {r.k: (sorted(r.a, key=str), r.b) for r in rows}
+    assert len(rows) == len(got) == 50_002
+    assert (got[None], got[7], got[99_999], got[20_000]) == (([big, big, None], [1]), ([None, None], [2]), ([], [3]), ([big], []))
