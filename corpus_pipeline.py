@@ -1,9 +1,9 @@
 """From raw documents to packed training windows, stage by stage.
 
 Each stage takes the documents that the stage before it kept and returns
-documents with the same columns; the last returns the packed pieces. Between
-stages the rows are written as Parquet and read again, so a lost executor never
-costs more than the stage that is running.
+documents with the same columns; the last returns the packed pieces with their
+tokens. Between stages the rows are written as Parquet and read again, so a lost
+executor never costs more than the stage that is running.
 """
 
 from __future__ import annotations

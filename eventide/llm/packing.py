@@ -14,6 +14,7 @@ import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from eventide.sources.tables import table_path
 WINDOW = 1024  # tokens in a sequence
 SLICE = 256  # tokens that a source gives in one turn, unless its document ends
 BUNDLE_TOKENS = 4_000_000  # tokens packed by one task at a time
+PADDING = 0  # token id that fills up a short window
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _encoders: dict[str, object] = {}
@@ -94,7 +96,7 @@ class _Mixer:
         self.queues.setdefault(source, deque()).append([id, ids, 0])
 
     def pieces(self) -> Iterator[tuple]:
-        """(id, start, length, crc32, document tokens, sequence, offset, source) in packing order."""
+        """(id, start, length, crc32, document tokens, sequence, offset, source, tokens) in packing order."""
         filled = 0
         for source in self.queues:
             self.owed.setdefault(source, 0.0)
@@ -106,10 +108,14 @@ class _Mixer:
             queue = self.queues[source]
             id, ids, start = queue[0]
             length = min(SLICE, len(ids) - start, WINDOW - filled)
-            yield id, start, length, zlib.crc32(ids[start : start + length].tobytes()), len(ids), self.next, filled, source
+            tokens = ids[start : start + length]
+            digest, ends = zlib.crc32(tokens.tobytes()), start + length == len(ids)
+            if ends and len(queue) == len(self.queues) == 1:
+                tokens = np.append(tokens, np.full(WINDOW - filled - length, PADDING, tokens.dtype))
+            yield id, start, length, digest, len(ids), self.next, filled, source, tokens
             self.owed[source] -= length
             filled += length
-            if start + length == len(ids):
+            if ends:
                 queue.popleft()
                 if not queue:
                     del self.queues[source]
@@ -126,8 +132,11 @@ def pack(docs: DataFrame, tokenizer: str, id: str = "doc_id", source: str = "sou
     is its share of the corpus. No document is left out: once a source has run
     dry, the others fill its place. Rows with a null source are a source of
     their own, null and empty texts are one end token, repeated rows are
-    packed each on their own, and an empty table gives no pieces. Only each
-    bundle's last window can be short.
+    packed each on their own, and an empty table gives no pieces.
+
+    ``tokens`` holds the piece's token ids. Joined in the order of ``offset``, those of a
+    sequence are one whole window, ready for training: only each bundle's last window
+    can be short, and there ``PADDING`` follows the last piece's own ``length`` ids.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "tokens")
@@ -158,13 +167,16 @@ def pack(docs: DataFrame, tokenizer: str, id: str = "doc_id", source: str = "sou
     rows = dealt.select("bundle", F.lit(1).alias("role"), "id", "source", "ids", F.lit(None).cast("double").alias("share"), F.lit(None).cast("double").alias("owed"))
 
     def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"]
+        names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source", "tokens"]
         kinds = [pa.int64()] * 7 + [pa.string()]
 
         def out(mixer):
-            found = list(mixer.pieces()) if mixer else []
-            for i in range(0, len(found), 50_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found[i : i + 50_000]), kinds)], names)
+            pieces = mixer.pieces() if mixer else iter(())
+            while some := list(islice(pieces, 10_000)):
+                *columns, tokens = zip(*some)
+                ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(ends, np.concatenate(tokens).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([*[pa.array(c, t) for c, t in zip(columns, kinds)], lists], names)
 
         mixer, current = None, None
         for batch in batches:
@@ -179,11 +191,11 @@ def pack(docs: DataFrame, tokenizer: str, id: str = "doc_id", source: str = "sou
         yield from out(mixer)
 
     placed = start.unionByName(rows).repartitionById(bundles, F.col("bundle")).sortWithinPartitions("bundle", "role", "id")
-    pieces = placed.mapInArrow(mix, "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string")
+    pieces = placed.mapInArrow(mix, "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string, tokens array<int>")
     return pieces.withColumnsRenamed({"id": id, "source": source})
 
 
 def packed_documents(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """All documents packed at their corpus mixture, one row per piece."""
+    """All documents packed at their corpus mixture, one row per piece, which a digest stands for instead of its tokens."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(spark.read.parquet(table_path(base_dir, "documents")), path)
+    return pack(spark.read.parquet(table_path(base_dir, "documents")), path).drop("tokens")

@@ -163,6 +163,18 @@ def test_every_token_lies_in_one_piece(docs):
     assert max(fills) == WINDOW and sum(f < WINDOW for f in fills) <= 1
 
 
+def test_pieces_fill_whole_windows_with_tokens(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    windows, texts = defaultdict(list), defaultdict(list)
+    for r in sorted(pack(docs, path).collect(), key=lambda r: (r.sequence_id, r.offset)):
+        assert len(windows[r.sequence_id]) == r.offset
+        windows[r.sequence_id] += r.tokens
+        texts[r.doc_id].append((r.start, r.tokens[: r.length]))
+    assert {len(w) for w in windows.values()} == {WINDOW}
+    for i, text in enumerate(TEXTS):
+        assert [t for _, part in sorted(texts[i]) for t in part] == [*encoder(path).encode(text or "").tolist(), 0]
+
+
 def test_suffixes_are_in_order():
     pick = random.Random(0)
     for letters in ("a", "ab", "abcdefgh"):
@@ -466,6 +478,7 @@ def test_pipeline_keeps_columns_with_clashing_names(spark, benchmark, tmp_path):
     last = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in last.select("doc_id").collect()} <= set(range(7))
     assert last.count() > 0
+    assert last.where("size(tokens) < length").count() == 0
 
 
 def test_components_of_chains_rings_and_pairs(spark):
