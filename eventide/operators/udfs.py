@@ -80,6 +80,12 @@ def _plain(column: pa.Array) -> list:
     return column.to_pylist()
 
 
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Rows of plain Python values as an Arrow batch."""
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
 # --- one row in, any number out ---------------------------------------------------
 
 
@@ -121,7 +127,7 @@ def window_states(df: DataFrame, keys: list[str], time_col: str, size: str, accu
     windowed = df.withColumn("_w", F.window(time_col, size)).select(
         *keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *[c for c in df.columns if c not in keys]
     )
-    group = [*keys, "window_start", "window_end"]
+    group, names = [*keys, "window_start", "window_end"], windowed.columns
     schema = T.StructType([*[windowed.schema[c] for c in group], T.StructField("_state", T.BinaryType(), False)])
     arrow = df.sparkSession.createDataFrame([], schema).toArrow().schema
 
@@ -129,13 +135,12 @@ def window_states(df: DataFrame, keys: list[str], time_col: str, size: str, accu
         states: dict[tuple, Any] = {}
 
         def partials() -> pa.RecordBatch:
-            rows = [{**dict(zip(group, k)), "_state": pickle.dumps(v)} for k, v in states.items()]
-            return pa.RecordBatch.from_pylist(rows, arrow)
+            return _batch([(*k, pickle.dumps(v)) for k, v in states.items()], arrow)
 
         for batch in batches:
-            for rec in batch.to_pylist():
-                k = tuple(rec[c] for c in group)
-                states[k] = accumulator.add(states[k] if k in states else accumulator.create(), rec)
+            for row in zip(*map(_plain, batch.columns)):
+                k = row[: len(group)]
+                states[k] = accumulator.add(states[k] if k in states else accumulator.create(), dict(zip(names, row)))
             if len(states) >= OPEN_STATES:
                 yield partials()
                 states.clear()
@@ -144,11 +149,12 @@ def window_states(df: DataFrame, keys: list[str], time_col: str, size: str, accu
     return windowed.mapInArrow(fold, schema)
 
 
-def merge_states(states: DataFrame, accumulator: Accumulator, result_schema: str | None = None) -> DataFrame:
+def merge_states(states: DataFrame, accumulator: Accumulator, result_schema: str | None = None, merged: bool = False) -> DataFrame:
     """One row per key and window: its merged ``_state`` or, with a ``result_schema``, the accumulator's result.
 
     States are shuffled, sorted by key and window, and merged one group at a time.
     A hot key costs a few partial states per task, never its rows. Null keys form one group.
+    States that are ``merged`` already, one per key and window, stay where they are.
     """
     group = [c for c in states.columns if c != "_state"]
     added = T._parse_datatype_string(result_schema).fields if result_schema else [states.schema["_state"]]
@@ -156,21 +162,31 @@ def merge_states(states: DataFrame, accumulator: Accumulator, result_schema: str
     arrow = states.sparkSession.createDataFrame([], schema).toArrow().schema
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (rec for batch in batches for rec in batch.to_pylist())
+        rows = (row for batch in batches for row in zip(*map(_plain, batch.columns)))
 
-        def results() -> Iterator[dict]:
-            for k, partials in groupby(records, key=lambda rec: tuple(rec[c] for c in group)):
-                acc = accumulator.create()
-                for rec in partials:
-                    acc = accumulator.merge(acc, pickle.loads(rec["_state"]))
-                yield {**dict(zip(group, k)), **(accumulator.result(acc) if result_schema else {"_state": pickle.dumps(acc)})}
+        def results() -> Iterator[tuple]:
+            for k, partials in groupby(rows, key=itemgetter(slice(len(group)))):
+                first, *others = [row[-1] for row in partials]
+                if not others and not result_schema:
+                    yield *k, first
+                    continue
+                acc = pickle.loads(first)
+                for other in others:
+                    acc = accumulator.merge(acc, pickle.loads(other))
+                if result_schema:
+                    result = accumulator.result(acc)
+                    yield *k, *[result.get(f.name) for f in added]
+                else:
+                    yield *k, pickle.dumps(acc)
 
         done = results()
-        while rows := list(islice(done, OPEN_STATES)):
-            yield pa.RecordBatch.from_pylist(rows, arrow)
+        while some := list(islice(done, OPEN_STATES)):
+            yield _batch(some, arrow)
 
-    n = int(states.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return states.repartition(n, *group).sortWithinPartitions(*group).mapInArrow(finish, schema)
+    if not merged:
+        n = int(states.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        states = states.repartition(n, *group).sortWithinPartitions(*group)
+    return states.mapInArrow(finish, schema)
 
 
 def aggregate_windows(

@@ -38,7 +38,7 @@ class AccumulatorWindowJob(TopicJob):
         self.save_state(batch.sparkSession, batch_id, new_max, merged.where(~done))
 
     def _results(self, states: DataFrame) -> DataFrame:
-        return merge_states(states, self.accumulator, self.result_schema)
+        return merge_states(states, self.accumulator, self.result_schema, merged=True)
 
     def finish(self, spark: SparkSession) -> None:
         """End of input: write the result of every open window under ``finish``."""

@@ -125,7 +125,9 @@ class TopicJob(_Job):
 
     def kept(self, batch: DataFrame, batch_id: int, max_us: int | None, columns: list[str]) -> tuple[DataFrame, int | None]:
         """Records that are in time, with their window and ``columns``, and the highest event time so far."""
-        parsed = materialize(parse_topic_records(batch))
+        # A few large files would be parsed, and folded later, by as few tasks.
+        n = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parsed = materialize(parse_topic_records(batch.select(*self.ORDER, "value").repartition(n, *self.ORDER)))
         state.write_batch(errors_only(parsed).select("partition", "offset", "log_ts", "value", "error"), self.path("quarantine"), batch_id)
         valid = valid_only(parsed).select(*self.ORDER, *columns, "event_ts")
         classed = classify_with_carry(valid, self.ORDER, "event_ts", self.size_us, self.delay_us, self.lateness_us, max_us)

@@ -234,3 +234,23 @@ def test_accumulators_survive_between_batches(spark, work_dir):
     assert got == {("u1", 0): [(None, 3)], ("u2", 30): [(None, 2)]}
     job.finish(spark)
     assert job.results(spark).count() == 3
+
+
+def test_accumulators_of_one_large_file_are_made_by_many_tasks(spark, work_dir):
+    """Records that come in one partition are spread before they are parsed and added up."""
+    tasks = spark.sparkContext.accumulator(0)
+
+    class Noted(BehaviorCounts):
+        seen = False
+
+        def create(self):
+            if not self.seen:
+                self.seen = True
+                tasks.add(1)
+            return {}
+
+    job = AccumulatorWindowJob(os.path.join(work_dir, "out"), Noted(), ["behavior"], BehaviorCounts.RESULT)
+    job(_topic(spark, *[(i, f"u{i}", "15:00:00") for i in range(200)]).coalesce(1), 0)
+    assert tasks.value > 4
+    job.finish(spark)
+    assert job.results(spark).count() == 200
